@@ -26,6 +26,18 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_once(text: Column) -> Column:
+    """``parse`` pinned to the projection that defines it.
+
+    Catalyst pushes a filter below the projections it reads, copying each
+    deterministic expression into the filter; a filter on a field of the
+    parsed log would then parse every log twice. The always-true
+    nondeterministic guard keeps the projection in place, so each log is
+    parsed once and later filters read the parsed column.
+    """
+    return F.when(F.spark_partition_id() >= 0, parse(text))
+
+
 def kind(v: Column) -> Column:
     """JSON type name of a variant (``OBJECT<...>``, ``STRING``, ``BIGINT``, ``VOID``...)."""
     return F.schema_of_variant(v)

@@ -26,8 +26,14 @@ BAD_JSON = "bad_json"
 
 
 def one_per_upload(uploads: DataFrame) -> DataFrame:
-    """Drop exact copies of an upload (rows sharing ``upload_id``)."""
-    return uploads.dropDuplicates(["upload_id"])
+    """Drop exact copies of an upload.
+
+    Rows sharing ``upload_id`` are whole copies, so a plain ``distinct`` over
+    the columns the collector reads is exact; it runs as a hash aggregate with
+    map-side combining, where ``dropDuplicates(["upload_id"])`` would sort
+    every body to keep the first one.
+    """
+    return uploads.select("upload_id", "received_at", "body").distinct()
 
 
 def extract_payload(uploads: DataFrame) -> DataFrame:
@@ -44,9 +50,9 @@ def classify(uploads: DataFrame) -> DataFrame:
     reject reason), ``log_type`` (the type as text), ``topic`` for accepted logs,
     ``ts`` (receive time in epoch ms) and ``log_date`` (its UTC date).
     """
-    df = extract_payload(uploads)
-    parsed = jsonlog.parse(F.col("payload"))
-    df = df.withColumn("log", F.when(jsonlog.is_object(parsed), parsed))
+    df = extract_payload(uploads).withColumn("_parsed", jsonlog.parse_once(F.col("payload")))
+    parsed = F.col("_parsed")
+    df = df.withColumn("log", F.when(jsonlog.is_object(parsed), parsed)).drop("_parsed")
     type_field = jsonlog.field(F.col("log"), "type")
     is_startup = jsonlog.is_string(type_field) & (F.variant_get(type_field, "$", "string") == "startup")
     outcome = (

@@ -20,7 +20,7 @@ RECORD_ID = ["kafka_partition", "kafka_offset"]
 
 def check(records: DataFrame, value: str = "value") -> DataFrame:
     """Add ``log`` (the parsed value) and ``reason`` (NULL for a valid record)."""
-    return records.withColumn("log", jsonlog.parse(F.col(value))).withColumn(
+    return records.withColumn("log", jsonlog.parse_once(F.col(value))).withColumn(
         "reason", jsonlog.reject_reason(F.col("log"))
     )
 
@@ -95,9 +95,9 @@ def extract_fields(records: DataFrame, keys: list[str]) -> DataFrame:
     A string as is, a number as its JSON text, true/false, objects and arrays as
     JSON text; NULL for JSON null, a missing key or a value that is not an object.
     """
-    log = jsonlog.parse(F.col("value"))
-    obj = F.when(jsonlog.is_object(log), log)
-    return records.withColumn("log", obj).select(
+    parsed = records.withColumn("_parsed", jsonlog.parse_once(F.col("value")))
+    obj = F.when(jsonlog.is_object(F.col("_parsed")), F.col("_parsed"))
+    return parsed.withColumn("log", obj).select(
         "topic", *RECORD_ID, *[jsonlog.text(jsonlog.field(F.col("log"), k)).alias(k) for k in keys]
     )
 
