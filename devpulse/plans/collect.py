@@ -119,3 +119,69 @@ def dau_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     starts = starts.where(F.col("mid").isNotNull() & (F.col("mid") != ""))
     return metrics.dau_and_new_by_date(starts.select(*DEVICE_DAY)).select("log_date", "dau", "new_devices")
+
+
+# Reference SQL (DuckDB) for the jobs above whose output is plain text and
+# numbers, over the tables as views named after them. Tests compare each job
+# with its statement.
+
+_CLASSIFIED_SQL = """
+WITH u AS (SELECT DISTINCT upload_id, received_at, body FROM log_uploads),
+p AS (
+  SELECT upload_id, received_at, body,
+         CASE WHEN regexp_extract(body, '(?:^|&)logString(=[^&]*)?(?:&|$)', 0) <> ''
+              THEN substr(regexp_extract(body, '(?:^|&)logString(=[^&]*)?(?:&|$)', 1), 2) END AS raw
+  FROM u
+),
+d AS (
+  SELECT *,
+         CASE WHEN raw IS NOT NULL
+               AND NOT regexp_matches(raw, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+              THEN url_decode(replace(raw, '+', ' ')) END AS payload
+  FROM p
+),
+j AS (
+  SELECT *,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+               AND len(json_keys(payload)) = len(list_distinct(json_keys(payload)))
+              THEN payload::JSON END AS log
+  FROM d
+)
+SELECT upload_id, body, payload, log,
+       CASE WHEN raw IS NULL THEN 'no_log_param'
+            WHEN payload IS NULL THEN 'bad_encoding'
+            WHEN log IS NULL THEN 'bad_json'
+            WHEN json_type(log, '$.type') = 'VARCHAR' AND json_extract_string(log, '$.type') = 'startup'
+              THEN 'startup'
+            ELSE 'event' END AS outcome,
+       json_extract_string(log, '$.type') AS log_type,
+       strftime(make_timestamp((epoch_us(received_at) // 1000) * 1000), '%Y-%m-%d') AS log_date
+FROM j
+"""
+
+EXTRACT_UPLOAD_PAYLOAD_SQL = f"SELECT upload_id, payload FROM ({_CLASSIFIED_SQL})"
+
+UPLOAD_REJECTS_SQL = f"""
+SELECT upload_id, outcome AS reason, body FROM ({_CLASSIFIED_SQL})
+WHERE outcome NOT IN ('startup', 'event')
+"""
+
+ROUTE_BY_TYPE_SQL = f"""
+SELECT upload_id, log_type, CASE outcome WHEN 'startup' THEN 'app_startup' ELSE 'app_event' END AS topic
+FROM ({_CLASSIFIED_SQL}) WHERE outcome IN ('startup', 'event')
+"""
+
+COLLECT_AUDIT_SQL = f"""
+SELECT log_date, outcome, count(DISTINCT upload_id) AS uploads FROM ({_CLASSIFIED_SQL})
+GROUP BY log_date, outcome
+"""
+
+DAU_FROM_UPLOADS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT log_date, json_extract_string(log, '$.mid') AS mid FROM ({_CLASSIFIED_SQL})
+  WHERE outcome = 'startup' AND json_type(log, '$.mid') = 'VARCHAR' AND json_extract_string(log, '$.mid') <> ''
+),
+f AS (SELECT mid, min(log_date) AS first_date FROM s GROUP BY mid)
+SELECT s.log_date, count(*) AS dau, count(*) FILTER (WHERE s.log_date = f.first_date) AS new_devices
+FROM s JOIN f USING (mid) GROUP BY s.log_date
+"""

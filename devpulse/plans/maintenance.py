@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.operators import dedup, repair
-from devpulse.plans.topics import startups
+from devpulse.plans.topics import VALID_STARTUPS_SQL, startups
 from devpulse.schemas import ACTIVE_COLUMNS
 from devpulse.session import work_dir
 from devpulse.sources import stores
@@ -109,3 +109,74 @@ def backfill_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_seen_store(spark, tables_dir, f"{root}/seen")
     added = run_backfill(startups(spark, tables_dir), f"{root}/actives", f"{root}/seen")
     return added
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views named after
+# them. Tests compare each job with its statement.
+
+_ACTIVE_SELECT = "mid, uid, appid, area, os, ch, log_type, vs, log_date, log_hour, ts"
+
+DEDUPE_ACTIVE_TABLE_SQL = f"""
+SELECT {_ACTIVE_SELECT} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY log_date, mid
+    ORDER BY ts, uid NULLS LAST, appid NULLS LAST, area NULLS LAST, os NULLS LAST, ch NULLS LAST,
+             log_type NULLS LAST, vs NULLS LAST, log_hour NULLS LAST) AS rn
+  FROM active_devices
+) WHERE rn = 1
+"""
+
+FILL_MISSING_LOG_TYPE_SQL = """
+SELECT mid, uid, appid, area, os, ch, coalesce(log_type, 'startup') AS log_type, vs, log_date, log_hour, ts
+FROM active_devices
+"""
+
+MISDATED_ACTIVE_ROWS_SQL = """
+SELECT * FROM (
+  SELECT mid, log_date, log_hour, ts,
+         strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS utc_date,
+         strftime(make_timestamp(ts * 1000), '%H') AS utc_hour
+  FROM active_devices
+) WHERE log_date IS DISTINCT FROM utc_date OR log_hour IS DISTINCT FROM utc_hour
+"""
+
+SEEN_ACTIVE_RECONCILE_SQL = """
+WITH s AS (SELECT DISTINCT substr(set_key, 5) AS log_date, mid FROM seen_sets WHERE starts_with(set_key, 'dau:')),
+     t AS (SELECT DISTINCT log_date, mid FROM active_devices)
+SELECT log_date, mid, 'set_only' AS side FROM (SELECT * FROM s EXCEPT SELECT * FROM t)
+UNION ALL
+SELECT log_date, mid, 'table_only' AS side FROM (SELECT * FROM t EXCEPT SELECT * FROM s)
+"""
+
+REBUILD_SEEN_SETS_SQL = "SELECT DISTINCT 'dau:' || log_date AS set_key, mid FROM active_devices"
+
+
+def _first_startups_sql() -> str:
+    return f"""
+SELECT {_ACTIVE_SELECT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, kafka_partition, kafka_offset) AS rn
+  FROM ({VALID_STARTUPS_SQL})
+) WHERE rn = 1
+"""
+
+
+UPSERT_ACTIVE_DEVICES_SQL = f"""
+WITH n AS ({_first_startups_sql()})
+SELECT a.* FROM active_devices a ANTI JOIN n ON n.log_date = a.log_date AND n.mid = a.mid
+UNION ALL
+SELECT * FROM n
+"""
+
+MARK_SEEN_DEVICES_SQL = f"""
+SELECT DISTINCT set_key, mid FROM (
+  SELECT set_key, mid FROM seen_sets
+  UNION ALL
+  SELECT 'dau:' || log_date, mid FROM ({_first_startups_sql()})
+)
+"""
+
+BACKFILL_ACTIVE_DEVICES_SQL = f"""
+SELECT n.* FROM ({_first_startups_sql()}) n
+ANTI JOIN (SELECT substr(set_key, 5) AS log_date, mid FROM seen_sets WHERE starts_with(set_key, 'dau:')) s
+  ON s.log_date = n.log_date AND s.mid = n.mid
+"""

@@ -102,3 +102,151 @@ def approx_dau_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_dau_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.approx_devices_by_hour(startups(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views named after
+# them. Tests compare each job with its statement.
+
+_PARSED_SQL = """
+SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j
+FROM topic_records {where}
+"""
+
+_REASON_SQL = """
+CASE WHEN j IS NULL THEN 'bad_json'
+     WHEN coalesce(json_type(j, '$.mid') <> 'VARCHAR' OR json_extract_string(j, '$.mid') = '', true) THEN 'no_mid'
+     WHEN coalesce(json_type(j, '$.ts') NOT IN ('BIGINT', 'UBIGINT'), true)
+          OR TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) IS NULL THEN 'bad_ts'
+END
+"""
+
+# Valid startup records, decoded, with their UTC date and hour.
+VALID_STARTUPS_SQL = f"""
+SELECT kafka_partition, kafka_offset, kafka_ts, value,
+       json_extract_string(j, '$.type') AS log_type,
+       json_extract_string(j, '$.mid') AS mid,
+       json_extract_string(j, '$.uid') AS uid,
+       json_extract_string(j, '$.appid') AS appid,
+       json_extract_string(j, '$.area') AS area,
+       json_extract_string(j, '$.os') AS os,
+       json_extract_string(j, '$.ch') AS ch,
+       json_extract_string(j, '$.vs') AS vs,
+       CAST(json_extract_string(j, '$.ts') AS BIGINT) AS ts,
+       strftime(make_timestamp(CAST(json_extract_string(j, '$.ts') AS BIGINT) * 1000), '%Y-%m-%d') AS log_date,
+       strftime(make_timestamp(CAST(json_extract_string(j, '$.ts') AS BIGINT) * 1000), '%H') AS log_hour
+FROM ({_PARSED_SQL.format(where="WHERE topic = 'app_startup'")})
+WHERE ({_REASON_SQL}) IS NULL
+"""
+
+_SEEN_PAIRS_SQL = """
+SELECT substr(set_key, 5) AS log_date, mid FROM seen_sets WHERE starts_with(set_key, 'dau:')
+"""
+
+READ_TOPIC_VALUES_SQL = """
+SELECT kafka_partition, kafka_offset, kafka_ts, value FROM topic_records WHERE topic = 'app_startup'
+"""
+
+DECODE_STARTUP_LOGS_SQL = f"""
+SELECT kafka_partition, kafka_offset, log_type, mid, uid, appid, area, os, ch, vs, ts FROM ({VALID_STARTUPS_SQL})
+"""
+
+
+def _event_int(key: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{key}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string(j, '$.{key}') AS INTEGER) END AS {key}"
+    )
+
+
+DECODE_EVENT_LOGS_SQL = f"""
+SELECT kafka_partition, kafka_offset,
+       json_extract_string(j, '$.type') AS log_type,
+       json_extract_string(j, '$.mid') AS mid,
+       json_extract_string(j, '$.uid') AS uid,
+       json_extract_string(j, '$.appid') AS appid,
+       json_extract_string(j, '$.area') AS area,
+       json_extract_string(j, '$.os') AS os,
+       json_extract_string(j, '$.evid') AS evid,
+       {_event_int("pgid")}, {_event_int("npgid")}, {_event_int("itemid")},
+       CAST(json_extract_string(j, '$.ts') AS BIGINT) AS ts
+FROM ({_PARSED_SQL.format(where="WHERE topic = 'app_event'")})
+WHERE ({_REASON_SQL}) IS NULL
+"""
+
+DECODE_REJECTS_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, reason, value FROM (
+  SELECT *, {_REASON_SQL} AS reason FROM ({_PARSED_SQL.format(where="")})
+) WHERE reason IS NOT NULL
+"""
+
+EXTRACT_LOG_FIELDS_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset,
+       json_extract_string(j, '$.type') AS type, json_extract_string(j, '$.mid') AS mid,
+       json_extract_string(j, '$.uid') AS uid, json_extract_string(j, '$.ts') AS ts
+FROM ({_PARSED_SQL.format(where="")})
+"""
+
+STARTUP_DATE_HOUR_SQL = f"""
+SELECT kafka_partition, kafka_offset, mid, ts, log_date, log_hour FROM ({VALID_STARTUPS_SQL})
+"""
+
+DAY_KEYS_SQL = f"""
+SELECT kafka_partition, kafka_offset, mid, 'dau:' || log_date AS day_key FROM ({VALID_STARTUPS_SQL})
+"""
+
+SERVING_PROJECTION_SQL = f"""
+SELECT mid, uid, appid, area, os, ch, log_type, vs, log_date, log_hour, ts FROM ({VALID_STARTUPS_SQL})
+"""
+
+FIRST_STARTUP_PER_DEVICE_DAY_SQL = f"""
+SELECT log_date, mid, ts, kafka_partition, kafka_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, kafka_partition, kafka_offset) AS rn
+  FROM ({VALID_STARTUPS_SQL})
+) WHERE rn = 1
+"""
+
+READ_SEEN_DEVICES_SQL = """
+SELECT substr(set_key, 5) AS log_date, mid FROM seen_sets WHERE set_key IN ('dau:2024-01-01', 'dau:2024-01-02')
+"""
+
+DROP_SEEN_DEVICES_SQL = f"""
+SELECT s.kafka_partition, s.kafka_offset, s.log_date, s.mid, s.ts FROM ({VALID_STARTUPS_SQL}) s
+ANTI JOIN ({_SEEN_PAIRS_SQL}) p ON p.log_date = s.log_date AND p.mid = s.mid
+"""
+
+FILTER_AUDIT_SQL = f"""
+SELECT s.log_date, count(*) AS before, count(*) FILTER (WHERE p.mid IS NULL) AS after
+FROM ({VALID_STARTUPS_SQL}) s LEFT JOIN ({_SEEN_PAIRS_SQL}) p ON p.log_date = s.log_date AND p.mid = s.mid
+GROUP BY s.log_date
+"""
+
+LATE_STARTUPS_SQL = f"""
+SELECT kafka_partition, kafka_offset, mid, log_date,
+       strftime(make_timestamp((epoch_us(kafka_ts) // 1000) * 1000), '%Y-%m-%d') AS arrival_date,
+       epoch_us(kafka_ts) // 1000 - ts AS delay_ms
+FROM ({VALID_STARTUPS_SQL})
+WHERE log_date < strftime(make_timestamp((epoch_us(kafka_ts) // 1000) * 1000), '%Y-%m-%d')
+"""
+
+REPLAYED_DELIVERIES_SQL = """
+SELECT topic, value, copies, first_partition, first_offset FROM (
+  SELECT topic, value, kafka_partition AS first_partition, kafka_offset AS first_offset,
+         count(*) OVER (PARTITION BY topic, value) AS copies,
+         row_number() OVER (PARTITION BY topic, value ORDER BY kafka_ts, kafka_partition, kafka_offset) AS rn
+  FROM topic_records WHERE value IS NOT NULL
+) WHERE rn = 1 AND copies >= 2
+"""
+
+STARTUP_DAU_BY_DATE_SQL = f"""
+SELECT log_date, count(DISTINCT mid) AS dau FROM ({VALID_STARTUPS_SQL}) GROUP BY log_date
+"""
+
+# The sketches are exact below 16,384 devices per group, so the exact count is the reference.
+APPROX_DAU_BY_DATE_SQL = f"""
+SELECT log_date, count(DISTINCT mid) AS dau_estimate FROM ({VALID_STARTUPS_SQL}) GROUP BY log_date
+"""
+
+APPROX_DAU_BY_HOUR_SQL = f"""
+SELECT log_date, log_hour, count(DISTINCT mid) AS devices_estimate FROM ({VALID_STARTUPS_SQL})
+GROUP BY log_date, log_hour
+"""

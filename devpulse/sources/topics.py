@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from devpulse import schemas
 
-_KAFKA_COLUMNS = [
-    F.col("topic"),
-    F.col("partition").alias("kafka_partition"),
-    F.col("offset").alias("kafka_offset"),
-    F.col("timestamp").alias("kafka_ts"),
-    F.col("value").cast("string").alias("value"),
-]
+
+def _kafka_columns() -> list:
+    return [
+        F.col("topic"),
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("kafka_ts"),
+        F.col("value").cast("string").alias("value"),
+    ]
 
 
 def read_kafka_topic(
@@ -45,7 +47,7 @@ def read_kafka_topic(
     )
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load().select(*_KAFKA_COLUMNS)
+    return reader.load().select(*_kafka_columns())
 
 
 def read_topic_folder(
