@@ -27,7 +27,15 @@ from pyspark.sql import types as T
 from devpulse import schemas
 from devpulse.operators.dedup import DEVICE_DAY, day_key
 
-SEEN_STORE = T.StructType([T.StructField("mid", T.StringType()), T.StructField("log_date", T.StringType())])
+# ``added_by`` is the stream batch that added a member (NULL for batch loads), so a
+# replayed batch can see the sets as they stood when it first began.
+SEEN_STORE = T.StructType(
+    [
+        T.StructField("mid", T.StringType()),
+        T.StructField("added_by", T.LongType()),
+        T.StructField("log_date", T.StringType()),
+    ]
+)
 TOPIC_STORE = T.StructType(
     [
         T.StructField("upload_id", T.LongType()),
@@ -105,24 +113,30 @@ def read_seen_store(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(day_key(F.col("log_date")).alias("set_key"), "mid")
 
 
-def seen_store_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Seen sets as ``log_date, mid``."""
-    return _read(spark, path, SEEN_STORE).select(*DEVICE_DAY)
+def seen_store_pairs(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
+    """Seen sets as ``log_date, mid``; with ``before_batch``, as they stood
+    before that stream batch first added members."""
+    stored = _read(spark, path, SEEN_STORE)
+    if before_batch is not None:
+        stored = stored.where(F.col("added_by").isNull() | (F.col("added_by") < before_batch))
+    return stored.select(*DEVICE_DAY)
 
 
 def save_seen(pairs: DataFrame, path: str) -> None:
     """Replace the seen sets of the dates in ``pairs`` (``log_date, mid``) with them."""
-    _overwrite_dates(pairs.select("mid", "log_date").distinct(), path, ["log_date"])
+    rows = pairs.select("mid", F.lit(None).cast("long").alias("added_by"), "log_date").distinct()
+    _overwrite_dates(rows, path, ["log_date"])
 
 
-def mark_seen(pairs: DataFrame, path: str) -> None:
+def mark_seen(pairs: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Add ``(log_date, mid)`` members; members already stored are skipped, so
-    repeating an add changes nothing."""
+    repeating an add changes nothing. ``batch_id`` records the stream batch."""
     spark = pairs.sparkSession
     new = pairs.select(*DEVICE_DAY).distinct()
     stored = _touched(seen_store_pairs(spark, path), new, ["log_date"])
     fresh = new.join(stored, DEVICE_DAY, "left_anti").checkpoint(eager=True)
-    fresh.select("mid", "log_date").write.mode("append").partitionBy("log_date").parquet(path)
+    rows = fresh.select("mid", F.lit(batch_id).cast("long").alias("added_by"), "log_date")
+    rows.write.mode("append").partitionBy("log_date").parquet(path)
 
 
 # Raw archive --------------------------------------------------------------

@@ -101,12 +101,12 @@ def run_uploads_to_active(
         classified = stage_batch(batch, batch_id, root)
         write_collected(classified, batch_id, root)
         startups = startup_rows(classified)
-        seen = stores.seen_store_pairs(spark, paths.seen)
+        seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id)
         fresh = dedup.first_startups(dedup.drop_seen(startups, seen)).select(*ACTIVE_COLUMNS)
         write_batch(fresh, batch_id, paths.added)
         added = read_batches(spark, paths.added, ACTIVE_DEVICES)
         staged = added.where(F.col("batch_id") == batch_id).select(*ACTIVE_COLUMNS)
         stores.upsert_actives(staged, paths.actives)
-        stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen)
+        stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen, batch_id)
 
     return start(one_per_upload(uploads, delay), paths.checkpoint, trigger, foreach_batch=each)

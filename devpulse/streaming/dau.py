@@ -80,7 +80,8 @@ def process_batch(
                 batch_id, paths.rejects)
 
     startups = decode.valid_startups(records, tz)
-    seen = stores.seen_store_pairs(spark, paths.seen).select(*dedup.DEVICE_DAY, F.lit(True).alias("_seen"))
+    seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id)
+    seen = seen.select(*dedup.DEVICE_DAY, F.lit(True).alias("_seen"))
     flagged = startups.join(seen, dedup.DEVICE_DAY, "left")
     audit = Observation(f"filter_audit_{batch_id}")
     flagged = flagged.observe(
@@ -101,7 +102,7 @@ def process_batch(
     stores.upsert_actives(staged, paths.actives)
     if after_table_write is not None:
         after_table_write(batch_id)
-    stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen)
+    stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen, batch_id)
 
 
 def run_dau(
