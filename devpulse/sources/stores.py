@@ -3,8 +3,9 @@
 All are folders of files partitioned by date, so a report for one date reads one
 partition, and a write touches only the dates present in its input:
 
-- serving table (``log_date=<d>/`` Parquet): upsert by (log_date, mid), rewriting
-  only the touched dates with dynamic partition overwrite;
+- serving table (``log_date=<d>/`` Parquet): upsert by (log_date, mid): new
+  device-days are appended, and only dates where a new pair is already stored
+  are rewritten, with dynamic partition overwrite;
 - seen sets (``log_date=<d>/`` Parquet of ``mid``): append only members not yet
   stored;
 - raw archive (``log_date=<d>/`` text, one JSON log per line): touched dates are
@@ -68,10 +69,25 @@ def _overwrite_dates(df: DataFrame, path: str, partition_by: list[str], fmt: str
     )
 
 
-def _touched(existing: DataFrame, new: DataFrame, cols: list[str]) -> DataFrame:
-    """Stored rows of the partitions ``new`` writes; the semi join lets dynamic
-    partition pruning skip every other partition."""
-    return existing.join(new.select(*cols).distinct(), cols, "left_semi")
+def _partition_values(df: DataFrame, cols: list[str]) -> list[tuple]:
+    """Distinct partition values of ``df``. Partition columns are days (and
+    topics), so the list is bounded by the calendar, not by the data."""
+    return [tuple(r) for r in df.select(*cols).distinct().collect()]
+
+
+def _touched(existing: DataFrame, values: list[tuple], cols: list[str]) -> DataFrame:
+    """Stored rows of the partitions in ``values`` only: a literal partition
+    filter, so the scan lists and reads no other partition."""
+    if not values:
+        return existing.limit(0)
+    cond = None
+    for value in values:
+        term = None
+        for c, v in zip(cols, value):
+            eq = F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
+            term = eq if term is None else term & eq
+        cond = term if cond is None else cond | term
+    return existing.where(cond)
 
 
 # Serving table ------------------------------------------------------------
@@ -91,17 +107,31 @@ def upsert_actives(new_rows: DataFrame, path: str) -> None:
     """Merge ``new_rows`` into the serving table by (log_date, mid).
 
     Stored rows of a (log_date, mid) that ``new_rows`` holds are replaced; all
-    other stored rows stay, repeats included. Only touched dates are rewritten,
-    and running the same merge twice gives the same table. The merged rows are
-    checkpointed to the shared checkpoint folder first, which cuts their lineage
-    to the partitions being overwritten.
+    other stored rows stay, repeats included, and running the same merge twice
+    gives the same table.
+
+    Only the key columns of the touched dates are read to find dates where a
+    new pair is already stored. Rows of other dates are appended, so a stream
+    adding new device-days never rewrites a day's partition. Dates with such
+    conflicts (a replayed batch, seen sets that lost members) are rewritten with
+    dynamic partition overwrite; their merged rows are checkpointed to the
+    shared checkpoint folder first, which cuts their lineage to the files being
+    replaced.
     """
     spark = new_rows.sparkSession
-    new_rows = new_rows.select(*schemas.ACTIVE_COLUMNS)
-    stored = _touched(read_actives(spark, path), new_rows, ["log_date"])
-    kept = stored.join(new_rows.select(*DEVICE_DAY).distinct(), DEVICE_DAY, "left_anti")
-    merged = kept.unionByName(new_rows).checkpoint(eager=True)
-    save_actives(merged, path)
+    new_rows = new_rows.select(*schemas.ACTIVE_COLUMNS).checkpoint(eager=True)
+    dates = _partition_values(new_rows, ["log_date"])
+    stored = _touched(read_actives(spark, path), dates, ["log_date"])
+    new_keys = new_rows.select(*DEVICE_DAY).distinct()
+    clash = _partition_values(stored.select(*DEVICE_DAY).join(new_keys, DEVICE_DAY, "left_semi"), ["log_date"])
+    if clash:
+        clashing = _touched(new_rows, clash, ["log_date"])
+        kept = _touched(stored, clash, ["log_date"]).join(new_keys, DEVICE_DAY, "left_anti")
+        save_actives(kept.unionByName(clashing).checkpoint(eager=True), path)
+    rest = new_rows.join(
+        spark.createDataFrame(clash, "log_date string"), "log_date", "left_anti"
+    ) if clash else new_rows
+    rest.select(*schemas.ACTIVE_COLUMNS).write.mode("append").partitionBy("log_date").parquet(path)
 
 
 # Seen sets ----------------------------------------------------------------
@@ -133,8 +163,8 @@ def mark_seen(pairs: DataFrame, path: str, batch_id: int | None = None) -> None:
     repeating an add changes nothing. ``batch_id`` records the stream batch."""
     spark = pairs.sparkSession
     new = pairs.select(*DEVICE_DAY).distinct()
-    stored = _touched(seen_store_pairs(spark, path), new, ["log_date"])
-    fresh = new.join(stored, DEVICE_DAY, "left_anti").checkpoint(eager=True)
+    stored = _touched(seen_store_pairs(spark, path), _partition_values(new, ["log_date"]), ["log_date"])
+    fresh = new.join(stored, DEVICE_DAY, "left_anti")
     rows = fresh.select("mid", F.lit(batch_id).cast("long").alias("added_by"), "log_date")
     rows.write.mode("append").partitionBy("log_date").parquet(path)
 
@@ -163,9 +193,9 @@ def append_topic_files(records: DataFrame, path: str) -> None:
     """
     spark = records.sparkSession
     rows = records.select("upload_id", F.lit(None).cast("binary").alias("key"), "value", "topic", "log_date")
-    stored = _touched(_read(spark, path, TOPIC_STORE), rows, ["topic", "log_date"])
+    touched = _partition_values(rows, ["topic", "log_date"])
+    stored = _touched(_read(spark, path, TOPIC_STORE), touched, ["topic", "log_date"])
     fresh = rows.join(stored.select("topic", "log_date", "upload_id"), ["topic", "log_date", "upload_id"], "left_anti")
-    fresh = fresh.checkpoint(eager=True)
     fresh.select(*TOPIC_STORE.fieldNames()).write.mode("append").partitionBy("topic", "log_date").parquet(path)
 
 
