@@ -162,3 +162,21 @@ def realtime_total_json(actives: DataFrame, date: str) -> DataFrame:
     new = new_devices(actives, date)
     both = dau.join(new, "log_date")
     return both.select("log_date", metric_list_json(F.col("dau"), F.col("new_devices")).alias("json"))
+
+
+def next_day_retention(actives: DataFrame) -> DataFrame:
+    """``log_date, dau, retained``: per stored date, its distinct devices and how
+    many of them are active again on the next calendar date.
+
+    Device-days are deduplicated once; the next-day match is an equi-join of
+    that set with itself on (mid, date), so no device's days meet in one task
+    beyond its own pairs.
+    """
+    days = device_days(actives)
+    next_day = F.date_add(F.try_to_date(F.col("log_date"), "yyyy-MM-dd"), 1).cast("string")
+    today = days.select("mid", "log_date", next_day.alias("_next"))
+    later = days.select("mid", F.col("log_date").alias("_next"), F.lit(True).alias("_back"))
+    joined = today.join(later, ["mid", "_next"], "left")
+    return joined.groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("dau"), F.count_if(F.col("_back").isNotNull()).alias("retained")
+    )

@@ -75,3 +75,13 @@ def approx_dau_by_date(startups: DataFrame) -> DataFrame:
 def approx_devices_by_hour(startups: DataFrame) -> DataFrame:
     """``log_date, log_hour, devices_estimate``: distinct devices starting in each hour."""
     return startups.groupBy("log_date", "log_hour").agg(distinct_estimate("mid").alias("devices_estimate"))
+
+
+def events_by_type(events: DataFrame) -> DataFrame:
+    """``log_date, evid, events, devices``: per UTC date of ``ts`` and event id,
+    the events and the distinct devices sending them. ``events`` are decoded
+    event rows; a NULL ``evid`` forms its own group."""
+    dated = events.withColumn("log_date", timefmt.utc_date(F.col("ts")))
+    return dated.groupBy("log_date", "evid").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("mid").alias("devices")
+    )

@@ -97,7 +97,7 @@ def run_backfill(startup_rows: DataFrame, actives_path: str, seen_path: str) ->
     seen = stores.seen_store_pairs(spark, seen_path)
     fresh = dedup.first_startups(dedup.drop_seen(startup_rows, seen)).select(*ACTIVE_COLUMNS)
     fresh = fresh.checkpoint(eager=True)
-    stores.upsert_actives(fresh, actives_path)
+    stores.upsert_actives(fresh, actives_path, materialized=True)
     stores.mark_seen(fresh.select(*dedup.DEVICE_DAY), seen_path)
     return fresh
 

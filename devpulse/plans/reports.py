@@ -92,6 +92,10 @@ def realtime_total_json(spark: SparkSession, tables_dir: str, date: str = DEFAUL
     return metrics.realtime_total_json(read_active_devices(spark, tables_dir), date)
 
 
+def next_day_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.next_day_retention(read_active_devices(spark, tables_dir))
+
+
 def validate_report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.validate_dates(read_report_requests(spark, tables_dir))
 
@@ -239,3 +243,20 @@ LEFT JOIN days d ON d.log_date = r.date_param
 LEFT JOIN news n ON n.log_date = r.date_param
 LEFT JOIN hour_json h ON h.log_date = r.date_param
 """
+
+DAU_HOUR_REPORT_SQL = (
+    "SELECT '2023-12-19' AS log_date,"
+    " coalesce(map_from_entries(list(struct_pack(key := log_hour, value := dau) ORDER BY log_hour)),"
+    " MAP {}::MAP(VARCHAR, BIGINT)) AS hours"
+    " FROM (" + _KEPT_HOURS_SQL.format(where="WHERE log_date = '2023-12-19'") + ")"
+)
+
+NEXT_DAY_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT log_date, mid FROM active_devices)
+SELECT d.log_date, count(*) AS dau, count(n.mid) AS retained
+FROM days d
+LEFT JOIN days n
+  ON n.mid = d.mid
+ AND n.log_date = strftime(CAST(try_strptime(d.log_date, '%Y-%m-%d') AS DATE) + INTERVAL 1 DAY, '%Y-%m-%d')
+GROUP BY d.log_date
+"""

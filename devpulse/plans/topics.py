@@ -96,6 +96,10 @@ def startup_dau_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.exact_dau_by_date(startups(spark, tables_dir))
 
 
+def events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.events_by_type(decode.event_rows(read_topic_records(spark, tables_dir, EVENT_TOPIC)))
+
+
 def approx_dau_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.approx_dau_by_date(startups(spark, tables_dir))
 
@@ -250,3 +254,9 @@ APPROX_DAU_BY_HOUR_SQL = f"""
 SELECT log_date, log_hour, count(DISTINCT mid) AS devices_estimate FROM ({VALID_STARTUPS_SQL})
 GROUP BY log_date, log_hour
 """
+
+EVENTS_BY_TYPE_SQL = f"""
+SELECT strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS log_date, evid,
+       count(*) AS events, count(DISTINCT mid) AS devices
+FROM ({DECODE_EVENT_LOGS_SQL}) GROUP BY ALL
+"""

@@ -103,7 +103,7 @@ def save_actives(df: DataFrame, path: str) -> None:
     _overwrite_dates(df.select(*schemas.ACTIVE_COLUMNS), path, ["log_date"])
 
 
-def upsert_actives(new_rows: DataFrame, path: str) -> None:
+def upsert_actives(new_rows: DataFrame, path: str, materialized: bool = False) -> None:
     """Merge ``new_rows`` into the serving table by (log_date, mid).
 
     Stored rows of a (log_date, mid) that ``new_rows`` holds are replaced; all
@@ -116,10 +116,13 @@ def upsert_actives(new_rows: DataFrame, path: str) -> None:
     conflicts (a replayed batch, seen sets that lost members) are rewritten with
     dynamic partition overwrite; their merged rows are checkpointed to the
     shared checkpoint folder first, which cuts their lineage to the files being
-    replaced.
+    replaced. ``materialized`` says ``new_rows`` already reads written files;
+    otherwise they are checkpointed once, as they feed several passes.
     """
     spark = new_rows.sparkSession
-    new_rows = new_rows.select(*schemas.ACTIVE_COLUMNS).checkpoint(eager=True)
+    new_rows = new_rows.select(*schemas.ACTIVE_COLUMNS)
+    if not materialized:
+        new_rows = new_rows.checkpoint(eager=True)
     dates = _partition_values(new_rows, ["log_date"])
     stored = _touched(read_actives(spark, path), dates, ["log_date"])
     new_keys = new_rows.select(*DEVICE_DAY).distinct()

@@ -106,7 +106,7 @@ def run_uploads_to_active(
         write_batch(fresh, batch_id, paths.added)
         added = read_batches(spark, paths.added, ACTIVE_DEVICES)
         staged = added.where(F.col("batch_id") == batch_id).select(*ACTIVE_COLUMNS)
-        stores.upsert_actives(staged, paths.actives)
+        stores.upsert_actives(staged, paths.actives, materialized=True)
         stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen, batch_id)
 
     return start(one_per_upload(uploads, delay), paths.checkpoint, trigger, foreach_batch=each)

@@ -99,7 +99,7 @@ def process_batch(
 
     added = read_batches(spark, paths.added, ACTIVE_DEVICES)
     staged = added.where(F.col("batch_id") == batch_id).select(*ACTIVE_COLUMNS)
-    stores.upsert_actives(staged, paths.actives)
+    stores.upsert_actives(staged, paths.actives, materialized=True)
     if after_table_write is not None:
         after_table_write(batch_id)
     stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen, batch_id)
