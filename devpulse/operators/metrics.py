@@ -92,8 +92,12 @@ def hours_json(hours: Column) -> Column:
 
 
 def first_dates(actives: DataFrame) -> DataFrame:
-    """``mid, first_date``: each device's smallest stored ``log_date`` (as text)."""
-    return actives.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+    """``mid, first_date``: each device's smallest stored ``log_date`` (as text).
+
+    Device-days are deduplicated first with a hash aggregate, so the
+    per-device minimum sorts at most one row per device and day.
+    """
+    return device_days(actives).groupBy("mid").agg(F.min("log_date").alias("first_date"))
 
 
 def new_devices(actives: DataFrame, date: str) -> DataFrame:

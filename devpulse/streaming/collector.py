@@ -1,10 +1,14 @@
 """The collector as a stream over captured uploads.
 
-Copies of an upload (same ``upload_id``, same receive time) are dropped with
-``dropDuplicatesWithinWatermark`` on ``upload_id``; the watermark on the receive
-time keeps that state bounded. Each micro-batch is then stamped and routed and
-written, keyed by batch, to the raw archive (text by UTC day), the topic files
-and the quarantine, so a replayed batch rewrites its own output only.
+Each micro-batch is stamped and routed once, into a per-batch staging table.
+Copies of an upload (same ``upload_id``, same receive time, so the same UTC
+day) are dropped exactly, without streaming state and without dropping late
+rows: copies inside the batch collapse with ``distinct``, and uploads already
+written by an earlier batch are found by an anti join with the upload ids of
+the topic files and quarantine, read only for the days the batch touches. The
+remaining uploads are written, keyed by batch, to the raw archive (text by UTC
+day), the topic files and the quarantine, so a replayed batch rewrites its own
+output only and sees the stores as they stood when it first ran.
 
 ``run_uploads_to_active`` continues each batch's accepted startups into the
 daily-active job (seen-set filter, earliest startup per device-day, serving
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.functions import jsonlog, timefmt
@@ -26,22 +31,28 @@ from devpulse.sources import stores
 from devpulse.streaming.common import read_batches, start, write_batch
 from devpulse.streaming.dau import DauPaths
 
-# How far behind the newest receive time a copy of an upload may still arrive.
-COPY_DELAY = "1 hour"
-
-
-def one_per_upload(uploads: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    return uploads.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["upload_id"])
+_IDS = T.StructType([T.StructField("upload_id", T.LongType()), T.StructField("log_date", T.StringType())])
 
 
 def stage_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """Classify and stamp one batch once, write it to a per-batch staging
-    partition and read it back: every sink then reads the same written rows
-    instead of re-running the batch (and its deduplication state)."""
-    classified = ops.stamp(ops.classify(batch)).drop("has_param", "payload")
+    partition and read it back, so every sink reads the same written rows.
+
+    Only uploads no earlier batch has written are kept.
+    """
+    spark = batch.sparkSession
+    classified = ops.stamp(ops.classify(ops.one_per_upload(batch))).drop("has_param", "payload")
     write_batch(classified, batch_id, f"{root}/staging")
-    staged = batch.sparkSession.read.parquet(f"{root}/staging")
-    return staged.where(F.col("batch_id") == batch_id).drop("batch_id")
+    staged = read_batches(spark, f"{root}/staging", classified.schema)
+    staged = staged.where(F.col("batch_id") == batch_id).drop("batch_id")
+    dates = [r[0] for r in staged.select("log_date").distinct().collect()]
+    cols = ["upload_id", "log_date", "batch_id"]
+    written = (
+        read_batches(spark, f"{root}/topics", _IDS).select(*cols)
+        .unionByName(read_batches(spark, f"{root}/quarantine", _IDS).select(*cols))
+        .where(F.col("log_date").isin(*dates) & (F.col("batch_id") < batch_id))
+    )
+    return staged.join(written.select("log_date", "upload_id"), ["log_date", "upload_id"], "left_anti")
 
 
 def write_collected(classified: DataFrame, batch_id: int, root: str) -> None:
@@ -60,13 +71,14 @@ def write_collected(classified: DataFrame, batch_id: int, root: str) -> None:
     write_batch(bad, batch_id, f"{root}/quarantine", ["log_date"])
 
 
-def run_collect(uploads: DataFrame, root: str, trigger: dict | None = None, delay: str = COPY_DELAY) -> StreamingQuery:
+def run_collect(uploads: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the collector over a stream of uploads (``log_uploads`` columns)."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_collected(stage_batch(batch, batch_id, root), batch_id, root)
 
-    return start(one_per_upload(uploads, delay), f"{root}/checkpoint", trigger, foreach_batch=each)
+    checkpoint_root(uploads.sparkSession)
+    return start(uploads, f"{root}/checkpoint", trigger, foreach_batch=each)
 
 
 def startup_rows(classified: DataFrame) -> DataFrame:
@@ -88,9 +100,7 @@ def startup_rows(classified: DataFrame) -> DataFrame:
     return rows.where(F.col("mid").isNotNull() & (F.col("mid") != ""))
 
 
-def run_uploads_to_active(
-    uploads: DataFrame, root: str, trigger: dict | None = None, delay: str = COPY_DELAY
-) -> StreamingQuery:
+def run_uploads_to_active(uploads: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Start collector and daily-active job as one stream; stores under ``root``
     (``DauPaths(root)`` for the serving table and seen sets)."""
     checkpoint_root(uploads.sparkSession)
@@ -109,4 +119,4 @@ def run_uploads_to_active(
         stores.upsert_actives(staged, paths.actives, materialized=True)
         stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen, batch_id)
 
-    return start(one_per_upload(uploads, delay), paths.checkpoint, trigger, foreach_batch=each)
+    return start(uploads, paths.checkpoint, trigger, foreach_batch=each)

@@ -96,3 +96,27 @@ def test_copies_count_once_in_the_audit(spark):
     audit = {(r["outcome"]): r["uploads"] for r in ops.audit(ops.classify(df)).collect()}
     assert audit == {"startup": 1, "no_log_param": 1, "event": 1}
     assert ops.one_per_upload(df).count() == 3
+
+
+def test_stream_collector_writes_each_upload_once(spark, tmp_path):
+    from devpulse.schemas import LOG_UPLOADS
+    from devpulse.sources import stores
+    from devpulse.streaming import collector
+    from devpulse.streaming.common import run_to_end
+
+    first = [(1, RECEIVED, None, 'logString={"type":"startup","mid":"m1"}'), (2, RECEIVED, None, "x=1")]
+    # The second file repeats upload 1 (a copy delivered late) next to a new upload.
+    second = [(1, RECEIVED, None, first[0][3]), (3, RECEIVED, None, 'logString={"type":"event","mid":"m1"}')]
+    for rows in (first, second):
+        spark.createDataFrame(rows, LOG_UPLOADS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(LOG_UPLOADS).option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "in"))
+    root = str(tmp_path / "out")
+    run_to_end(collector.run_collect(stream, root, {"availableNow": True}))
+    topics = sorted((r["upload_id"], r["topic"]) for r in stores.read_topic_files(spark, f"{root}/topics").collect())
+    assert topics == [(1, "app_startup"), (3, "app_event")]
+    lines = spark.read.text(f"{root}/archive").count()
+    assert lines == 2
+    # Replaying the second batch rewrites its own output and adds nothing.
+    batch = spark.createDataFrame(second, LOG_UPLOADS)
+    collector.write_collected(collector.stage_batch(batch, 1, root), 1, root)
+    assert stores.read_topic_files(spark, f"{root}/topics").count() == 2
