@@ -1,7 +1,7 @@
 """Epoch-millisecond times as log dates and hours.
 
 Logs carry ``ts`` as epoch milliseconds. Their day and hour are derived here
-without reference to the session time zone: the UTC forms use integer
+independently of the session time zone: the UTC forms use integer
 arithmetic only, and other zones go through ``convert_timezone`` on a
 ``TIMESTAMP_NTZ``, which no session setting shifts.
 """

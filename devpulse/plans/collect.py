@@ -121,8 +121,8 @@ def dau_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.dau_and_new_by_date(starts.select(*DEVICE_DAY)).select("log_date", "dau", "new_devices")
 
 
-# Reference SQL (DuckDB) for the jobs above whose output is plain text and
-# numbers, over the tables as views named after them. Tests compare each job
+# DuckDB statements of the same results, for the jobs above whose output is
+# plain text and numbers, over the tables as views named after them. Tests compare each job
 # with its statement.
 
 _CLASSIFIED_SQL = """

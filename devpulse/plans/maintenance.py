@@ -111,7 +111,7 @@ def backfill_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return added
 
 
-# Reference SQL (DuckDB) for the jobs above, over the tables as views named after
+# DuckDB statements of the same results as the jobs above, over the tables as views named after
 # them. Tests compare each job with its statement.
 
 _ACTIVE_SELECT = "mid, uid, appid, area, os, ch, log_type, vs, log_date, log_hour, ts"

@@ -105,7 +105,7 @@ def answer_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.answer(read_report_requests(spark, tables_dir), actives)
 
 
-# Reference SQL (DuckDB) for the jobs above, over the tables as views named after
+# DuckDB statements of the same results as the jobs above, over the tables as views named after
 # them, with the default date. Tests compare each job with its statement.
 
 _KEPT_HOURS_SQL = """

@@ -108,7 +108,7 @@ def approx_dau_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.approx_devices_by_hour(startups(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above, over the tables as views named after
+# DuckDB statements of the same results as the jobs above, over the tables as views named after
 # them. Tests compare each job with its statement.
 
 _PARSED_SQL = """
@@ -245,7 +245,7 @@ STARTUP_DAU_BY_DATE_SQL = f"""
 SELECT log_date, count(DISTINCT mid) AS dau FROM ({VALID_STARTUPS_SQL}) GROUP BY log_date
 """
 
-# The sketches are exact below 16,384 devices per group, so the exact count is the reference.
+# The sketches are exact below 16,384 devices per group, so the exact count is the expected estimate.
 APPROX_DAU_BY_DATE_SQL = f"""
 SELECT log_date, count(DISTINCT mid) AS dau_estimate FROM ({VALID_STARTUPS_SQL}) GROUP BY log_date
 """

@@ -43,3 +43,17 @@ def read_seen_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_requests")
+
+
+def read_active_devices_jdbc(spark: SparkSession, url: str, table: str, **properties: str) -> DataFrame:
+    """The serving table from a JDBC database, with the declared column types.
+
+    ``customSchema`` keeps ``log_date`` and ``log_hour`` as text and ``ts`` as a
+    long whatever the database reports; filters on ``log_date`` are pushed to
+    the database as a WHERE clause.
+    """
+    custom = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.ACTIVE_DEVICES.fields)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("customSchema", custom)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    return reader.load().select(*schemas.ACTIVE_COLUMNS)
