@@ -137,6 +137,18 @@ def upsert_actives(new_rows: DataFrame, path: str, materialized: bool = False) -
     rest.select(*schemas.ACTIVE_COLUMNS).write.mode("append").partitionBy("log_date").parquet(path)
 
 
+def compact_actives(spark: SparkSession, path: str, dates: list[str], files_per_date: int = 1) -> None:
+    """Rewrite closed dates of the serving table into few files.
+
+    A stream appends files to a date every trigger; once the date stops
+    receiving rows, its rows are checkpointed and written back with dynamic
+    partition overwrite, ``files_per_date`` files each.
+    """
+    rows = _touched(read_actives(spark, path), [(d,) for d in dates], ["log_date"])
+    rows = rows.repartition(max(1, files_per_date * len(dates)), "log_date").checkpoint(eager=True)
+    save_actives(rows, path)
+
+
 # Seen sets ----------------------------------------------------------------
 
 

@@ -171,3 +171,10 @@ def test_seen_filter_uses_the_record_date(spark):
     got = sorted((r["log_date"], r["mid"]) for r in kept.where("mid = 'd'").collect())
     assert got == [("2024-01-01", "d")]
     assert set(ACTIVE_DEVICES.fieldNames()) == set(ACTIVE_COLUMNS)
+
+
+def test_compaction_keeps_every_row(spark, job_paths):
+    before = sorted(tuple(r) for r in stores.read_actives(spark, job_paths.actives).collect())
+    stores.compact_actives(spark, job_paths.actives, ["2024-01-01", "2024-01-02"])
+    after = sorted(tuple(r) for r in stores.read_actives(spark, job_paths.actives).collect())
+    assert after == before
