@@ -1,14 +1,22 @@
-"""Open JSON app logs as Spark VARIANT values.
+"""Open JSON app logs: validity, typed members, and stamping.
 
-A log is parsed once with ``try_parse_json``; every field is then read from the
-binary variant, which keeps the JSON type of each value. That type decides the
-checks the logs need: ``mid`` must be a JSON string, ``ts`` a JSON integer, and a
-number in a text field is kept as its digits. Malformed text, duplicate keys and
-non-object JSON all parse to NULL or to a non-object variant.
+A log is read in two cheap passes over its text, both inside the JVM:
+
+- ``json_object_keys`` lists the top-level keys. It is NULL for anything that
+  is not a well-formed JSON object, and it shows a repeated key.
+- ``from_json`` into a struct of VARIANT members parses only the members the
+  jobs use. Every other member, however long, is skipped by the tokenizer
+  instead of being copied into a variant.
+
+Each member keeps its JSON type, which decides the checks the logs need:
+``mid`` must be a JSON string, ``ts`` a JSON integer, and a number in a text
+member is kept as its digits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,42 +28,61 @@ BAD_JSON = "bad_json"
 NO_MID = "no_mid"
 BAD_TS = "bad_ts"
 
-
-def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
-
-
-def parse_once(text: Column) -> Column:
-    """``parse`` pinned to the projection that defines it.
+# Members of a log the jobs read.
+LOG_MEMBERS = (
+    "type",
+    "mid",
+    "uid",
+    "appid",
+    "area",
+    "os",
+    "ch",
+    "vs",
+    "evid",
+    "pgid",
+    "npgid",
+    "itemid",
+    "ts",
+)
+
+
+def _pinned(expr: Column) -> Column:
+    """``expr`` pinned to the projection that defines it.
 
     Catalyst pushes a filter below the projections it reads, copying each
-    deterministic expression into the filter; a filter on a field of the
-    parsed log would then parse every log twice. The always-true
-    nondeterministic guard keeps the projection in place, so each log is
-    parsed once and later filters read the parsed column.
+    deterministic expression into the filter; a filter on a parsed member
+    would then parse every log twice. The always-true nondeterministic guard
+    keeps the projection in place, so each log is parsed once and later
+    filters read the parsed column.
     """
-    return F.when(F.spark_partition_id() >= 0, parse(text))
+    return F.when(F.spark_partition_id() >= 0, expr)
 
 
-def kind(v: Column) -> Column:
-    """JSON type name of a variant (``OBJECT<...>``, ``STRING``, ``BIGINT``, ``VOID``...)."""
-    return F.schema_of_variant(v)
+def object_keys(text: Column) -> Column:
+    """Top-level keys of a JSON object text, repeats included; NULL when the
+    text is not a well-formed JSON object."""
+    return _pinned(F.json_object_keys(text))
+
 
+def is_log(keys: Column) -> Column:
+    """True for a JSON object without a repeated top-level key."""
+    return F.coalesce(keys.isNotNull() & (F.size(F.array_distinct(keys)) == F.size(keys)), F.lit(False))
 
-def is_object(v: Column) -> Column:
-    """True when the variant is a JSON object (NULL input gives false)."""
-    return F.coalesce(kind(v).startswith("OBJECT<"), F.lit(False))
 
+def members(text: Column, names: Sequence[str] = LOG_MEMBERS) -> Column:
+    """Struct of the named top-level members as VARIANTs (SQL NULL when absent)."""
+    schema = ", ".join(f"`{n}` variant" for n in names)
+    return _pinned(F.from_json(text, schema))
 
-def field(v: Column, key: str) -> Column:
-    """Top-level member ``key`` as a variant; SQL NULL when the key is absent."""
-    return F.try_variant_get(v, f"$['{key}']", "variant")
 
+def field(log: Column, key: str) -> Column:
+    """Member ``key`` of a parsed log as a variant."""
+    return log.getField(key)
 
-def has_key(v: Column, key: str) -> Column:
-    """True when the object has member ``key``, even with a JSON null value."""
-    return field(v, key).isNotNull()
+
+def kind(v: Column) -> Column:
+    """JSON type name of a variant (``STRING``, ``BIGINT``, ``VOID``, ``OBJECT<...>``...)."""
+    return F.schema_of_variant(v)
 
 
 def is_string(f: Column) -> Column:
@@ -86,28 +113,35 @@ def integer(f: Column, sql_type: str = "bigint") -> Column:
     return F.when(is_integer(f), F.try_variant_get(f, "$", sql_type))
 
 
-def reject_reason(v: Column) -> Column:
+def reject_reason(log: Column) -> Column:
     """Why a log cannot become a typed row, or NULL when it can.
 
-    ``bad_json`` when it is not a JSON object, ``no_mid`` when ``mid`` is not a
-    non-empty string, ``bad_ts`` when ``ts`` is not a JSON integer.
+    ``bad_json`` when it is not a JSON object (or repeats a key), ``no_mid``
+    when ``mid`` is not a non-empty string, ``bad_ts`` when ``ts`` is not a
+    JSON integer.
     """
-    mid = field(v, "mid")
-    ts = field(v, "ts")
+    mid = field(log, "mid")
+    ts = field(log, "ts")
     mid_ok = is_string(mid) & (F.variant_get(mid, "$", "string") != "")
     return (
-        F.when(~is_object(v), F.lit(BAD_JSON))
+        F.when(log.isNull(), F.lit(BAD_JSON))
         .when(~F.coalesce(mid_ok, F.lit(False)), F.lit(NO_MID))
         .when(~is_integer(ts), F.lit(BAD_TS))
     )
 
 
-def with_member(v: Column, key: str, value_json: Column) -> Column:
-    """JSON text of object ``v`` with member ``key`` set to the JSON ``value_json``.
+def with_member(text: Column, keys: Column, key: str, value_json: Column) -> Column:
+    """JSON text of a valid log with member ``key`` set to the JSON ``value_json``.
 
-    Every other member keeps its value, type and nesting; an existing ``key`` is
-    replaced, not repeated.
+    When the log has no ``key``, the member is spliced in after the opening
+    brace and the rest of the text stays byte for byte. Otherwise the log is
+    read as a map of variants, ``key`` replaced, and written back; every other
+    member keeps its value, type and nesting either way.
     """
-    members = F.try_variant_get(v, "$", "map<string,variant>")
-    kept = F.map_filter(members, lambda k, _: k != F.lit(key))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(value_json))))
+    rest = F.regexp_replace(text, r"^\s*\{", "")
+    sep = F.when(F.size(keys) > 0, F.lit(",")).otherwise(F.lit(""))
+    spliced = F.concat(F.lit(f'{{"{key}":'), value_json, sep, rest)
+    as_map = F.from_json(text, "map<string,variant>")
+    kept = F.map_filter(as_map, lambda k, _: k != F.lit(key))
+    replaced = F.to_json(F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(value_json))))
+    return F.when(F.array_contains(keys, key), replaced).otherwise(spliced)

@@ -46,13 +46,14 @@ def extract_payload(uploads: DataFrame) -> DataFrame:
 def classify(uploads: DataFrame) -> DataFrame:
     """Add the parsed log and the upload's outcome.
 
-    Adds ``log`` (VARIANT object or NULL), ``outcome`` (``startup``, ``event`` or a
+    Adds ``keys`` (top-level keys), ``log`` (struct of known members as
+    VARIANTs, NULL unless the log is accepted), ``outcome`` (``startup``, ``event`` or a
     reject reason), ``log_type`` (the type as text), ``topic`` for accepted logs,
     ``ts`` (receive time in epoch ms) and ``log_date`` (its UTC date).
     """
-    df = extract_payload(uploads).withColumn("_parsed", jsonlog.parse_once(F.col("payload")))
-    parsed = F.col("_parsed")
-    df = df.withColumn("log", F.when(jsonlog.is_object(parsed), parsed)).drop("_parsed")
+    df = extract_payload(uploads).withColumn("keys", jsonlog.object_keys(F.col("payload")))
+    log = F.when(jsonlog.is_log(F.col("keys")), jsonlog.members(F.col("payload")))
+    df = df.withColumn("log", log)
     type_field = jsonlog.field(F.col("log"), "type")
     is_startup = jsonlog.is_string(type_field) & (F.variant_get(type_field, "$", "string") == "startup")
     outcome = (
@@ -94,7 +95,7 @@ def stamp(classified: DataFrame) -> DataFrame:
     Every other key keeps its value, type and nesting; a client ``ts`` is replaced.
     """
     return classified.withColumn(
-        "value", jsonlog.with_member(F.col("log"), "ts", F.col("ts").cast("string"))
+        "value", jsonlog.with_member(F.col("payload"), F.col("keys"), "ts", F.col("ts").cast("string"))
     )
 
 

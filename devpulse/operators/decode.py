@@ -2,9 +2,9 @@
 
 A record is valid when its value is a JSON object whose ``mid`` is a non-empty
 JSON string and whose ``ts`` is a JSON integer (epoch ms). Others are rejected
-with the first failing reason. Each value is parsed once into a VARIANT; every
-field is read from it with its JSON type, so a number in a text field keeps its
-digits and a quoted ``ts`` is caught.
+with the first failing reason. Each value's keys are listed and its known
+members parsed once, each as a VARIANT with its JSON type, so a number in a
+text field keeps its digits and a quoted ``ts`` is caught.
 """
 
 from __future__ import annotations
@@ -18,18 +18,23 @@ from devpulse.schemas import EVENT_INT_FIELDS, EVENT_TEXT_FIELDS, STARTUP_TEXT_F
 RECORD_ID = ["kafka_partition", "kafka_offset"]
 
 
+def parsed(records: DataFrame, value: str = "value", names=jsonlog.LOG_MEMBERS) -> DataFrame:
+    """Add ``log``: the struct of members of a valid JSON object, else NULL."""
+    with_keys = records.withColumn("_keys", jsonlog.object_keys(F.col(value)))
+    log = F.when(jsonlog.is_log(F.col("_keys")), jsonlog.members(F.col(value), names))
+    return with_keys.withColumn("log", log).drop("_keys")
+
+
 def check(records: DataFrame, value: str = "value") -> DataFrame:
     """Add ``log`` (the parsed value) and ``reason`` (NULL for a valid record)."""
-    return records.withColumn("log", jsonlog.parse_once(F.col(value))).withColumn(
-        "reason", jsonlog.reject_reason(F.col("log"))
-    )
+    return parsed(records, value).withColumn("reason", jsonlog.reject_reason(F.col("log")))
 
 
 def _valid(records: DataFrame) -> DataFrame:
     checked = check(records)
     return checked.where(F.col("reason").isNull()).withColumn(
         "mid", F.variant_get(jsonlog.field(F.col("log"), "mid"), "$", "string")
-    ).withColumn("ts", F.variant_get(jsonlog.field(F.col("log"), "ts"), "$", "bigint"))
+    ).withColumn("ts", F.try_variant_get(jsonlog.field(F.col("log"), "ts"), "$", "bigint"))
 
 
 def _text(name: str) -> Column:
@@ -95,9 +100,9 @@ def extract_fields(records: DataFrame, keys: list[str]) -> DataFrame:
     A string as is, a number as its JSON text, true/false, objects and arrays as
     JSON text; NULL for JSON null, a missing key or a value that is not an object.
     """
-    parsed = records.withColumn("_parsed", jsonlog.parse_once(F.col("value")))
-    obj = F.when(jsonlog.is_object(F.col("_parsed")), F.col("_parsed"))
-    return parsed.withColumn("log", obj).select(
+    with_keys = records.withColumn("_keys", jsonlog.object_keys(F.col("value")))
+    log = F.when(F.col("_keys").isNotNull(), jsonlog.members(F.col("value"), keys))
+    return with_keys.withColumn("log", log).select(
         "topic", *RECORD_ID, *[jsonlog.text(jsonlog.field(F.col("log"), k)).alias(k) for k in keys]
     )
 

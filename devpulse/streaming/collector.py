@@ -41,7 +41,7 @@ def stage_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     Only uploads no earlier batch has written are kept.
     """
     spark = batch.sparkSession
-    classified = ops.stamp(ops.classify(ops.one_per_upload(batch))).drop("has_param", "payload")
+    classified = ops.stamp(ops.classify(ops.one_per_upload(batch))).drop("has_param", "payload", "keys")
     write_batch(classified, batch_id, f"{root}/staging")
     staged = read_batches(spark, f"{root}/staging", classified.schema)
     staged = staged.where(F.col("batch_id") == batch_id).drop("batch_id")

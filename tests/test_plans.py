@@ -53,7 +53,7 @@ def test_no_python_evaluation(spark, sf, job):
 
 def test_parse_runs_once_per_record(spark, sf):
     plan = _plan(collect.stamp_receive_time(spark, sf))
-    assert plan.count("parseJson(payload") == 1
+    assert plan.count("jsonObjectKeys(payload") == 1
 
 
 def test_date_report_prunes_store_partitions(spark, sf):
