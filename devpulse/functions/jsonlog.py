@@ -4,13 +4,13 @@ A log is read in two cheap passes over its text, both inside the JVM:
 
 - ``json_object_keys`` lists the top-level keys. It is NULL for anything that
   is not a well-formed JSON object, and it shows a repeated key.
-- ``from_json`` into a struct of VARIANT members parses only the members the
-  jobs use. Every other member, however long, is skipped by the tokenizer
-  instead of being copied into a variant.
+- ``from_json`` parses only the members the jobs use. Every other member,
+  however long, is skipped by the tokenizer.
 
-Each member keeps its JSON type, which decides the checks the logs need:
-``mid`` must be a JSON string, ``ts`` a JSON integer, and a number in a text
-member is kept as its digits.
+Text members are read as strings, which keeps a JSON string as is and any other
+value as its JSON text (a number as its digits). Members whose JSON type
+matters are read as VARIANTs: ``mid`` must be a JSON string, ``ts`` and the page
+and item numbers JSON integers.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ BAD_JSON = "bad_json"
 NO_MID = "no_mid"
 BAD_TS = "bad_ts"
 
+# Members whose JSON type is checked; the others are read as text.
+TYPED_MEMBERS = ("mid", "ts", "pgid", "npgid", "itemid")
+
 # Members of a log the jobs read.
 LOG_MEMBERS = (
     "type",
@@ -69,17 +72,24 @@ def is_log(keys: Column) -> Column:
     return F.coalesce(keys.isNotNull() & (F.size(F.array_distinct(keys)) == F.size(keys)), F.lit(False))
 
 
-def members(text: Column, names: Sequence[str] = LOG_MEMBERS) -> Column:
-    """Struct of the named top-level members as VARIANTs (SQL NULL when absent)."""
-    schema = ", ".join(f"`{n}` variant" for n in names)
+def members(text: Column, names: Sequence[str] = LOG_MEMBERS, typed: Sequence[str] = TYPED_MEMBERS) -> Column:
+    """Struct of the named top-level members: ``typed`` ones as VARIANTs, the
+    rest as text; SQL NULL when absent."""
+    schema = ", ".join(f"`{n}` {'variant' if n in typed else 'string'}" for n in names)
     return _pinned(F.from_json(text, schema))
 
 
 def field(log: Column, key: str) -> Column:
-    """Member ``key`` of a parsed log as a variant."""
+    """Member ``key`` of a parsed log (a variant for typed members)."""
     return log.getField(key)
 
 
+def member_text(log: Column, key: str, typed: Sequence[str] = TYPED_MEMBERS) -> Column:
+    """Member ``key`` as text: a string as is, anything else as its JSON text,
+    NULL for JSON null or a missing key."""
+    return text(field(log, key)) if key in typed else field(log, key)
+
+
 def kind(v: Column) -> Column:
     """JSON type name of a variant (``STRING``, ``BIGINT``, ``VOID``, ``OBJECT<...>``...)."""
     return F.schema_of_variant(v)

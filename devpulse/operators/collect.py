@@ -54,8 +54,10 @@ def classify(uploads: DataFrame) -> DataFrame:
     df = extract_payload(uploads).withColumn("keys", jsonlog.object_keys(F.col("payload")))
     log = F.when(jsonlog.is_log(F.col("keys")), jsonlog.members(F.col("payload")))
     df = df.withColumn("log", log)
-    type_field = jsonlog.field(F.col("log"), "type")
-    is_startup = jsonlog.is_string(type_field) & (F.variant_get(type_field, "$", "string") == "startup")
+    log_type = jsonlog.member_text(F.col("log"), "type")
+    # Only a JSON string reads as the text "startup"; numbers, objects and
+    # booleans never do, so comparing the text is exact.
+    is_startup = F.coalesce(log_type == "startup", F.lit(False))
     outcome = (
         F.when(~F.col("has_param"), F.lit(NO_LOG_PARAM))
         .when(F.col("payload").isNull(), F.lit(BAD_ENCODING))
@@ -66,7 +68,7 @@ def classify(uploads: DataFrame) -> DataFrame:
     ts = timefmt.epoch_ms(F.col("received_at"))
     return (
         df.withColumn("outcome", outcome)
-        .withColumn("log_type", jsonlog.text(type_field))
+        .withColumn("log_type", log_type)
         .withColumn(
             "topic",
             F.when(F.col("outcome") == STARTUP, F.lit(STARTUP_TOPIC)).when(

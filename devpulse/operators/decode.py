@@ -38,7 +38,7 @@ def _valid(records: DataFrame) -> DataFrame:
 
 
 def _text(name: str) -> Column:
-    return jsonlog.text(jsonlog.field(F.col("log"), name)).alias(name)
+    return jsonlog.member_text(F.col("log"), name).alias(name)
 
 
 def with_date_hour(df: DataFrame, tz: str = "UTC", ms: str = "ts") -> DataFrame:
@@ -101,9 +101,9 @@ def extract_fields(records: DataFrame, keys: list[str]) -> DataFrame:
     JSON text; NULL for JSON null, a missing key or a value that is not an object.
     """
     with_keys = records.withColumn("_keys", jsonlog.object_keys(F.col("value")))
-    log = F.when(F.col("_keys").isNotNull(), jsonlog.members(F.col("value"), keys))
+    log = F.when(F.col("_keys").isNotNull(), jsonlog.members(F.col("value"), keys, typed=()))
     return with_keys.withColumn("log", log).select(
-        "topic", *RECORD_ID, *[jsonlog.text(jsonlog.field(F.col("log"), k)).alias(k) for k in keys]
+        "topic", *RECORD_ID, *[jsonlog.field(F.col("log"), k).alias(k) for k in keys]
     )
 
 

@@ -89,7 +89,7 @@ def startup_rows(classified: DataFrame) -> DataFrame:
     mid = jsonlog.string_or_null(jsonlog.field(log, "mid"))
     rows = classified.where(F.col("outcome") == ops.STARTUP).select(
         mid.alias("mid"),
-        *[jsonlog.text(jsonlog.field(log, c)).alias(c) for c in STARTUP_TEXT_FIELDS],
+        *[jsonlog.member_text(log, c).alias(c) for c in STARTUP_TEXT_FIELDS],
         "log_type",
         "ts",
         "log_date",
