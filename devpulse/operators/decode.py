@@ -66,6 +66,26 @@ def valid_startups(records: DataFrame, tz: str = "UTC") -> DataFrame:
     return with_date_hour(df, tz)
 
 
+def checked_startups(records: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Every startup record with its reject ``reason`` (NULL when valid), its
+    ``value``, and the decoded columns of ``valid_startups`` (NULL for
+    rejects): one parse feeds both the rejects and the valid rows."""
+    checked = check(records)
+    ok = F.col("reason").isNull()
+    df = checked.select(
+        "topic",
+        *RECORD_ID,
+        "kafka_ts",
+        "value",
+        "reason",
+        F.when(ok, _text("type")).alias("log_type"),
+        F.when(ok, F.variant_get(jsonlog.field(F.col("log"), "mid"), "$", "string")).alias("mid"),
+        *[F.when(ok, _text(c)).alias(c) for c in STARTUP_TEXT_FIELDS],
+        F.when(ok, F.try_variant_get(jsonlog.field(F.col("log"), "ts"), "$", "bigint")).alias("ts"),
+    )
+    return with_date_hour(df, tz)
+
+
 def startup_rows(records: DataFrame) -> DataFrame:
     """Typed startup rows as the startup decoder emits them."""
     return valid_startups(records).select(

@@ -111,7 +111,8 @@ def run_uploads_to_active(uploads: DataFrame, root: str, trigger: dict | None =
         classified = stage_batch(batch, batch_id, root)
         write_collected(classified, batch_id, root)
         startups = startup_rows(classified)
-        seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id)
+        dates = [r[0] for r in startups.select("log_date").distinct().collect()]
+        seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id).where(F.col("log_date").isin(*dates))
         fresh = dedup.first_startups(dedup.drop_seen(startups, seen)).select(*ACTIVE_COLUMNS)
         write_batch(fresh, batch_id, paths.added)
         added = read_batches(spark, paths.added, ACTIVE_DEVICES)

@@ -2,10 +2,11 @@
 
 Every trigger takes the new startup-topic records and:
 
-1. decodes them with an explicit check; bad records go to a rejects store with
-   their reason;
+1. decodes them once with an explicit check into a per-batch staging table; bad
+   records go from there to a rejects store with their reason;
 2. drops startups whose device is already in the seen set of the startup's own
-   date (the record date on both sides, so late records have no age limit);
+   date (the record date on both sides, so late records have no age limit),
+   reading the seen sets of the batch's dates only;
 3. keeps each remaining device-day's earliest startup of the batch;
 4. upserts those rows into the serving table, then adds their devices to the
    seen sets.
@@ -56,6 +57,10 @@ class DauPaths:
     def audit(self) -> str:
         return f"{self.root}/audit"
 
+    @property
+    def staging(self) -> str:
+        return f"{self.root}/staging"
+
     @property
     def added(self) -> str:
         return f"{self.root}/added"
@@ -75,12 +80,17 @@ def process_batch(
     """One micro-batch of the job (also usable on a plain DataFrame of records)."""
     spark = batch.sparkSession
     records = batch.where(F.col("topic") == STARTUP_TOPIC)
-    checked = decode.check(records)
-    write_batch(checked.where(F.col("reason").isNotNull()).select("topic", *decode.RECORD_ID, "reason", "value"),
-                batch_id, paths.rejects)
-
-    startups = decode.valid_startups(records, tz)
-    seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id)
+    checked = decode.checked_startups(records, tz)
+    write_batch(checked, batch_id, paths.staging)
+    staged = read_batches(spark, paths.staging, checked.schema)
+    staged = staged.where(F.col("batch_id") == batch_id).drop("batch_id")
+    rejects = staged.where(F.col("reason").isNotNull()).select("topic", *decode.RECORD_ID, "reason", "value")
+    write_batch(rejects, batch_id, paths.rejects)
+
+    startups = staged.where(F.col("reason").isNull())
+    # The days a batch touches are few; the seen sets are read for those only.
+    dates = [r[0] for r in startups.select("log_date").distinct().collect()]
+    seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id).where(F.col("log_date").isin(*dates))
     seen = seen.select(*dedup.DEVICE_DAY, F.lit(True).alias("_seen"))
     flagged = startups.join(seen, dedup.DEVICE_DAY, "left")
     audit = Observation(f"filter_audit_{batch_id}")
