@@ -60,18 +60,35 @@ def drop_seen(startups: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def filter_audit(startups: DataFrame, seen: DataFrame) -> DataFrame:
-    """Per date, startups before and after the seen-set filter, in one pass.
+    """Per date, startups before and after the seen-set filter.
 
+    Startups are counted per (log_date, mid) first, on the map side, so a hot
+    device reaches the join as one row per day, not as all its records.
     ``seen`` must hold each pair once (the seen sets do).
     """
+    per_pair = startups.groupBy(*DEVICE_DAY).agg(F.count(F.lit(1)).alias("_n"))
     marked = seen.select(*DEVICE_DAY, F.lit(True).alias("_seen"))
-    joined = startups.select(*DEVICE_DAY).join(marked, DEVICE_DAY, "left")
+    joined = per_pair.join(marked, DEVICE_DAY, "left")
     return joined.groupBy("log_date").agg(
-        F.count(F.lit(1)).alias("before"),
-        F.count_if(F.col("_seen").isNull()).alias("after"),
+        F.sum("_n").alias("before"),
+        F.sum(F.when(F.col("_seen").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("after"),
     )
 
 
+def first_startups_counted(startups: DataFrame, columns: list[str]) -> DataFrame:
+    """Each (log_date, mid)'s earliest startup (``columns`` of it) plus ``_n``,
+    its number of records, in one aggregate.
+
+    ``min_by`` over (ts, partition, offset) keeps the same row as
+    ``first_startups``; its partial aggregate collapses a hot device to one row
+    per day and map task before the shuffle.
+    """
+    order = F.struct("ts", "kafka_partition", "kafka_offset")
+    row = F.min_by(F.struct(*[c for c in columns if c not in DEVICE_DAY]), order)
+    agg = startups.groupBy(*DEVICE_DAY).agg(row.alias("_row"), F.count(F.lit(1)).alias("_n"))
+    return agg.select(*DEVICE_DAY, "_row.*", "_n").select(*columns, "_n")
+
+
 def new_members(startups: DataFrame) -> DataFrame:
     """Distinct ``(log_date, mid)`` of startups, the members a batch adds."""
     return startups.select(*DEVICE_DAY).distinct()

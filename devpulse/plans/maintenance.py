@@ -95,7 +95,9 @@ def run_backfill(startup_rows: DataFrame, actives_path: str, seen_path: str) ->
     """
     spark = startup_rows.sparkSession
     seen = stores.seen_store_pairs(spark, seen_path)
-    fresh = dedup.first_startups(dedup.drop_seen(startup_rows, seen)).select(*ACTIVE_COLUMNS)
+    # Earliest startup per device-day first: the anti join then meets one row
+    # per pair, however many records a hot device sent.
+    fresh = dedup.drop_seen(dedup.first_startups(startup_rows), seen).select(*ACTIVE_COLUMNS)
     fresh = fresh.checkpoint(eager=True)
     stores.upsert_actives(fresh, actives_path, materialized=True)
     stores.mark_seen(fresh.select(*dedup.DEVICE_DAY), seen_path)

@@ -113,7 +113,7 @@ def run_uploads_to_active(uploads: DataFrame, root: str, trigger: dict | None =
         startups = startup_rows(classified)
         dates = [r[0] for r in startups.select("log_date").distinct().collect()]
         seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id).where(F.col("log_date").isin(*dates))
-        fresh = dedup.first_startups(dedup.drop_seen(startups, seen)).select(*ACTIVE_COLUMNS)
+        fresh = dedup.drop_seen(dedup.first_startups(startups), seen).select(*ACTIVE_COLUMNS)
         write_batch(fresh, batch_id, paths.added)
         added = read_batches(spark, paths.added, ACTIVE_DEVICES)
         staged = added.where(F.col("batch_id") == batch_id).select(*ACTIVE_COLUMNS)

@@ -92,16 +92,21 @@ def process_batch(
     dates = [r[0] for r in startups.select("log_date").distinct().collect()]
     seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id).where(F.col("log_date").isin(*dates))
     seen = seen.select(*dedup.DEVICE_DAY, F.lit(True).alias("_seen"))
-    flagged = startups.join(seen, dedup.DEVICE_DAY, "left")
+    # One row per device-day (its earliest startup and record count) meets the
+    # seen sets, so a hot device never crowds one task of the join.
+    firsts = dedup.first_startups_counted(startups, ACTIVE_COLUMNS)
+    flagged = firsts.join(seen, dedup.DEVICE_DAY, "left")
     audit = Observation(f"filter_audit_{batch_id}")
     flagged = flagged.observe(
-        audit, F.count(F.lit(1)).alias("before"), F.count_if(F.col("_seen").isNull()).alias("after")
+        audit,
+        F.sum("_n").alias("before"),
+        F.sum(F.when(F.col("_seen").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("after"),
     )
-    fresh = dedup.first_startups(flagged.where(F.col("_seen").isNull())).select(*ACTIVE_COLUMNS)
+    fresh = flagged.where(F.col("_seen").isNull()).select(*ACTIVE_COLUMNS)
     write_batch(fresh, batch_id, paths.added)
 
     counts = audit.get
-    if counts.get("before", 0) > 0:
+    if (counts.get("before") or 0) > 0:
         audit_row = spark.createDataFrame(
             [(int(counts["before"]), int(counts["after"]))], "before long, after long"
         )
