@@ -178,3 +178,39 @@ def test_compaction_keeps_every_row(spark, job_paths):
     stores.compact_actives(spark, job_paths.actives, ["2024-01-01", "2024-01-02"])
     after = sorted(tuple(r) for r in stores.read_actives(spark, job_paths.actives).collect())
     assert after == before
+
+
+def test_stream_restart_from_checkpoint_equals_one_run(spark, tmp_path):
+    from devpulse.sources.topics import read_topic_folder
+
+    source = str(tmp_path / "in")
+    for i in range(4):
+        _batch(spark, i).coalesce(1).write.mode("append").parquet(source)
+
+    def stream():
+        return read_topic_folder(spark, source, topic="app_startup", max_files=1)
+
+    fired = []
+
+    def crash_once(batch_id: int) -> None:
+        if batch_id == 2 and not fired:
+            fired.append(batch_id)
+            raise RuntimeError("stopped between the table write and the seen-set write")
+
+    paths = dau.DauPaths(str(tmp_path / "job"))
+    query = dau.run_dau(stream(), paths, {"availableNow": True}, after_table_write=crash_once)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert fired
+    run_to_end(dau.run_dau(stream(), paths, {"availableNow": True}))
+    for i in range(4, len(BATCHES)):
+        _batch(spark, i).coalesce(1).write.mode("append").parquet(source)
+    run_to_end(dau.run_dau(stream(), paths, {"availableNow": True}))
+
+    once = dau.DauPaths(str(tmp_path / "once"))
+    for i in range(len(BATCHES)):
+        dau.process_batch(_batch(spark, i), i, once)
+    restarted = sorted(tuple(r) for r in stores.read_actives(spark, paths.actives).collect())
+    uninterrupted = sorted(tuple(r) for r in stores.read_actives(spark, once.actives).collect())
+    assert restarted == uninterrupted
+    assert len(restarted) == len({(r[8], r[0]) for r in restarted})
