@@ -103,7 +103,9 @@ def save_actives(df: DataFrame, path: str) -> None:
     _overwrite_dates(df.select(*schemas.ACTIVE_COLUMNS), path, ["log_date"])
 
 
-def upsert_actives(new_rows: DataFrame, path: str, materialized: bool = False) -> None:
+def upsert_actives(
+    new_rows: DataFrame, path: str, materialized: bool = False, dates: list[str] | None = None
+) -> None:
     """Merge ``new_rows`` into the serving table by (log_date, mid).
 
     Stored rows of a (log_date, mid) that ``new_rows`` holds are replaced; all
@@ -118,13 +120,14 @@ def upsert_actives(new_rows: DataFrame, path: str, materialized: bool = False) -
     shared checkpoint folder first, which cuts their lineage to the files being
     replaced. ``materialized`` says ``new_rows`` already reads written files;
     otherwise they are checkpointed once, as they feed several passes.
+    ``dates``, when the caller knows them, are the dates ``new_rows`` holds.
     """
     spark = new_rows.sparkSession
     new_rows = new_rows.select(*schemas.ACTIVE_COLUMNS)
     if not materialized:
         new_rows = new_rows.checkpoint(eager=True)
-    dates = _partition_values(new_rows, ["log_date"])
-    stored = _touched(read_actives(spark, path), dates, ["log_date"])
+    touched = [(d,) for d in dates] if dates is not None else _partition_values(new_rows, ["log_date"])
+    stored = _touched(read_actives(spark, path), touched, ["log_date"])
     new_keys = new_rows.select(*DEVICE_DAY).distinct()
     clash = _partition_values(stored.select(*DEVICE_DAY).join(new_keys, DEVICE_DAY, "left_semi"), ["log_date"])
     if clash:
@@ -173,12 +176,16 @@ def save_seen(pairs: DataFrame, path: str) -> None:
     _overwrite_dates(rows, path, ["log_date"])
 
 
-def mark_seen(pairs: DataFrame, path: str, batch_id: int | None = None) -> None:
+def mark_seen(
+    pairs: DataFrame, path: str, batch_id: int | None = None, dates: list[str] | None = None
+) -> None:
     """Add ``(log_date, mid)`` members; members already stored are skipped, so
-    repeating an add changes nothing. ``batch_id`` records the stream batch."""
+    repeating an add changes nothing. ``batch_id`` records the stream batch;
+    ``dates``, when the caller knows them, are the dates ``pairs`` holds."""
     spark = pairs.sparkSession
     new = pairs.select(*DEVICE_DAY).distinct()
-    stored = _touched(seen_store_pairs(spark, path), _partition_values(new, ["log_date"]), ["log_date"])
+    touched = [(d,) for d in dates] if dates is not None else _partition_values(new, ["log_date"])
+    stored = _touched(seen_store_pairs(spark, path), touched, ["log_date"])
     fresh = new.join(stored, DEVICE_DAY, "left_anti")
     rows = fresh.select("mid", F.lit(batch_id).cast("long").alias("added_by"), "log_date")
     rows.write.mode("append").partitionBy("log_date").parquet(path)

@@ -2,8 +2,8 @@
 
 Every trigger takes the new startup-topic records and:
 
-1. decodes them once with an explicit check into a per-batch staging table; bad
-   records go from there to a rejects store with their reason;
+1. decodes them once with an explicit check into a per-batch staging table,
+   which also keeps bad records with their reason (``rejects``);
 2. drops startups whose device is already in the seen set of the startup's own
    date (the record date on both sides, so late records have no age limit),
    reading the seen sets of the batch's dates only;
@@ -49,16 +49,13 @@ class DauPaths:
     def seen(self) -> str:
         return f"{self.root}/seen"
 
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
-
     @property
     def audit(self) -> str:
         return f"{self.root}/audit"
 
     @property
     def staging(self) -> str:
+        """Decoded records of each batch, rejects included (``reason`` set)."""
         return f"{self.root}/staging"
 
     @property
@@ -84,8 +81,6 @@ def process_batch(
     write_batch(checked, batch_id, paths.staging)
     staged = read_batches(spark, paths.staging, checked.schema)
     staged = staged.where(F.col("batch_id") == batch_id).drop("batch_id")
-    rejects = staged.where(F.col("reason").isNotNull()).select("topic", *decode.RECORD_ID, "reason", "value")
-    write_batch(rejects, batch_id, paths.rejects)
 
     startups = staged.where(F.col("reason").isNull())
     # The days a batch touches are few; the seen sets are read for those only.
@@ -114,10 +109,10 @@ def process_batch(
 
     added = read_batches(spark, paths.added, ACTIVE_DEVICES)
     staged = added.where(F.col("batch_id") == batch_id).select(*ACTIVE_COLUMNS)
-    stores.upsert_actives(staged, paths.actives, materialized=True)
+    stores.upsert_actives(staged, paths.actives, materialized=True, dates=dates)
     if after_table_write is not None:
         after_table_write(batch_id)
-    stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen, batch_id)
+    stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen, batch_id, dates=dates)
 
 
 def run_dau(
@@ -134,3 +129,12 @@ def run_dau(
         process_batch(batch, batch_id, paths, tz, after_table_write)
 
     return start(records, paths.checkpoint, trigger, foreach_batch=each)
+
+
+def read_rejects(spark, paths: DauPaths) -> DataFrame:
+    """Records the job could not decode: ``topic, kafka_partition, kafka_offset,
+    reason, value, batch_id``."""
+    staged = spark.read.parquet(paths.staging)
+    return staged.where(F.col("reason").isNotNull()).select(
+        "topic", *decode.RECORD_ID, "reason", "value", "batch_id"
+    )
