@@ -35,24 +35,25 @@ _IDS = T.StructType([T.StructField("upload_id", T.LongType()), T.StructField("lo
 
 
 def stage_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """Classify and stamp one batch once, write it to a per-batch staging
-    partition and read it back, so every sink reads the same written rows.
-
-    Only uploads no earlier batch has written are kept.
+    """Classify and stamp one batch once, keep only uploads no earlier batch has
+    written, write them to a per-batch staging partition and read it back, so
+    every sink reads the same written rows.
     """
     spark = batch.sparkSession
-    classified = ops.stamp(ops.classify(ops.one_per_upload(batch))).drop("has_param", "payload", "keys")
-    write_batch(classified, batch_id, f"{root}/staging")
-    staged = read_batches(spark, f"{root}/staging", classified.schema)
-    staged = staged.where(F.col("batch_id") == batch_id).drop("batch_id")
-    dates = [r[0] for r in staged.select("log_date").distinct().collect()]
+    # The days a batch touches are few; earlier batches' ids are read for those only.
+    days = batch.select(timefmt.utc_date(timefmt.epoch_ms(F.col("received_at")))).distinct()
+    dates = [r[0] for r in days.collect()]
     cols = ["upload_id", "log_date", "batch_id"]
     written = (
         read_batches(spark, f"{root}/topics", _IDS).select(*cols)
         .unionByName(read_batches(spark, f"{root}/quarantine", _IDS).select(*cols))
         .where(F.col("log_date").isin(*dates) & (F.col("batch_id") < batch_id))
     )
-    return staged.join(written.select("log_date", "upload_id"), ["log_date", "upload_id"], "left_anti")
+    classified = ops.stamp(ops.classify(ops.one_per_upload(batch))).drop("has_param", "payload", "keys")
+    fresh = classified.join(written.select("log_date", "upload_id"), ["log_date", "upload_id"], "left_anti")
+    write_batch(fresh, batch_id, f"{root}/staging")
+    staged = read_batches(spark, f"{root}/staging", fresh.schema)
+    return staged.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def write_collected(classified: DataFrame, batch_id: int, root: str) -> None:
