@@ -14,7 +14,7 @@ from devpulse.sources import stores
 from devpulse.sources.tables import read_log_uploads
 
 
-def classified_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.classify(ops.one_per_upload(read_log_uploads(spark, tables_dir)))
 
 
@@ -24,7 +24,7 @@ def extract_upload_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.rejected(classified_uploads(spark, tables_dir))
+    return ops.rejected(classify_uploads(spark, tables_dir))
 
 
 def stamp_receive_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def stamp_receive_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accepted = ops.accepted(classified_uploads(spark, tables_dir))
+    accepted = ops.accepted(classify_uploads(spark, tables_dir))
     return accepted.select("upload_id", "log_type", "topic")
 
 
@@ -125,7 +125,8 @@ def dau_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 # plain text and numbers, over the tables as views named after them. Tests compare each job
 # with its statement.
 
-_CLASSIFIED_SQL = """
+# Every distinct upload with its payload, parsed log, outcome, type and UTC date.
+CLASSIFIED_UPLOADS_SQL = """
 WITH u AS (SELECT DISTINCT upload_id, received_at, body FROM log_uploads),
 p AS (
   SELECT upload_id, received_at, body,
@@ -159,26 +160,26 @@ SELECT upload_id, body, payload, log,
 FROM j
 """
 
-EXTRACT_UPLOAD_PAYLOAD_SQL = f"SELECT upload_id, payload FROM ({_CLASSIFIED_SQL})"
+EXTRACT_UPLOAD_PAYLOAD_SQL = f"SELECT upload_id, payload FROM ({CLASSIFIED_UPLOADS_SQL})"
 
 UPLOAD_REJECTS_SQL = f"""
-SELECT upload_id, outcome AS reason, body FROM ({_CLASSIFIED_SQL})
+SELECT upload_id, outcome AS reason, body FROM ({CLASSIFIED_UPLOADS_SQL})
 WHERE outcome NOT IN ('startup', 'event')
 """
 
 ROUTE_BY_TYPE_SQL = f"""
 SELECT upload_id, log_type, CASE outcome WHEN 'startup' THEN 'app_startup' ELSE 'app_event' END AS topic
-FROM ({_CLASSIFIED_SQL}) WHERE outcome IN ('startup', 'event')
+FROM ({CLASSIFIED_UPLOADS_SQL}) WHERE outcome IN ('startup', 'event')
 """
 
 COLLECT_AUDIT_SQL = f"""
-SELECT log_date, outcome, count(DISTINCT upload_id) AS uploads FROM ({_CLASSIFIED_SQL})
+SELECT log_date, outcome, count(DISTINCT upload_id) AS uploads FROM ({CLASSIFIED_UPLOADS_SQL})
 GROUP BY log_date, outcome
 """
 
 DAU_FROM_UPLOADS_SQL = f"""
 WITH s AS (
-  SELECT DISTINCT log_date, json_extract_string(log, '$.mid') AS mid FROM ({_CLASSIFIED_SQL})
+  SELECT DISTINCT log_date, json_extract_string(log, '$.mid') AS mid FROM ({CLASSIFIED_UPLOADS_SQL})
   WHERE outcome = 'startup' AND json_type(log, '$.mid') = 'VARCHAR' AND json_extract_string(log, '$.mid') <> ''
 ),
 f AS (SELECT mid, min(log_date) AS first_date FROM s GROUP BY mid)
