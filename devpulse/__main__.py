@@ -16,13 +16,18 @@ import inspect
 from devpulse.plans import collect, maintenance, reports, topics
 from devpulse.session import build_session
 
+def _is_job(fn) -> bool:
+    params = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(
+        p.default is not inspect.Parameter.empty for p in params[2:]
+    )
+
+
 JOBS = {
     name: fn
     for module in (reports, topics, collect, maintenance)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
-    if fn.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+    if fn.__module__ == module.__name__ and not name.startswith("_") and _is_job(fn)
 }
 
 
