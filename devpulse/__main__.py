@@ -16,6 +16,7 @@ import inspect
 from devpulse.plans import collect, maintenance, reports, topics
 from devpulse.session import build_session
 
+
 def _is_job(fn) -> bool:
     params = list(inspect.signature(fn).parameters.values())
     return [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(
