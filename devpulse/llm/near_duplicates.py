@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.llm.components import components
-from devpulse.llm.shingles import mix, parity_sketch, shingle_sets
+from devpulse.llm.shingles import folded, mix, parity_sketch, shingle_sets
 from devpulse.llm.tables import table, written
 
 #: Each band's sizes reach up to this multiple of its smallest.
@@ -124,15 +124,29 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def _likely(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of pairs (a, b, both sizes, both sketches), those that the sketches can't rule out."""
+    for batch in batches:
+        most = (batch.column(2).to_numpy() + batch.column(3).to_numpy()) * (100 - percent)
+        words = np.stack([c.value_lengths().to_numpy() for c in batch.columns[4:]], axis=1)
+        likely = np.zeros(batch.num_rows, bool)
+        for lengths in np.unique(words, axis=0):
+            of = np.flatnonzero((words == lengths).all(axis=1))
+            a, b = (
+                folded(c.take(pa.array(of)).flatten().to_numpy().reshape(len(of), -1), lengths.min()) for c in batch.columns[4:]
+            )
+            likely[of] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) * (100 + percent) <= most[of]
+        yield batch.select(["a", "b"]).filter(pa.array(likely))
+
+
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of classes (a, b) whose sets are similar enough."""
-    side = lambda name: classes.select(F.col("class").alias(name), F.struct("n_shingles", "sketch").alias(f"of_{name}"))
-    differing = F.aggregate(
-        F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
+    side = lambda name: classes.select(
+        F.col("class").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"of_{name}")
     )
-    sizes = F.col("of_a.n_shingles") + F.col("of_b.n_shingles")
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(differing * (100 + percent) <= sizes * (100 - percent))
-    likely = written(likely.select("a", "b"), "likely-pairs")
+    close = F.abs(F.col("n_a") - F.col("n_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b", "n_a", "n_b", "of_a", "of_b")
+    likely = written(both.mapInArrow(lambda batches: _likely(batches, percent), "a long, b long"), "likely-pairs")
 
     needed = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
     needed = written(needed.select("class", F.col("doc_id").alias("of")), "needed-documents")
@@ -168,7 +182,9 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, classes: DataFra
     members = members.join(classes.select("class", "n_shingles", "sketch"), "class")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, group, n, sketch in _by_key(batches):
+        for own, group, n, sketches in _by_key(batches):
+            words = min(map(len, sketches))
+            sketch = np.concatenate([folded(s[None], words) for s in sketches])
             for at in range(0, len(own), COMPARED_ROWS):
                 part = slice(at, at + COMPARED_ROWS)
                 most = (n[part, None] + n[at:]) * (100 - percent)
@@ -190,7 +206,7 @@ def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
         if not batch.num_rows:
             continue
         keys, *columns = (c.to_numpy() for c in batch.columns[:4])
-        columns.append(batch.column(4).flatten().to_numpy().reshape(len(keys), -1))
+        columns.append(batch.column(4).to_numpy(zero_copy_only=False))
         starts = [0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]
         for first, last in zip(starts, starts[1:], strict=False):
             if held and keys[first] != key:

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
+#: Of the shortest sketches.
 SKETCH_BITS = 1024
 SLICE_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -67,6 +68,12 @@ def _slice(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
 
 
 def parity_sketch(elements: np.ndarray) -> np.ndarray:
-    """The sketch's bits in words of 64."""
-    flips = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    """The sketch's bits in words of 64: at least two for each element, and a power of two."""
+    bits = max(SKETCH_BITS, 1 << (2 * len(elements) - 1).bit_length())
+    flips = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(bool), bitorder="little").view("<u8")
+
+
+def folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """A row for each sketch, as long sketches would be if made with so many words at once."""
+    return np.bitwise_xor.reduce(sketches.view(np.uint64).reshape(len(sketches), -1, words), axis=1)

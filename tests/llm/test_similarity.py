@@ -11,7 +11,7 @@ import pytest
 from devpulse.llm.components import components
 from devpulse.llm.near_duplicates import most_different, near_duplicate_groups, segment_keys, without_near_duplicates
 from devpulse.llm.neighbours import nearest_neighbours
-from devpulse.llm.shingles import parity_sketch, shingle_sets
+from devpulse.llm.shingles import folded, parity_sketch, shingle_sets
 
 WHITE = " \t\n\v\f\r"
 
@@ -82,7 +82,9 @@ def test_sketches_bound_the_difference_and_similar_sets_share_a_segment():
             a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
             changed = rng.integers(0, most_different(len(a), len(a), 85) // 2 + 1)
             b = np.unique(np.concatenate([a[changed:], rng.integers(0, 1 << 63, changed).astype(np.uint64)]))
-            differing = np.bitwise_count(parity_sketch(a) ^ parity_sketch(b)).sum()
+            sketches = [parity_sketch(x) for x in (a, b)]
+            words = min(map(len, sketches))
+            differing = np.bitwise_count(np.bitwise_xor(*(folded(s[None], words) for s in sketches))).sum()
             assert differing <= len(np.setxor1d(a, b))
             assert len(np.intersect1d(segment_keys(a, 85), segment_keys(b, 85)))
 
