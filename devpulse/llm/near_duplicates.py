@@ -9,7 +9,8 @@ the sets' size, so classes meet in bands of similar size.
 Only groups are asked for, not all pairs. Therefore each class that shares a segment
 is first compared with the smallest such class. Where that leaves one segment's
 classes in different groups, those of different groups are compared with each other by
-short sketches, and the pairs that these can't rule out by their sets. No link that could
+short sketches, and the pairs that these can't rule out by their sets: first the
+likeliest pair of any two groups, then all pairs of groups that are still apart. No link that could
 join two groups is missed.
 """
 
@@ -169,8 +170,13 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     return written(both.where(shared * 100 >= either * percent).select("a", "b"), "links")
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a segment, lie in different groups and may be similar."""
+def _pairs_between_groups(
+    shared: DataFrame, groups: DataFrame, classes: DataFrame, percent: int, closest: bool
+) -> DataFrame:
+    """Pairs of classes that share a segment, lie in different groups and may be similar.
+
+    With ``closest``, each segment gives only the likeliest pair of any two groups.
+    """
     group = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
     rows = shared.join(group("a"), "a", "left").join(group("b"), "b", "left")
     rows = rows.withColumns({f"group_{x}": F.coalesce(f"group_{x}", x) for x in "ab"})
@@ -191,7 +197,11 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, classes: DataFra
                 near = np.abs(n[part, None] - n[at:]) * (100 + percent) <= most
                 i, j = np.nonzero(near & (group[part, None] != group[at:]) & (own[part, None] < own[at:]))
                 differing = np.bitwise_count(sketch[at + i] ^ sketch[at + j]).sum(axis=1, dtype=np.int64)
-                likely = differing * (100 + percent) <= most[i, j]
+                likely = np.flatnonzero(differing * (100 + percent) <= most[i, j])
+                if closest:
+                    likely = likely[np.argsort(differing[likely], kind="stable")]
+                    ties = np.sort(np.stack([group[at + i[likely]], group[at + j[likely]]]), axis=0)
+                    likely = likely[np.unique(ties, axis=1, return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays([pa.array(own[at + x[likely]]) for x in (i, j)], ["a", "b"])
 
     ordered = members.select("key", "class", "group", "n_shingles", "sketch").repartition("key")
@@ -233,8 +243,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     shared = written(_shared_segments(sets), "shared-segments")
     links = _links(shared.select("a", "b").distinct(), classes, docs, size, percent)
     groups = components(links)
-    more = _links(_pairs_between_groups(shared, groups, classes, percent), classes, docs, size, percent)
-    groups = components(links.unionByName(more)).withColumnRenamed("node", "class")
+    for closest in (True, False):  # one link joins two groups, and then their other pairs needn't be tried
+        pairs = _pairs_between_groups(shared, groups, classes, percent, closest)
+        links = links.unionByName(_links(pairs, classes, docs, size, percent))
+        groups = components(links)
+    groups = groups.withColumnRenamed("node", "class")
 
     first = sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
     first = first.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
