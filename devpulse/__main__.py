@@ -1,10 +1,9 @@
 """Run one batch job from the command line.
 
-    python -m devpulse <job> <tables_dir> [--out PATH] [--date YYYY-MM-DD] [--show N]
+    python -m devpulse <job> <tables_dir> --out PATH [--date YYYY-MM-DD]
 
 ``<job>`` is a job name from ``devpulse.plans`` (for example ``dau_total_by_date``
-or ``backfill_active_devices``). With ``--out`` the result is written as Parquet;
-otherwise the first ``--show`` rows are printed. Use ``spark-submit -m devpulse``
+or ``backfill_active_devices``). The result is written as Parquet to a new folder. Use ``spark-submit -m devpulse``
 (or ``spark-submit`` on this file) to run it on a cluster.
 """
 
@@ -36,19 +35,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="devpulse", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", required=True, help="new folder for the result, as Parquet")
     parser.add_argument("--date", help="date argument of single-date jobs")
-    parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"devpulse-{args.job}")
     job = JOBS[args.job]
     kwargs = {"date": args.date} if args.date and "date" in inspect.signature(job).parameters else {}
     result = job(spark, args.tables_dir, **kwargs)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    result.write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -49,7 +49,8 @@ def url_decode(raw: Column) -> Column:
     more U+FFFD than the raw text holds literally or as ``%EF%BF%BD`` had
     invalid bytes.
     """
-    decoded = F.try_url_decode(raw)
+    # The decoder takes a sign for a hexadecimal digit.
+    decoded = F.when(~raw.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(raw))
     legit = _count(raw, _REPLACEMENT) + F.regexp_count(raw, F.lit(_ESCAPED_REPLACEMENT_RE))
     clean = F.instr(decoded, _REPLACEMENT) == 0
     return F.when(clean | (_count(decoded, _REPLACEMENT) <= legit), decoded)

@@ -1,11 +1,8 @@
 """Open JSON app logs: validity, typed members, and stamping.
 
-A log is read in two cheap passes over its text, both inside the JVM:
-
-- ``json_object_keys`` lists the top-level keys. It is NULL for anything that
-  is not a well-formed JSON object, and it shows a repeated key.
-- ``from_json`` parses only the members the jobs use. Every other member,
-  however long, is skipped by the tokenizer.
+``from_json`` parses only the members the jobs use. Every other member, however
+long, is skipped by the tokenizer, which still checks its syntax. Uploads also have
+their top-level keys listed, since a repeated key makes them unfit.
 
 Text members are read as strings, which keeps a JSON string as is and any other
 value as its JSON text (a number as its digits). Members whose JSON type
@@ -27,6 +24,8 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 BAD_JSON = "bad_json"
 NO_MID = "no_mid"
 BAD_TS = "bad_ts"
+# For jobs that store records by day: an integer ts outside the years 1 to 9999.
+UNDATABLE_TS = "undatable_ts"
 
 # Members whose JSON type is checked; the others are read as text.
 TYPED_MEMBERS = ("mid", "ts", "pgid", "npgid", "itemid")
@@ -67,16 +66,23 @@ def object_keys(text: Column) -> Column:
     return _pinned(F.json_object_keys(text))
 
 
-def is_log(keys: Column) -> Column:
-    """True for a JSON object without a repeated top-level key."""
-    return F.coalesce(keys.isNotNull() & (F.size(F.array_distinct(keys)) == F.size(keys)), F.lit(False))
+def no_repeats(keys: Column) -> Column:
+    """True when keys are known and none is repeated."""
+    return F.coalesce(F.size(F.array_distinct(keys)) == F.size(keys), F.lit(False))
 
 
 def members(text: Column, names: Sequence[str] = LOG_MEMBERS, typed: Sequence[str] = TYPED_MEMBERS) -> Column:
     """Struct of the named top-level members: ``typed`` ones as VARIANTs, the
-    rest as text; SQL NULL when absent."""
+    rest as text; SQL NULL when absent. NULL unless the text is one JSON object.
+
+    The parser stops after the first value and is lenient with quotes by default.
+    Inside an array, with an empty object behind it, the text can neither end early nor
+    hold more than one value without changing the array's length.
+    """
     schema = ", ".join(f"`{n}` {'variant' if n in typed else 'string'}" for n in names)
-    return _pinned(F.from_json(text, schema))
+    array = F.concat(F.lit("["), text, F.lit(",{}]"))
+    parsed = _pinned(F.from_json(array, f"array<struct<{schema}>>".replace("` ", "`: "), {"allowSingleQuotes": "false"}))
+    return F.when(text.rlike(r"^\s*\{") & (F.size(parsed) == 2), parsed[0])
 
 
 def field(log: Column, key: str) -> Column:
@@ -126,7 +132,7 @@ def integer(f: Column, sql_type: str = "bigint") -> Column:
 def reject_reason(log: Column) -> Column:
     """Why a log cannot become a typed row, or NULL when it can.
 
-    ``bad_json`` when it is not a JSON object (or repeats a key), ``no_mid``
+    ``bad_json`` when it is not a JSON object, ``no_mid``
     when ``mid`` is not a non-empty string, ``bad_ts`` when ``ts`` is not a
     JSON integer.
     """
@@ -144,9 +150,10 @@ def with_member(text: Column, keys: Column, key: str, value_json: Column) -> Col
     """JSON text of a valid log with member ``key`` set to the JSON ``value_json``.
 
     When the log has no ``key``, the member is spliced in after the opening
-    brace and the rest of the text stays byte for byte. Otherwise the log is
-    read as a map of variants, ``key`` replaced, and written back; every other
-    member keeps its value, type and nesting either way.
+    brace; when the text names ``key`` once, only that value is replaced. Either way the
+    rest stays as it is, but for line breaks between members, which become spaces.
+    Otherwise the log is read as a map of variants and written back; the result
+    is NULL for the few texts that this can't do, such as nested repeated keys.
     """
     rest = F.regexp_replace(text, r"^\s*\{", "")
     sep = F.when(F.size(keys) > 0, F.lit(",")).otherwise(F.lit(""))
@@ -154,4 +161,10 @@ def with_member(text: Column, keys: Column, key: str, value_json: Column) -> Col
     as_map = F.from_json(text, "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, _: k != F.lit(key))
     replaced = F.to_json(F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(value_json))))
-    return F.when(F.array_contains(keys, key), replaced).otherwise(spliced)
+    named = rf'"{key}"\s*:\s*'
+    value = r'(?:"(?:[^"\\]|\\.)*"|[^,}\s\[{]+)'
+    once = F.regexp_count(text, F.lit(named)) == 1
+    in_place = F.regexp_replace(text, F.lit(f"({named}){value}"), F.concat(F.lit("$1"), value_json))
+    one_value = F.regexp_count(text, F.lit(named + value)) == 1
+    edited = F.when(once & one_value, in_place).otherwise(replaced)
+    return F.translate(F.when(F.array_contains(keys, key), edited).otherwise(spliced), "\r\n", "  ")

@@ -4,6 +4,9 @@ Logs carry ``ts`` as epoch milliseconds. Their day and hour are derived here
 independently of the session time zone: the UTC forms use integer
 arithmetic only, and other zones go through ``convert_timezone`` on a
 ``TIMESTAMP_NTZ``, which no session setting shifts.
+
+Any 64-bit ``ts`` is safe: instants outside the years 1 to 9999, such as
+nanoseconds sent as milliseconds, have a NULL date.
 """
 
 from __future__ import annotations
@@ -14,6 +17,10 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
+# Milliseconds of 0001-01-02 and 9999-12-31, so that no time zone leaves those years.
+FIRST_MS = -719_161 * MS_PER_DAY
+LAST_MS = 2_932_896 * MS_PER_DAY
+
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -22,8 +29,14 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def datable(ms: Column) -> Column:
+    """The instant, or NULL when it lies outside the years that dates are made for."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 def utc_day_number(ms: Column) -> Column:
     """Days since 1970-01-01 of an epoch-ms instant, floored (works before 1970)."""
+    ms = datable(ms)
     return ((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int")
 
 
@@ -40,7 +53,7 @@ def utc_hour(ms: Column) -> Column:
 
 def wall_clock(ms: Column, tz: str) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` of an epoch-ms instant in IANA zone ``tz``."""
-    utc_wall = F.timestamp_add("MILLISECOND", ms, F.expr(_NTZ_EPOCH))
+    utc_wall = F.timestamp_add("MILLISECOND", datable(ms), F.expr(_NTZ_EPOCH))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 

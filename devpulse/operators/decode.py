@@ -2,8 +2,7 @@
 
 A record is valid when its value is a JSON object whose ``mid`` is a non-empty
 JSON string and whose ``ts`` is a JSON integer (epoch ms). Others are rejected
-with the first failing reason. Each value's keys are listed and its known
-members parsed once, each as a VARIANT with its JSON type, so a number in a
+with the first failing reason. Each value's known members are parsed once, each as a VARIANT with its JSON type, so a number in a
 text field keeps its digits and a quoted ``ts`` is caught.
 """
 
@@ -20,9 +19,7 @@ RECORD_ID = ["kafka_partition", "kafka_offset"]
 
 def parsed(records: DataFrame, value: str = "value", names=jsonlog.LOG_MEMBERS) -> DataFrame:
     """Add ``log``: the struct of members of a valid JSON object, else NULL."""
-    with_keys = records.withColumn("_keys", jsonlog.object_keys(F.col(value)))
-    log = F.when(jsonlog.is_log(F.col("_keys")), jsonlog.members(F.col(value), names))
-    return with_keys.withColumn("log", log).drop("_keys")
+    return records.withColumn("log", jsonlog.members(F.col(value), names))
 
 
 def check(records: DataFrame, value: str = "value") -> DataFrame:
@@ -69,7 +66,8 @@ def valid_startups(records: DataFrame, tz: str = "UTC") -> DataFrame:
 def checked_startups(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every startup record with its reject ``reason`` (NULL when valid), its
     ``value``, and the decoded columns of ``valid_startups`` (NULL for
-    rejects): one parse feeds both the rejects and the valid rows."""
+    rejects): one parse feeds both the rejects and the valid rows. A ``ts`` outside the
+    years 1 to 9999 has no date to be stored under and is rejected too."""
     checked = check(records)
     ok = F.col("reason").isNull()
     df = checked.select(
@@ -83,7 +81,8 @@ def checked_startups(records: DataFrame, tz: str = "UTC") -> DataFrame:
         *[F.when(ok, _text(c)).alias(c) for c in STARTUP_TEXT_FIELDS],
         F.when(ok, F.try_variant_get(jsonlog.field(F.col("log"), "ts"), "$", "bigint")).alias("ts"),
     )
-    return with_date_hour(df, tz)
+    undatable = F.col("reason").isNull() & F.col("log_date").isNull()
+    return with_date_hour(df, tz).withColumn("reason", F.when(undatable, jsonlog.UNDATABLE_TS).otherwise(F.col("reason")))
 
 
 def startup_rows(records: DataFrame) -> DataFrame:
@@ -120,9 +119,8 @@ def extract_fields(records: DataFrame, keys: list[str]) -> DataFrame:
     A string as is, a number as its JSON text, true/false, objects and arrays as
     JSON text; NULL for JSON null, a missing key or a value that is not an object.
     """
-    with_keys = records.withColumn("_keys", jsonlog.object_keys(F.col("value")))
-    log = F.when(F.col("_keys").isNotNull(), jsonlog.members(F.col("value"), keys, typed=()))
-    return with_keys.withColumn("log", log).select(
+    log = jsonlog.members(F.col("value"), keys, typed=())
+    return records.withColumn("log", log).select(
         "topic", *RECORD_ID, *[jsonlog.field(F.col("log"), k).alias(k) for k in keys]
     )
 

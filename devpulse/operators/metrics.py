@@ -102,7 +102,8 @@ def first_dates(actives: DataFrame) -> DataFrame:
 
 def new_devices(actives: DataFrame, date: str) -> DataFrame:
     """``log_date, new_devices``: devices whose first date is ``date``; one row."""
-    firsts = first_dates(actives).where(F.col("first_date") == F.lit(date))
+    # Later rows can't change whether a device is new on the date.
+    firsts = first_dates(actives.where(F.col("log_date") <= date)).where(F.col("first_date") == F.lit(date))
     return firsts.agg(F.count(F.lit(1)).alias("new_devices")).select(
         F.lit(date).alias("log_date"), "new_devices"
     )
@@ -162,25 +163,23 @@ def metric_list_json(dau: Column, new: Column) -> Column:
 
 def realtime_total_json(actives: DataFrame, date: str) -> DataFrame:
     """``log_date, json``: one date's metric list serialised."""
-    dau = dau_total(actives, date)
-    new = new_devices(actives, date)
-    both = dau.join(new, "log_date")
-    return both.select("log_date", metric_list_json(F.col("dau"), F.col("new_devices")).alias("json"))
+    both = realtime_total(actives, date).agg(
+        F.max(F.when(F.col("position") == 1, F.col("value"))).alias("dau"),
+        F.max(F.when(F.col("position") == 2, F.col("value"))).alias("new_devices"),
+    )
+    return both.select(F.lit(date).alias("log_date"), metric_list_json(F.col("dau"), F.col("new_devices")).alias("json"))
 
 
 def next_day_retention(actives: DataFrame) -> DataFrame:
     """``log_date, dau, retained``: per stored date, its distinct devices and how
     many of them are active again on the next calendar date.
 
-    Device-days are deduplicated once; the next-day match is an equi-join of
-    that set with itself on (mid, date), so no device's days meet in one task
-    beyond its own pairs.
+    Device-days are deduplicated once; a device's next one follows it in the order of dates.
     """
     days = device_days(actives)
+    following = F.lead("log_date").over(Window.partitionBy("mid").orderBy("log_date"))
     next_day = F.date_add(F.try_to_date(F.col("log_date"), "yyyy-MM-dd"), 1).cast("string")
-    today = days.select("mid", "log_date", next_day.alias("_next"))
-    later = days.select("mid", F.col("log_date").alias("_next"), F.lit(True).alias("_back"))
-    joined = today.join(later, ["mid", "_next"], "left")
+    joined = days.withColumn("_back", F.when(following == next_day, True))
     return joined.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("dau"), F.count_if(F.col("_back").isNotNull()).alias("retained")
     )

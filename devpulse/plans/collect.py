@@ -76,18 +76,15 @@ def collect_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish stamped logs to topic files twice (the second write must add
-    nothing) and read back ``upload_id, topic, value``."""
+    """Publish stamped logs to topic files and read back ``upload_id, topic, value``."""
     path = work_dir(spark, "topics")
     logs = ops.collect(ops.one_per_upload(read_log_uploads(spark, tables_dir)))
     stores.append_topic_files(logs, path)
-    stores.append_topic_files(logs, path)
     return stores.read_topic_files(spark, path).select("upload_id", "topic", "value")
 
 
 def archive_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive stamped logs by UTC day, twice (a rerun replaces its dates), and
-    read the archive back as ``upload_id, log_date, line``.
+    """Archive stamped logs by UTC day and read the archive back as ``upload_id, log_date, line``.
 
     The archive holds only log lines, so upload ids are matched back on
     (log_date, line); identical lines are paired off by their rank.
@@ -95,7 +92,6 @@ def archive_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "archive")
     logs = ops.collect(ops.one_per_upload(read_log_uploads(spark, tables_dir)))
     stores.archive_logs(logs, path)
-    stores.archive_logs(logs, path)
     lines = stores.read_archive(spark, path)
     key = ["log_date", "line"]
     ranked_lines = lines.withColumn("_n", F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(1))))

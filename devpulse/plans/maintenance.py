@@ -20,7 +20,12 @@ from devpulse.sources.tables import read_active_devices, read_seen_sets
 
 def first_startup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each (log_date, mid)'s earliest valid startup as a serving-table row."""
-    return dedup.first_startups(startups(spark, tables_dir)).select(*ACTIVE_COLUMNS)
+    return dedup.first_startups(dated_startups(spark, tables_dir)).select(*ACTIVE_COLUMNS)
+
+
+def dated_startups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid startups but for those whose ``ts`` gives no date to store them under."""
+    return startups(spark, tables_dir).where(F.col("log_date").isNotNull())
 
 
 def dedupe_active_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,27 +51,24 @@ def load_actives_store(spark: SparkSession, tables_dir: str, path: str) -> None:
 
 def load_seen_store(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Load the ``seen_sets`` table into a seen store partitioned by date."""
-    stores.save_seen(dedup.seen_pairs(read_seen_sets(spark, tables_dir)), path)
+    stores.save_seen(read_seen_sets(spark, tables_dir), path)
 
 
 def upsert_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each device-day's earliest startup from the topic into the serving
-    table (twice, to show the merge is idempotent) and return the table."""
+    table and return the table."""
     path = work_dir(spark, "actives")
     load_actives_store(spark, tables_dir, path)
     new_rows = first_startup_rows(spark, tables_dir)
     stores.upsert_actives(new_rows, path)
-    stores.upsert_actives(new_rows, path)
     return stores.read_actives(spark, path)
 
 
 def mark_seen_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add every startup's device to its date's seen set (twice: the repeat adds
-    nothing) and return the seen sets."""
+    """Add every startup's device to its date's seen set and return the seen sets."""
     path = work_dir(spark, "seen")
     load_seen_store(spark, tables_dir, path)
-    pairs = dedup.new_members(startups(spark, tables_dir))
-    stores.mark_seen(pairs, path)
+    pairs = dedup.new_members(dated_startups(spark, tables_dir))
     stores.mark_seen(pairs, path)
     return stores.read_seen_store(spark, path)
 
@@ -76,8 +78,7 @@ def rebuild_seen_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "seen")
     load_seen_store(spark, tables_dir, path)
     rebuilt = repair.seen_sets_from_actives(read_active_devices(spark, tables_dir))
-    pairs = rebuilt.select(F.substring("set_key", 5, 1 << 30).alias("log_date"), "mid")
-    stores.save_seen(pairs, path)
+    stores.save_seen(rebuilt, path)
     dates = read_active_devices(spark, tables_dir).select("log_date").distinct()
     return stores.read_seen_store(spark, path).join(
         dates.select(dedup.day_key(F.col("log_date")).alias("set_key")), "set_key", "left_semi"
@@ -109,7 +110,7 @@ def backfill_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "backfill")
     load_actives_store(spark, tables_dir, f"{root}/actives")
     load_seen_store(spark, tables_dir, f"{root}/seen")
-    added = run_backfill(startups(spark, tables_dir), f"{root}/actives", f"{root}/seen")
+    added = run_backfill(dated_startups(spark, tables_dir), f"{root}/actives", f"{root}/seen")
     return added
 
 

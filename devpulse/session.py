@@ -34,9 +34,11 @@ def build_session(master: str = "local[*]", app_name: str = "devpulse", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a new local folder only if unset."""
+    """The session's checkpoint folder; where it is unset, a new local folder, on a local master only."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="devpulse-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,12 +1,12 @@
 """The stores the jobs keep: serving table, seen sets, raw archive, topic files.
 
-All are folders of files partitioned by date, so a report for one date reads one
+All are folders of files partitioned by date (seen sets by their key), so a report for one date reads one
 partition, and a write touches only the dates present in its input:
 
 - serving table (``log_date=<d>/`` Parquet): upsert by (log_date, mid): new
   device-days are appended, and only dates where a new pair is already stored
   are rewritten, with dynamic partition overwrite;
-- seen sets (``log_date=<d>/`` Parquet of ``mid``): append only members not yet
+- seen sets (``set_key=<key>/`` Parquet of ``mid``): append only members not yet
   stored;
 - raw archive (``log_date=<d>/`` text, one JSON log per line): touched dates are
   replaced, so a rerun does not double them;
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devpulse import schemas
-from devpulse.operators.dedup import DEVICE_DAY, day_key
+from devpulse.operators.dedup import DAY_KEY_PREFIX, DEVICE_DAY, day_key, seen_pairs
 
 # ``added_by`` is the stream batch that added a member (NULL for batch loads), so a
 # replayed batch can see the sets as they stood when it first began.
@@ -34,7 +34,7 @@ SEEN_STORE = T.StructType(
     [
         T.StructField("mid", T.StringType()),
         T.StructField("added_by", T.LongType()),
-        T.StructField("log_date", T.StringType()),
+        T.StructField("set_key", T.StringType()),
     ]
 )
 TOPIC_STORE = T.StructType(
@@ -59,35 +59,36 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parq
         return spark.createDataFrame([], schema)
 
 
-def _overwrite_dates(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format(fmt)
-        .save(path)
-    )
+def _write(df: DataFrame, path: str, partition_by: list[str], mode: str, fmt: str = "parquet") -> None:
+    """Write into partition folders; ``overwrite`` replaces only those that ``df`` holds.
+
+    Rows are first gathered by partition, in tasks of even size, so that a day gets few
+    files and a large day is still written by many tasks.
+    """
+    gathered = df.hint("rebalance", *partition_by)
+    writer = gathered.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.format(fmt).save(path)
 
 
 def _partition_values(df: DataFrame, cols: list[str]) -> list[tuple]:
-    """Distinct partition values of ``df``. Partition columns are days (and
+    """Distinct partition values of ``df``. Partition columns are days from year 1 to 9999 (and
     topics), so the list is bounded by the calendar, not by the data."""
     return [tuple(r) for r in df.select(*cols).distinct().collect()]
 
 
-def _touched(existing: DataFrame, values: list[tuple], cols: list[str]) -> DataFrame:
-    """Stored rows of the partitions in ``values`` only: a literal partition
-    filter, so the scan lists and reads no other partition."""
-    if not values:
-        return existing.limit(0)
-    cond = None
-    for value in values:
-        term = None
-        for c, v in zip(cols, value):
-            eq = F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
-            term = eq if term is None else term & eq
-        cond = term if cond is None else cond | term
-    return existing.where(cond)
+def read_partitions(
+    spark: SparkSession, path: str, schema: T.StructType, cols: list[str], values: list[tuple], fmt: str = "parquet"
+) -> DataFrame:
+    """Stored rows of the partitions in ``values`` only. Their folders are loaded by
+    path, so no other partition is even listed; folders not written yet are skipped."""
+    name = lambda value: "__HIVE_DEFAULT_PARTITION__" if value is None else str(value).replace(":", "%3A")
+    folders = ["/".join([path, *(f"{c}={name(v)}" for c, v in zip(cols, value, strict=True))]) for value in values]
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(folder) for folder in folders]
+    stored = [folder for folder, at in zip(folders, paths, strict=True) if at.getFileSystem(conf).exists(at)]
+    if not stored:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).format(fmt).load(stored)
 
 
 # Serving table ------------------------------------------------------------
@@ -100,7 +101,7 @@ def read_actives(spark: SparkSession, path: str) -> DataFrame:
 
 def save_actives(df: DataFrame, path: str) -> None:
     """Write rows as the serving table, replacing the dates they hold."""
-    _overwrite_dates(df.select(*schemas.ACTIVE_COLUMNS), path, ["log_date"])
+    _write(df.select(*schemas.ACTIVE_COLUMNS), path, ["log_date"], "overwrite")
 
 
 def upsert_actives(
@@ -127,17 +128,15 @@ def upsert_actives(
     if not materialized:
         new_rows = new_rows.checkpoint(eager=True)
     touched = [(d,) for d in dates] if dates is not None else _partition_values(new_rows, ["log_date"])
-    stored = _touched(read_actives(spark, path), touched, ["log_date"])
+    stored = read_partitions(spark, path, schemas.ACTIVE_DEVICES, ["log_date"], touched)
     new_keys = new_rows.select(*DEVICE_DAY).distinct()
     clash = _partition_values(stored.select(*DEVICE_DAY).join(new_keys, DEVICE_DAY, "left_semi"), ["log_date"])
     if clash:
-        clashing = _touched(new_rows, clash, ["log_date"])
-        kept = _touched(stored, clash, ["log_date"]).join(new_keys, DEVICE_DAY, "left_anti")
-        save_actives(kept.unionByName(clashing).checkpoint(eager=True), path)
-    rest = new_rows.join(
-        spark.createDataFrame(clash, "log_date string"), "log_date", "left_anti"
-    ) if clash else new_rows
-    rest.select(*schemas.ACTIVE_COLUMNS).write.mode("append").partitionBy("log_date").parquet(path)
+        clashing = F.col("log_date").isin([date for (date,) in clash])
+        kept = stored.where(clashing).join(new_keys, DEVICE_DAY, "left_anti").select(*schemas.ACTIVE_COLUMNS)
+        save_actives(kept.unionByName(new_rows.where(clashing)).checkpoint(eager=True), path)
+        new_rows = new_rows.where(~clashing)
+    _write(new_rows, path, ["log_date"], "append")
 
 
 def compact_actives(spark: SparkSession, path: str, dates: list[str], files_per_date: int = 1) -> None:
@@ -147,9 +146,23 @@ def compact_actives(spark: SparkSession, path: str, dates: list[str], files_per_
     receiving rows, its rows are checkpointed and written back with dynamic
     partition overwrite, ``files_per_date`` files each.
     """
-    rows = _touched(read_actives(spark, path), [(d,) for d in dates], ["log_date"])
-    rows = rows.repartition(max(1, files_per_date * len(dates)), "log_date").checkpoint(eager=True)
-    save_actives(rows, path)
+    rows = read_partitions(spark, path, schemas.ACTIVE_DEVICES, ["log_date"], [(d,) for d in dates])
+    rows = rows.select(*schemas.ACTIVE_COLUMNS).checkpoint(eager=True)
+    _write_files(rows, path, "log_date", files_per_date * len(dates), files_per_date)
+
+
+def compact_seen(spark: SparkSession, path: str, dates: list[str], files_per_date: int = 1) -> None:
+    """Rewrite the seen sets of closed dates into few files, as ``compact_actives`` does."""
+    keys = [(DAY_KEY_PREFIX + d,) for d in dates]
+    rows = read_partitions(spark, path, SEEN_STORE, ["set_key"], keys).checkpoint(eager=True)
+    _write_files(rows, path, "set_key", files_per_date * len(dates), files_per_date)
+
+
+def _write_files(rows: DataFrame, path: str, partition: str, tasks: int, files: int) -> None:
+    """Replace the partitions in ``rows``, each written as about ``files`` files by as many tasks."""
+    part = F.pmod(F.xxhash64("mid"), F.lit(files))
+    dealt = rows.withColumn("_part", part).repartitionByRange(max(1, tasks), partition, "_part").drop("_part")
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
 # Seen sets ----------------------------------------------------------------
@@ -157,23 +170,27 @@ def compact_actives(spark: SparkSession, path: str, dates: list[str], files_per_
 
 def read_seen_store(spark: SparkSession, path: str) -> DataFrame:
     """Seen sets as ``set_key, mid``."""
-    stored = _read(spark, path, SEEN_STORE)
-    return stored.select(day_key(F.col("log_date")).alias("set_key"), "mid")
-
-
-def seen_store_pairs(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
-    """Seen sets as ``log_date, mid``; with ``before_batch``, as they stood
-    before that stream batch first added members."""
-    stored = _read(spark, path, SEEN_STORE)
+    return _read(spark, path, SEEN_STORE).select("set_key", "mid")
+
+
+def seen_store_pairs(
+    spark: SparkSession, path: str, dates: list[str] | None = None, before_batch: int | None = None
+) -> DataFrame:
+    """Seen sets as ``log_date, mid``, of ``dates`` only if given; with ``before_batch``, as
+    they stood before that stream batch first added members."""
+    if dates is None:
+        stored = _read(spark, path, SEEN_STORE)
+    else:
+        stored = read_partitions(spark, path, SEEN_STORE, ["set_key"], [(DAY_KEY_PREFIX + d,) for d in dates])
     if before_batch is not None:
         stored = stored.where(F.col("added_by").isNull() | (F.col("added_by") < before_batch))
-    return stored.select(*DEVICE_DAY)
+    return seen_pairs(stored)
 
 
-def save_seen(pairs: DataFrame, path: str) -> None:
-    """Replace the seen sets of the dates in ``pairs`` (``log_date, mid``) with them."""
-    rows = pairs.select("mid", F.lit(None).cast("long").alias("added_by"), "log_date").distinct()
-    _overwrite_dates(rows, path, ["log_date"])
+def save_seen(sets: DataFrame, path: str) -> None:
+    """Replace the seen sets whose keys ``sets`` (``set_key, mid``) holds with them."""
+    rows = sets.select("mid", F.lit(None).cast("long").alias("added_by"), "set_key").distinct()
+    _write(rows, path, ["set_key"], "overwrite")
 
 
 def mark_seen(
@@ -184,11 +201,10 @@ def mark_seen(
     ``dates``, when the caller knows them, are the dates ``pairs`` holds."""
     spark = pairs.sparkSession
     new = pairs.select(*DEVICE_DAY).distinct()
-    touched = [(d,) for d in dates] if dates is not None else _partition_values(new, ["log_date"])
-    stored = _touched(seen_store_pairs(spark, path), touched, ["log_date"])
-    fresh = new.join(stored, DEVICE_DAY, "left_anti")
-    rows = fresh.select("mid", F.lit(batch_id).cast("long").alias("added_by"), "log_date")
-    rows.write.mode("append").partitionBy("log_date").parquet(path)
+    dates = [d for (d,) in _partition_values(new, ["log_date"])] if dates is None else dates
+    fresh = new.join(seen_store_pairs(spark, path, dates), DEVICE_DAY, "left_anti")
+    rows = fresh.select("mid", F.lit(batch_id).cast("long").alias("added_by"), day_key(F.col("log_date")).alias("set_key"))
+    _write(rows, path, ["set_key"], "append")
 
 
 # Raw archive --------------------------------------------------------------
@@ -196,7 +212,7 @@ def mark_seen(
 
 def archive_logs(logs: DataFrame, path: str) -> None:
     """Write ``value`` as JSON lines split by ``log_date``, replacing those dates."""
-    _overwrite_dates(logs.select("value", "log_date"), path, ["log_date"], fmt="text")
+    _write(logs.select("value", "log_date"), path, ["log_date"], "overwrite", fmt="text")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -216,9 +232,9 @@ def append_topic_files(records: DataFrame, path: str) -> None:
     spark = records.sparkSession
     rows = records.select("upload_id", F.lit(None).cast("binary").alias("key"), "value", "topic", "log_date")
     touched = _partition_values(rows, ["topic", "log_date"])
-    stored = _touched(_read(spark, path, TOPIC_STORE), touched, ["topic", "log_date"])
+    stored = read_partitions(spark, path, TOPIC_STORE, ["topic", "log_date"], touched)
     fresh = rows.join(stored.select("topic", "log_date", "upload_id"), ["topic", "log_date", "upload_id"], "left_anti")
-    fresh.select(*TOPIC_STORE.fieldNames()).write.mode("append").partitionBy("topic", "log_date").parquet(path)
+    _write(fresh.select(*TOPIC_STORE.fieldNames()), path, ["topic", "log_date"], "append")
 
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:

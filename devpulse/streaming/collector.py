@@ -1,6 +1,6 @@
 """The collector as a stream over captured uploads.
 
-Each micro-batch is stamped and routed once, into a per-batch staging table.
+Each micro-batch is stamped and routed once, into a staging folder that it overwrites.
 Copies of an upload (same ``upload_id``, same receive time, so the same UTC
 day) are dropped exactly, without streaming state and without dropping late
 rows: copies inside the batch collapse with ``distinct``, and uploads already
@@ -25,35 +25,38 @@ from pyspark.sql.streaming import StreamingQuery
 from devpulse.functions import jsonlog, timefmt
 from devpulse.operators import collect as ops
 from devpulse.operators import dedup
-from devpulse.schemas import ACTIVE_COLUMNS, ACTIVE_DEVICES, STARTUP_TEXT_FIELDS
+from devpulse.schemas import ACTIVE_COLUMNS, ACTIVE_DEVICES, EVENT_TOPIC, STARTUP_TEXT_FIELDS, STARTUP_TOPIC
 from devpulse.session import checkpoint_root
 from devpulse.sources import stores
-from devpulse.streaming.common import read_batches, start, write_batch
+from devpulse.streaming.common import read_batch, staged, start, write_batch
 from devpulse.streaming.dau import DauPaths
 
-_IDS = T.StructType([T.StructField("upload_id", T.LongType()), T.StructField("log_date", T.StringType())])
+_IDS = (
+    T.StructType().add("upload_id", "long").add("topic", "string").add("log_date", "string").add("batch_id", "long")
+)
 
 
 def stage_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """Classify and stamp one batch once, keep only uploads no earlier batch has
-    written, write them to a per-batch staging partition and read it back, so
+    written, write them to the staging folder and read it back, so
     every sink reads the same written rows.
     """
     spark = batch.sparkSession
     # The days a batch touches are few; earlier batches' ids are read for those only.
     days = batch.select(timefmt.utc_date(timefmt.epoch_ms(F.col("received_at")))).distinct()
     dates = [r[0] for r in days.collect()]
+    topics = [(topic, date) for topic in (STARTUP_TOPIC, EVENT_TOPIC) for date in dates]
     cols = ["upload_id", "log_date", "batch_id"]
     written = (
-        read_batches(spark, f"{root}/topics", _IDS).select(*cols)
-        .unionByName(read_batches(spark, f"{root}/quarantine", _IDS).select(*cols))
-        .where(F.col("log_date").isin(*dates) & (F.col("batch_id") < batch_id))
+        stores.read_partitions(spark, f"{root}/topics", _IDS, ["topic", "log_date"], topics).select(*cols)
+        .unionByName(
+            stores.read_partitions(spark, f"{root}/quarantine", _IDS, ["log_date"], [(d,) for d in dates]).select(*cols)
+        )
+        .where(F.col("batch_id") < batch_id)
     )
     classified = ops.stamp(ops.classify(ops.one_per_upload(batch))).drop("has_param", "payload", "keys")
     fresh = classified.join(written.select("log_date", "upload_id"), ["log_date", "upload_id"], "left_anti")
-    write_batch(fresh, batch_id, f"{root}/staging")
-    staged = read_batches(spark, f"{root}/staging", fresh.schema)
-    return staged.where(F.col("batch_id") == batch_id).drop("batch_id")
+    return staged(fresh, f"{root}/staging")
 
 
 def write_collected(classified: DataFrame, batch_id: int, root: str) -> None:
@@ -113,12 +116,11 @@ def run_uploads_to_active(uploads: DataFrame, root: str, trigger: dict | None =
         write_collected(classified, batch_id, root)
         startups = startup_rows(classified)
         dates = [r[0] for r in startups.select("log_date").distinct().collect()]
-        seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id).where(F.col("log_date").isin(*dates))
+        seen = stores.seen_store_pairs(spark, paths.seen, dates, before_batch=batch_id)
         fresh = dedup.drop_seen(dedup.first_startups(startups), seen).select(*ACTIVE_COLUMNS)
         write_batch(fresh, batch_id, paths.added)
-        added = read_batches(spark, paths.added, ACTIVE_DEVICES)
-        staged = added.where(F.col("batch_id") == batch_id).select(*ACTIVE_COLUMNS)
-        stores.upsert_actives(staged, paths.actives, materialized=True)
-        stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen, batch_id)
+        added = read_batch(spark, paths.added, ACTIVE_DEVICES, batch_id).select(*ACTIVE_COLUMNS)
+        stores.upsert_actives(added, paths.actives, materialized=True, dates=dates)
+        stores.mark_seen(added.select(*dedup.DEVICE_DAY), paths.seen, batch_id, dates=dates)
 
     return start(uploads, paths.checkpoint, trigger, foreach_batch=each)

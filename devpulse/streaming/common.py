@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from devpulse.sources.stores import read_partitions
+
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
@@ -40,6 +42,18 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], full)
 
 
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """One micro-batch's rows written to ``path``, in place of the last batch's, and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows that ``write_batch`` wrote for one batch; no other batch's files are listed."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return read_partitions(spark, path, full, ["batch_id"], [(batch_id,)]).drop("batch_id")
+
+
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of each key from its latest batch (update-mode output folded to a table)."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())

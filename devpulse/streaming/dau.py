@@ -2,8 +2,8 @@
 
 Every trigger takes the new startup-topic records and:
 
-1. decodes them once with an explicit check into a per-batch staging table,
-   which also keeps bad records with their reason (``rejects``);
+1. decodes them once with an explicit check into a staging folder that each batch
+   overwrites, and keeps bad records with their reason (``rejects``);
 2. drops startups whose device is already in the seen set of the startup's own
    date (the record date on both sides, so late records have no age limit),
    reading the seen sets of the batch's dates only;
@@ -26,13 +26,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.operators import decode, dedup
 from devpulse.schemas import ACTIVE_COLUMNS, ACTIVE_DEVICES, STARTUP_TOPIC
 from devpulse.session import checkpoint_root
 from devpulse.sources import stores
-from devpulse.streaming.common import read_batches, start, write_batch
+from devpulse.streaming.common import read_batch, read_batches, staged, start, write_batch
+
+
+REJECTS = (
+    T.StructType()
+    .add("topic", "string")
+    .add("kafka_partition", "integer")
+    .add("kafka_offset", "long")
+    .add("reason", "string")
+    .add("value", "string")
+)
 
 
 @dataclass(frozen=True)
@@ -55,9 +66,13 @@ class DauPaths:
 
     @property
     def staging(self) -> str:
-        """Decoded records of each batch, rejects included (``reason`` set)."""
+        """Decoded records of the current batch."""
         return f"{self.root}/staging"
 
+    @property
+    def rejects(self) -> str:
+        return f"{self.root}/rejects"
+
     @property
     def added(self) -> str:
         return f"{self.root}/added"
@@ -78,14 +93,13 @@ def process_batch(
     spark = batch.sparkSession
     records = batch.where(F.col("topic") == STARTUP_TOPIC)
     checked = decode.checked_startups(records, tz)
-    write_batch(checked, batch_id, paths.staging)
-    staged = read_batches(spark, paths.staging, checked.schema)
-    staged = staged.where(F.col("batch_id") == batch_id).drop("batch_id")
+    decoded = staged(checked, paths.staging)
+    write_batch(decoded.where(F.col("reason").isNotNull()).select(*REJECTS.names), batch_id, paths.rejects)
 
-    startups = staged.where(F.col("reason").isNull())
+    startups = decoded.where(F.col("reason").isNull())
     # The days a batch touches are few; the seen sets are read for those only.
     dates = [r[0] for r in startups.select("log_date").distinct().collect()]
-    seen = stores.seen_store_pairs(spark, paths.seen, before_batch=batch_id).where(F.col("log_date").isin(*dates))
+    seen = stores.seen_store_pairs(spark, paths.seen, dates, before_batch=batch_id)
     seen = seen.select(*dedup.DEVICE_DAY, F.lit(True).alias("_seen"))
     # One row per device-day (its earliest startup and record count) meets the
     # seen sets, so a hot device never crowds one task of the join.
@@ -107,12 +121,11 @@ def process_batch(
         )
         write_batch(audit_row, batch_id, paths.audit)
 
-    added = read_batches(spark, paths.added, ACTIVE_DEVICES)
-    staged = added.where(F.col("batch_id") == batch_id).select(*ACTIVE_COLUMNS)
-    stores.upsert_actives(staged, paths.actives, materialized=True, dates=dates)
+    added = read_batch(spark, paths.added, ACTIVE_DEVICES, batch_id).select(*ACTIVE_COLUMNS)
+    stores.upsert_actives(added, paths.actives, materialized=True, dates=dates)
     if after_table_write is not None:
         after_table_write(batch_id)
-    stores.mark_seen(staged.select(*dedup.DEVICE_DAY), paths.seen, batch_id, dates=dates)
+    stores.mark_seen(added.select(*dedup.DEVICE_DAY), paths.seen, batch_id, dates=dates)
 
 
 def run_dau(
@@ -134,7 +147,4 @@ def run_dau(
 def read_rejects(spark, paths: DauPaths) -> DataFrame:
     """Records the job could not decode: ``topic, kafka_partition, kafka_offset,
     reason, value, batch_id``."""
-    staged = spark.read.parquet(paths.staging)
-    return staged.where(F.col("reason").isNotNull()).select(
-        "topic", *decode.RECORD_ID, "reason", "value", "batch_id"
-    )
+    return read_batches(spark, paths.rejects, REJECTS)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.functions import timefmt
 from devpulse.operators import decode, topics
 from devpulse.operators.dedup import DEVICE_DAY
 
@@ -25,8 +26,8 @@ DEDUP_DELAY = "26 hours"
 
 def valid_startup_stream(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """Decoded valid startups of a record stream, with ``event_time`` from ``ts``."""
-    startups = decode.valid_startups(records, tz)
-    return startups.withColumn("event_time", F.timestamp_millis(F.col("ts")))
+    startups = decode.valid_startups(records, tz).where(F.col("log_date").isNotNull())
+    return startups.withColumn("event_time", F.timestamp_millis(timefmt.datable(F.col("ts"))))
 
 
 def dedup_daily(startups: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:

@@ -19,20 +19,6 @@ def event_payloads(records: DataFrame) -> DataFrame:
     return records.where(F.col("topic") == EVENT_TOPIC).select("kafka_partition", "kafka_offset", "value")
 
 
-def run_console_tap(
-    records: DataFrame, checkpoint: str, trigger: dict | None = None, num_rows: int = 1000
-) -> StreamingQuery:
-    """Print each event payload, untruncated, on the console every trigger."""
-    return start(
-        event_payloads(records).select("value"),
-        checkpoint,
-        trigger or TAP_TRIGGER,
-        fmt="console",
-        truncate="false",
-        numRows=str(num_rows),
-    )
-
-
 def run_payload_tap(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the event payloads as Parquet files (exactly once, through the file
     sink's commit log)."""
