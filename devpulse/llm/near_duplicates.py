@@ -16,7 +16,7 @@ join two groups is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,15 @@ from devpulse.llm.tables import table, written
 
 #: Each band's sizes reach up to this multiple of its smallest.
 BAND = 1.55
-#: Extra segments, so that those with fewer than two elements, which many unrelated sets share, can be left out.
-SPARE = 0.15
+#: Extra segments, so that the emptiest, which many unrelated sets share, can be left out.
+SPARE = 0.25
 #: Up to so many ids are sent to all tasks (16 MB); more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 COMPARED_ROWS = 512
+#: Words of sketches that are compared at a time: 8 MB.
+COMPARED_WORDS = 1 << 20
 
-SETS = "doc_id long, n_shingles long, class long, sketch array<long>, segments array<long>"
+SETS = "doc_id long, n_shingles long, class long, bits array<long>"
 
 
 def most_different(a: float, b: float, percent: int) -> int:
@@ -59,18 +61,18 @@ def segment_keys(elements: np.ndarray, percent: int) -> np.ndarray:
         filled = np.flatnonzero(sizes)
         parity = np.zeros(segments, np.uint64)
         parity[filled] = np.bitwise_xor.reduceat(mix(elements), np.cumsum(sizes)[filled] - sizes[filled])
-        chosen = np.flatnonzero(sizes > 1)
-        if len(chosen) < needed:
-            chosen = np.arange(segments)
+        # Of as many segments as are needed, one agrees. Sets that must fall back on emptier ones still
+        # have the fuller ones too, so a pair meets whichever of these choices its sets make.
+        chosen = next(c for least in (2, 1, 0) if len(c := np.flatnonzero(sizes >= least)) >= needed)
         keys.append(mix(parity[chosen] + mix((chosen + (band << 40)).astype(np.uint64))))
         band -= 1
     return np.concatenate(keys)
 
 
-def shingle_classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def shingle_classes(docs: DataFrame, size: int, bits: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """A row of ``SETS`` for each of ``docs``; ``class`` is null without a word.
 
-    Only the first document of a class in each task carries a sketch and segments.
+    Only the first document of a class in each task carries ``bits``, made from its set.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,27 +81,28 @@ def shingle_classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             out: list[tuple] = []
             for elements in shingle_sets((t.as_py() for t in batch.column(1)), size):
                 if not len(elements):
-                    out.append((0, None, None, None))
+                    out.append((0, None, None))
                     continue
                 places = np.arange(len(elements), dtype=np.uint64)
                 same = int(mix(mix(elements) + places).sum(dtype=np.uint64).view(np.int64))
                 new = same not in seen
                 seen.add(same)
-                sketch = parity_sketch(elements).view(np.int64) if new else None
-                out.append((len(elements), same, sketch, segment_keys(elements, percent).view(np.int64) if new else None))
+                out.append((len(elements), same, bits(elements).view(np.int64) if new else None))
             if out:
-                n, same, sketches, keys = zip(*out, strict=True)
-                lists = pa.list_(pa.int64())
+                n, same, made = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(n), pa.array(same, pa.int64()), pa.array(sketches, lists), pa.array(keys, lists)],
-                    ["doc_id", "n_shingles", "class", "sketch", "segments"],
+                    [batch.column(0), pa.array(n), pa.array(same, pa.int64()), pa.array(made, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "class", "bits"],
                 )
 
     return docs.select(docs.doc_id.cast("long"), "text").mapInArrow(rows, SETS)
 
 
 def _shared_segments(sets: DataFrame) -> DataFrame:
-    """``key``, ``a`` (the smallest class with it) and ``b`` (each other class with it)."""
+    """``key``, ``a`` (the smallest class with it) and ``b`` (each other class with it).
+
+    The keys outweigh the texts they come from, so they are shuffled without being stored.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.zeros(3, np.int64)  # key, smallest class and class of the row before
@@ -116,7 +119,7 @@ def _shared_segments(sets: DataFrame) -> DataFrame:
             last, started = np.array([key[-1], least[-1], own[-1]]), True
             yield pa.RecordBatch.from_arrays([pa.array(c[other]) for c in (key, least, own)], ["key", "a", "b"])
 
-    exploded = sets.where("segments is not null").select(F.explode("segments").alias("key"), "class")
+    exploded = sets.where("bits is not null").select(F.explode("bits").alias("key"), "class")
     return exploded.repartition("key").sortWithinPartitions("key", "class").mapInArrow(rows, "key long, a long, b long")
 
 
@@ -173,7 +176,7 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
 def _pairs_between_groups(
     shared: DataFrame, groups: DataFrame, classes: DataFrame, percent: int, closest: bool
 ) -> DataFrame:
-    """Pairs of classes that share a segment, lie in different groups and may be similar.
+    """``key``, ``a`` and ``b`` of classes that share a segment, lie in different groups and may be similar.
 
     With ``closest``, each segment gives only the likeliest pair of any two groups.
     """
@@ -188,7 +191,7 @@ def _pairs_between_groups(
     members = members.join(classes.select("class", "n_shingles", "sketch"), "class")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, group, n, sketches in _by_key(batches):
+        for key, own, group, n, sketches in _by_key(batches):
             words = min(map(len, sketches))
             sketch = np.concatenate([folded(s[None], words) for s in sketches])
             for at in range(0, len(own), COMPARED_ROWS):
@@ -196,26 +199,31 @@ def _pairs_between_groups(
                 most = (n[part, None] + n[at:]) * (100 - percent)
                 near = np.abs(n[part, None] - n[at:]) * (100 + percent) <= most
                 i, j = np.nonzero(near & (group[part, None] != group[at:]) & (own[part, None] < own[at:]))
-                differing = np.bitwise_count(sketch[at + i] ^ sketch[at + j]).sum(axis=1, dtype=np.int64)
+                differing, step = np.empty(len(i), np.int64), max(1, COMPARED_WORDS // words)
+                for k in range(0, len(i), step):
+                    bits = sketch[at + i[k : k + step]] ^ sketch[at + j[k : k + step]]
+                    differing[k : k + step] = np.bitwise_count(bits).sum(axis=1)
                 likely = np.flatnonzero(differing * (100 + percent) <= most[i, j])
                 if closest:
                     likely = likely[np.argsort(differing[likely], kind="stable")]
                     ties = np.sort(np.stack([group[at + i[likely]], group[at + j[likely]]]), axis=0)
                     likely = likely[np.unique(ties, axis=1, return_index=True)[1]]
-                yield pa.RecordBatch.from_arrays([pa.array(own[at + x[likely]]) for x in (i, j)], ["a", "b"])
+                pairs = [key[: len(likely)], own[at + i[likely]], own[at + j[likely]]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], ["key", "a", "b"])
 
     ordered = members.select("key", "class", "group", "n_shingles", "sketch").repartition("key")
-    return ordered.sortWithinPartitions("key", "class").mapInArrow(compare, "a long, b long").distinct()
+    return ordered.sortWithinPartitions("key", "class").mapInArrow(compare, "key long, a long, b long")
 
 
 def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Class, group, size and sketch of the rows of each key; rows are in the order of the key."""
+    """Key, class, group, size and sketch of the rows of each key; rows are in the order of the key."""
     held: list[tuple[np.ndarray, ...]] = []
     key = None
     for batch in batches:
         if not batch.num_rows:
             continue
         keys, *columns = (c.to_numpy() for c in batch.columns[:4])
+        columns.insert(0, keys)
         columns.append(batch.column(4).to_numpy(zero_copy_only=False))
         starts = [0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]
         for first, last in zip(starts, starts[1:], strict=False):
@@ -235,18 +243,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     are in both. ``component_id`` is the smallest doc_id that links lead to, directly or over
     other documents. Null texts and those without a word are linked with nothing.
     """
-    sets = written(shingle_classes(docs, size, percent), "shingle-classes")
-    classes = sets.where("sketch is not null").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    sets = written(shingle_classes(docs, size, parity_sketch), "shingle-classes")
+    classes = sets.where("bits is not null").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("sketch")
     )
     classes = written(classes, "classes")
-    shared = written(_shared_segments(sets), "shared-segments")
+    keyed = shingle_classes(docs, size, lambda elements: segment_keys(elements, percent))
+    shared = written(_shared_segments(keyed), "shared-segments")
     links = _links(shared.select("a", "b").distinct(), classes, docs, size, percent)
     groups = components(links)
     for closest in (True, False):  # one link joins two groups, and then their other pairs needn't be tried
-        pairs = _pairs_between_groups(shared, groups, classes, percent, closest)
-        links = links.unionByName(_links(pairs, classes, docs, size, percent))
+        pairs = written(_pairs_between_groups(shared, groups, classes, percent, closest), "pairs")
+        links = links.unionByName(_links(pairs.select("a", "b").distinct(), classes, docs, size, percent))
         groups = components(links)
+        shared = shared.join(pairs.select("key").distinct(), "key", "left_semi")  # the others have no likely pairs
     groups = groups.withColumnRenamed("node", "class")
 
     first = sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
