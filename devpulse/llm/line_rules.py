@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from devpulse.llm.tables import table
+from devpulse.llm.tables import small_batches, table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -102,7 +102,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     """One row of ``JUDGED`` for each row of ``docs``; a null text counts as empty and fails."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             figures = zip(*(judge(text)[0] for text in _texts(batch)), strict=True)
             names = [field.split()[0] for field in JUDGED.split(", ")]
             if batch.num_rows:
@@ -118,7 +118,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             results = [judge(text) for text in _texts(batch)]
             texts = {"text": [text for _, text in results]}
             if "n_chars" in batch.schema.names:

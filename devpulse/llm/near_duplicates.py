@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from devpulse.llm.components import components
 from devpulse.llm.shingles import folded, mix, parity_sketch, shingle_sets
-from devpulse.llm.tables import table, written
+from devpulse.llm.tables import small_batches, table, written
 
 #: Each band's sizes reach up to this multiple of its smallest.
 BAND = 1.55
@@ -77,7 +77,7 @@ def shingle_classes(docs: DataFrame, size: int, bits: Callable[[np.ndarray], np.
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             out: list[tuple] = []
             for elements in shingle_sets((t.as_py() for t in batch.column(1)), size):
                 if not len(elements):
@@ -157,7 +157,7 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     texts = docs.select("doc_id", "text").join(_small(needed), F.col("doc_id") == F.col("of")).select("class", "text")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [e.view(np.int64) for e in shingle_sets((t.as_py() for t in batch.column(1)), size)]
             if found and batch.num_rows:
                 yield pa.RecordBatch.from_arrays(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from devpulse.llm.tables import table, written
+from devpulse.llm.tables import small_batches, table, written
 from devpulse.llm.tokens import encode, vocabulary_path
 
 WINDOW = 2048
@@ -36,7 +36,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Dat
     tokens and a rest. Null and empty texts are a piece with the end id alone."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids = encode(text, vocabulary)

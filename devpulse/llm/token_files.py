@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from devpulse.llm.tables import table
+from devpulse.llm.tables import small_batches, table
 from devpulse.llm.tokens import encode, vocabulary_path
 from devpulse.llm.wavelet import WaveletMatrix
 from devpulse.session import work_dir
@@ -32,7 +32,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, shard_token
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, parts, size, shard = [], [], 0, 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids.append(doc_id)
                 parts.append(encode(text, vocabulary))
