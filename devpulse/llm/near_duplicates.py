@@ -208,7 +208,7 @@ def _pairs_between_groups(
                     likely = likely[np.argsort(differing[likely], kind="stable")]
                     ties = np.sort(np.stack([group[at + i[likely]], group[at + j[likely]]]), axis=0)
                     likely = likely[np.unique(ties, axis=1, return_index=True)[1]]
-                pairs = [key[: len(likely)], own[at + i[likely]], own[at + j[likely]]]
+                pairs = [np.full(len(likely), key[0]), own[at + i[likely]], own[at + j[likely]]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], ["key", "a", "b"])
 
     ordered = members.select("key", "class", "group", "n_shingles", "sketch").repartition("key")

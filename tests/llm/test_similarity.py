@@ -64,6 +64,14 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert len(set(want.values())) < len(docs) - 30
 
 
+def test_many_texts_that_are_just_not_similar_stay_apart(spark):
+    shared = " ".join(f"s{i}" for i in range(300))
+    docs = [(d, shared + "".join(f" {d}w{i}" for i in range(38))) for d in range(40)]
+    docs += [(100 + d, docs[d][1] + " more") for d in range(0, 40, 8)]
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_by_all_pairs(docs, 5, 80) == {d: d % 100 for d, _ in docs}
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     docs = spark.createDataFrame(
         [(2, "a b c d e f", "x", 1), (1, "A b c d e f", "y", 2), (3, None, "z", 3), (4, None, None, 4)],
