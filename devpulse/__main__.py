@@ -3,8 +3,8 @@
     python -m devpulse <job> <tables_dir> --out PATH [--date YYYY-MM-DD]
 
 ``<job>`` is a job name from ``devpulse.plans`` (for example ``dau_total_by_date``
-or ``backfill_active_devices``). The result is written as Parquet to a new folder. Use ``spark-submit -m devpulse``
-(or ``spark-submit`` on this file) to run it on a cluster.
+or ``backfill_active_devices``). The result is written as Parquet to a new folder.
+``--master`` names the cluster to run it on.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--out", required=True, help="new folder for the result, as Parquet")
     parser.add_argument("--date", help="date argument of single-date jobs")
+    parser.add_argument("--master", default="local[*]", help="Spark master")
     args = parser.parse_args(argv)
 
-    spark = build_session(app_name=f"devpulse-{args.job}")
+    spark = build_session(args.master, f"devpulse-{args.job}")
     job = JOBS[args.job]
     kwargs = {"date": args.date} if args.date and "date" in inspect.signature(job).parameters else {}
     result = job(spark, args.tables_dir, **kwargs)

@@ -17,6 +17,8 @@ table upsert, seen-set add) in the same trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,11 +77,23 @@ def write_collected(classified: DataFrame, batch_id: int, root: str) -> None:
     write_batch(bad, batch_id, f"{root}/quarantine", ["log_date"])
 
 
-def run_collect(uploads: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the collector over a stream of uploads (``log_uploads`` columns)."""
+def run_collect(
+    uploads: DataFrame,
+    root: str,
+    trigger: dict | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Start the collector over a stream of uploads (``log_uploads`` columns).
+
+    ``publish`` gets each batch's accepted logs (``upload_id, topic, value``) once they
+    are stored. A batch replayed after a failure is published again.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_collected(stage_batch(batch, batch_id, root), batch_id, root)
+        classified = stage_batch(batch, batch_id, root)
+        write_collected(classified, batch_id, root)
+        if publish is not None:
+            publish(ops.accepted(classified).select("upload_id", "topic", "value"))
 
     checkpoint_root(uploads.sparkSession)
     return start(uploads, f"{root}/checkpoint", trigger, foreach_batch=each)

@@ -54,7 +54,8 @@ class DauPaths:
 
     @property
     def actives(self) -> str:
-        return f"{self.root}/actives"
+        """The serving table, named so that reports can take ``root`` as their tables folder."""
+        return f"{self.root}/active_devices.parquet"
 
     @property
     def seen(self) -> str:
