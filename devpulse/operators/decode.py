@@ -63,13 +63,12 @@ def valid_startups(records: DataFrame, tz: str = "UTC") -> DataFrame:
     return with_date_hour(df, tz)
 
 
-def checked_startups(records: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Every startup record with its reject ``reason`` (NULL when valid), its
-    ``value``, and the decoded columns of ``valid_startups`` (NULL for
-    rejects): one parse feeds both the rejects and the valid rows. A ``ts`` outside the
-    years 1 to 9999 has no date to be stored under and is rejected too."""
+def _checked(records: DataFrame, texts: list[str], ints: list[str], tz: str) -> DataFrame:
+    """Every record with its reject ``reason`` (NULL when valid), its ``value``, and its
+    members (NULL for rejects): one parse feeds both the rejects and the valid rows. A ``ts``
+    outside the years 1 to 9999 has no date to be stored under and is rejected too."""
     checked = check(records)
-    ok = F.col("reason").isNull()
+    ok, log = F.col("reason").isNull(), F.col("log")
     df = checked.select(
         "topic",
         *RECORD_ID,
@@ -77,14 +76,25 @@ def checked_startups(records: DataFrame, tz: str = "UTC") -> DataFrame:
         "value",
         "reason",
         F.when(ok, _text("type")).alias("log_type"),
-        F.when(ok, F.variant_get(jsonlog.field(F.col("log"), "mid"), "$", "string")).alias("mid"),
-        *[F.when(ok, _text(c)).alias(c) for c in STARTUP_TEXT_FIELDS],
-        F.when(ok, F.try_variant_get(jsonlog.field(F.col("log"), "ts"), "$", "bigint")).alias("ts"),
+        F.when(ok, F.variant_get(jsonlog.field(log, "mid"), "$", "string")).alias("mid"),
+        *[F.when(ok, _text(c)).alias(c) for c in texts],
+        *[F.when(ok, jsonlog.integer(jsonlog.field(log, c), "int")).alias(c) for c in ints],
+        F.when(ok, F.try_variant_get(jsonlog.field(log, "ts"), "$", "bigint")).alias("ts"),
     )
     undatable = F.col("reason").isNull() & F.col("log_date").isNull()
     return with_date_hour(df, tz).withColumn("reason", F.when(undatable, jsonlog.UNDATABLE_TS).otherwise(F.col("reason")))
 
 
+def checked_startups(records: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Startup records, valid or with a ``reason``, with the columns of ``valid_startups``."""
+    return _checked(records, STARTUP_TEXT_FIELDS, [], tz)
+
+
+def checked_events(records: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Event records, valid or with a ``reason``, with the columns of ``event_rows``, date and hour."""
+    return _checked(records, EVENT_TEXT_FIELDS, EVENT_INT_FIELDS, tz)
+
+
 def startup_rows(records: DataFrame) -> DataFrame:
     """Typed startup rows as the startup decoder emits them."""
     return valid_startups(records).select(
@@ -92,8 +102,9 @@ def startup_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def event_rows(records: DataFrame) -> DataFrame:
-    """Typed event rows: text fields, and page and item numbers that fit in 32 bits."""
+def event_rows(records: DataFrame, *more: Column) -> DataFrame:
+    """Typed event rows: text fields, and page and item numbers that fit in 32 bits; then ``more``
+    columns made from those of ``records``."""
     log = F.col("log")
     ints = [jsonlog.integer(jsonlog.field(log, c), "int").alias(c) for c in EVENT_INT_FIELDS]
     return _valid(records).select(
@@ -103,6 +114,7 @@ def event_rows(records: DataFrame) -> DataFrame:
         *[_text(c) for c in EVENT_TEXT_FIELDS],
         *ints,
         "ts",
+        *more,
     )
 
 

@@ -135,6 +135,19 @@ def dau_and_new_by_date(actives: DataFrame) -> DataFrame:
     return out.withColumn("returning", F.col("dau") - F.col("new_devices"))
 
 
+def table_report(actives: DataFrame) -> DataFrame:
+    """``log_date, dau, new_devices, hours`` for every stored date: its devices, those first
+    active on it, and a map from hour to devices that sums to ``dau``. A device counts in the
+    hour of its smallest ``ts`` (ties: smallest hour)."""
+    days = actives.groupBy("log_date", "mid").agg(F.min(F.struct("ts", "log_hour")).alias("_first"))
+    is_new = F.col("log_date") == F.min("log_date").over(Window.partitionBy("mid"))
+    hours = days.select("log_date", F.col("_first.log_hour").alias("log_hour"), is_new.alias("_is_new"))
+    hours = hours.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"), F.count_if("_is_new").alias("_new"))
+    return hours.groupBy("log_date").agg(
+        F.sum("dau").alias("dau"), F.sum("_new").alias("new_devices"), _hours_map().alias("hours")
+    )
+
+
 def realtime_total(actives: DataFrame, date: str) -> DataFrame:
     """``position, id, name, value``: the metric list for one date, stacked."""
     dau = dau_total(actives, date).select(

@@ -27,6 +27,28 @@ def fill_log_type(actives: DataFrame) -> DataFrame:
     )
 
 
+def redated(actives: DataFrame) -> DataFrame:
+    """Rows with the UTC date and hour of their ``ts``; those of a ``ts`` without a date are kept."""
+    day = timefmt.utc_date(F.col("ts"))
+    return actives.withColumns(
+        {
+            "log_date": F.coalesce(day, "log_date"),
+            "log_hour": F.when(day.isNull(), F.col("log_hour")).otherwise(timefmt.utc_hour(F.col("ts"))),
+        }
+    )
+
+
+def repaired(actives: DataFrame, seen_sets: DataFrame, first_startups: DataFrame) -> DataFrame:
+    """The serving table as it should be: dated by ``ts``, with log types, one row per device-day,
+    and with the device-days that only the seen sets still know.
+
+    ``first_startups`` has a table row for each device-day of the topic; lost ones return from it.
+    """
+    stored = fill_log_type(redated(actives))
+    lost = first_startups.join(seen_pairs(seen_sets), DEVICE_DAY, "left_semi").join(stored, DEVICE_DAY, "left_anti")
+    return dedupe_actives(stored.unionByName(lost)).select(*ACTIVE_COLUMNS)
+
+
 def misdated(actives: DataFrame) -> DataFrame:
     """Rows whose stored date or hour disagrees with their ``ts`` in UTC."""
     df = actives.select(

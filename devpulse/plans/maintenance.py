@@ -85,6 +85,19 @@ def rebuild_seen_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repair_serving_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the stored serving table and seen sets after crashes and wrong clocks, and return the table."""
+    root = work_dir(spark, "repair")
+    actives, seen = f"{root}/actives", f"{root}/seen"
+    load_actives_store(spark, tables_dir, actives)
+    load_seen_store(spark, tables_dir, seen)
+    stored = stores.read_actives(spark, actives)
+    stores.replace_stores(
+        repair.repaired(stored, stores.read_seen_store(spark, seen), first_startup_rows(spark, tables_dir)), actives, seen
+    )
+    return stores.read_actives(spark, actives)
+
+
 def run_backfill(startup_rows: DataFrame, actives_path: str, seen_path: str) -> DataFrame:
     """Load startups into the serving table, one row per device-day, skipping
     pairs already in the seen sets; then add the loaded pairs to the seen sets.
@@ -183,3 +196,17 @@ SELECT n.* FROM ({_first_startups_sql()}) n
 ANTI JOIN (SELECT substr(set_key, 5) AS log_date, mid FROM seen_sets WHERE starts_with(set_key, 'dau:')) s
   ON s.log_date = n.log_date AND s.mid = n.mid
 """
+
+REPAIR_SERVING_STORE_SQL = f"""
+WITH stored AS (
+  SELECT * REPLACE (coalesce(log_type, 'startup') AS log_type,
+                    strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS log_date,
+                    strftime(make_timestamp(ts * 1000), '%H') AS log_hour)
+  FROM active_devices
+), lost AS (
+  SELECT n.* FROM ({_first_startups_sql()}) n
+  SEMI JOIN seen_sets s ON s.set_key = 'dau:' || n.log_date AND s.mid = n.mid
+  ANTI JOIN stored a ON a.log_date = n.log_date AND a.mid = n.mid
+)
+{DEDUPE_ACTIVE_TABLE_SQL.replace("FROM active_devices", f"FROM (SELECT {_ACTIVE_SELECT} FROM stored UNION ALL SELECT * FROM lost)")}
+"""

@@ -50,6 +50,11 @@ def dau_hour_map_json(spark: SparkSession, tables_dir: str, date: str = DEFAULT_
     return report.select("log_date", metrics.hours_json(report["hours"]).alias("json"))
 
 
+def active_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: active devices, new devices and the hourly split."""
+    return metrics.table_report(read_active_devices(spark, tables_dir))
+
+
 def dau_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.dau_by_dims(read_active_devices(spark, tables_dir), ["area"])
 
@@ -260,3 +265,15 @@ LEFT JOIN days n
  AND n.log_date = strftime(CAST(try_strptime(d.log_date, '%Y-%m-%d') AS DATE) + INTERVAL 1 DAY, '%Y-%m-%d')
 GROUP BY d.log_date
 """
+
+ACTIVE_TABLE_REPORT_SQL = """
+WITH days AS (
+  SELECT log_date, mid, arg_min(log_hour, (ts, log_hour)) AS log_hour,
+         log_date = min(log_date) OVER (PARTITION BY mid) AS is_new
+  FROM active_devices GROUP BY log_date, mid
+), hours AS (
+  SELECT log_date, log_hour, count(*) AS dau, count(*) FILTER (WHERE is_new) AS new_devices FROM days GROUP BY ALL
+)
+SELECT log_date, sum(dau)::BIGINT AS dau, sum(new_devices)::BIGINT AS new_devices, map(list(log_hour), list(dau)) AS hours
+FROM hours GROUP BY log_date
+"""

@@ -162,8 +162,9 @@ def _event_int(key: str) -> str:
     )
 
 
-DECODE_EVENT_LOGS_SQL = f"""
-SELECT kafka_partition, kafka_offset,
+# Valid event records, decoded.
+VALID_EVENTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, value,
        json_extract_string(j, '$.type') AS log_type,
        json_extract_string(j, '$.mid') AS mid,
        json_extract_string(j, '$.uid') AS uid,
@@ -177,6 +178,8 @@ FROM ({_PARSED_SQL.format(where="WHERE topic = 'app_event'")})
 WHERE ({_REASON_SQL}) IS NULL
 """
 
+DECODE_EVENT_LOGS_SQL = f"SELECT * EXCLUDE (value) FROM ({VALID_EVENTS_SQL})"
+
 DECODE_REJECTS_SQL = f"""
 SELECT topic, kafka_partition, kafka_offset, reason, value FROM (
   SELECT *, {_REASON_SQL} AS reason FROM ({_PARSED_SQL.format(where="")})

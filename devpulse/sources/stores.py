@@ -59,14 +59,17 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parq
         return spark.createDataFrame([], schema)
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str], mode: str, fmt: str = "parquet") -> None:
-    """Write into partition folders; ``overwrite`` replaces only those that ``df`` holds.
+def _write(
+    df: DataFrame, path: str, partition_by: list[str], mode: str, fmt: str = "parquet", replaced: str = "dynamic"
+) -> None:
+    """Write into partition folders; ``overwrite`` replaces only those that ``df`` holds, or
+    the whole store with ``replaced="static"``.
 
     Rows are first gathered by partition, in tasks of even size, so that a day gets few
     files and a large day is still written by many tasks.
     """
     gathered = df.hint("rebalance", *partition_by)
-    writer = gathered.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer = gathered.write.mode(mode).option("partitionOverwriteMode", replaced).partitionBy(*partition_by)
     writer.format(fmt).save(path)
 
 
@@ -104,6 +107,17 @@ def save_actives(df: DataFrame, path: str) -> None:
     _write(df.select(*schemas.ACTIVE_COLUMNS), path, ["log_date"], "overwrite")
 
 
+def replace_stores(actives: DataFrame, actives_path: str, seen_path: str) -> None:
+    """Make ``actives`` the whole serving table, and its device-days the whole seen sets.
+
+    The rows are checkpointed first, so they may come from the stores that they replace.
+    """
+    rows = actives.select(*schemas.ACTIVE_COLUMNS).checkpoint(eager=True)
+    _write(rows, actives_path, ["log_date"], "overwrite", replaced="static")
+    sets = rows.select("mid", F.lit(None).cast("long").alias("added_by"), day_key(F.col("log_date")).alias("set_key"))
+    _write(sets.distinct(), seen_path, ["set_key"], "overwrite", replaced="static")
+
+
 def upsert_actives(
     new_rows: DataFrame, path: str, materialized: bool = False, dates: list[str] | None = None
 ) -> None:
