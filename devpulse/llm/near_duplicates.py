@@ -9,9 +9,10 @@ the sets' size, so classes meet in bands of similar size.
 Only groups are asked for, not all pairs. Therefore each class that shares a segment
 is first compared with the smallest such class. Where that leaves one segment's
 classes in different groups, those of different groups are compared with each other by
-short sketches, and the pairs that these can't rule out by their sets: first the
-likeliest pair of any two groups, then all pairs of groups that are still apart. No link that could
-join two groups is missed.
+short sketches, and each is tried with its likeliest partner. Classes that have a likely
+partner and still lie in different groups are then compared by their sets, and only the
+links found are kept. No link that could join two groups is missed. A segment's classes
+are compared in pairs of blocks, each of bounded size, however many share it.
 """
 
 from __future__ import annotations
@@ -33,7 +34,11 @@ BAND = 1.55
 SPARE = 0.25
 #: Up to so many ids are sent to all tasks (16 MB); more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
-COMPARED_ROWS = 512
+#: A segment with more classes, or with more shingles in them, is cut into blocks of about this size.
+BLOCK_CLASSES = 4096
+BLOCK_SHINGLES = 1 << 21
+#: Pairs of classes whose sizes and groups are compared at a time.
+COMPARED_PAIRS = 1 << 20
 #: Words of sketches that are compared at a time: 8 MB.
 COMPARED_WORDS = 1 << 20
 
@@ -143,16 +148,9 @@ def _likely(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(likely))
 
 
-def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs of classes (a, b) whose sets are similar enough."""
-    side = lambda name: classes.select(
-        F.col("class").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"of_{name}")
-    )
-    close = F.abs(F.col("n_a") - F.col("n_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
-    both = pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b", "n_a", "n_b", "of_a", "of_b")
-    likely = written(both.mapInArrow(lambda batches: _likely(batches, percent), "a long, b long"), "likely-pairs")
-
-    needed = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
+def _sets(needed: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``class`` and ``elements`` (its set) of the classes in ``needed``."""
+    needed = needed.distinct().join(classes, "class")
     needed = written(needed.select("class", F.col("doc_id").alias("of")), "needed-documents")
     texts = docs.select("doc_id", "text").join(_small(needed), F.col("doc_id") == F.col("of")).select("class", "text")
 
@@ -164,7 +162,19 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
                     [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["class", "elements"]
                 )
 
-    sets = written(texts.mapInArrow(rows, "class long, elements array<long>"), "needed-sets")
+    return written(texts.mapInArrow(rows, "class long, elements array<long>"), "needed-sets")
+
+
+def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of classes (a, b) whose sets are similar enough."""
+    side = lambda name: classes.select(
+        F.col("class").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"of_{name}")
+    )
+    close = F.abs(F.col("n_a") - F.col("n_b")) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b", "n_a", "n_b", "of_a", "of_b")
+    likely = written(both.mapInArrow(lambda batches: _likely(batches, percent), "a long, b long"), "likely-pairs")
+
+    sets = _sets(likely.select(F.explode(F.array("a", "b")).alias("class")), classes, docs, size)
     both = likely.join(sets.select(F.col("class").alias("a"), F.col("elements").alias("of_a")), "a").join(
         sets.select(F.col("class").alias("b"), F.col("elements").alias("of_b")), "b"
     )
@@ -173,69 +183,130 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     return written(both.where(shared * 100 >= either * percent).select("a", "b"), "links")
 
 
-def _pairs_between_groups(
-    shared: DataFrame, groups: DataFrame, classes: DataFrame, percent: int, closest: bool
-) -> DataFrame:
-    """``key``, ``a`` and ``b`` of classes that share a segment, lie in different groups and may be similar.
-
-    With ``closest``, each segment gives only the likeliest pair of any two groups.
-    """
+def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key``, ``class`` and ``group`` of the classes of each segment that has them in different groups."""
     group = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
     rows = shared.join(group("a"), "a", "left").join(group("b"), "b", "left")
     rows = rows.withColumns({f"group_{x}": F.coalesce(f"group_{x}", x) for x in "ab"})
     split = rows.where("group_a != group_b").select("key").distinct()
     rows = written(rows.join(split, "key"), "split-segments")
-    members = rows.select("key", F.col("b").alias("class"), F.col("group_b").alias("group")).unionByName(
+    return rows.select("key", F.col("b").alias("class"), F.col("group_b").alias("group")).unionByName(
         rows.select("key", F.col("a").alias("class"), F.col("group_a").alias("group")).distinct()
     )
-    members = members.join(classes.select("class", "n_shingles", "sketch"), "class")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, own, group, n, sketches in _by_key(batches):
-            words = min(map(len, sketches))
-            sketch = np.concatenate([folded(s[None], words) for s in sketches])
-            for at in range(0, len(own), COMPARED_ROWS):
-                part = slice(at, at + COMPARED_ROWS)
-                most = (n[part, None] + n[at:]) * (100 - percent)
-                near = np.abs(n[part, None] - n[at:]) * (100 + percent) <= most
-                i, j = np.nonzero(near & (group[part, None] != group[at:]) & (own[part, None] < own[at:]))
-                differing, step = np.empty(len(i), np.int64), max(1, COMPARED_WORDS // words)
-                for k in range(0, len(i), step):
-                    bits = sketch[at + i[k : k + step]] ^ sketch[at + j[k : k + step]]
-                    differing[k : k + step] = np.bitwise_count(bits).sum(axis=1)
-                likely = np.flatnonzero(differing * (100 + percent) <= most[i, j])
-                if closest:
-                    likely = likely[np.argsort(differing[likely], kind="stable")]
-                    ties = np.sort(np.stack([group[at + i[likely]], group[at + j[likely]]]), axis=0)
-                    likely = likely[np.unique(ties, axis=1, return_index=True)[1]]
-                pairs = [np.full(len(likely), key[0]), own[at + i[likely]], own[at + j[likely]]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], ["key", "a", "b"])
-
-    ordered = members.select("key", "class", "group", "n_shingles", "sketch").repartition("key")
-    return ordered.sortWithinPartitions("key", "class").mapInArrow(compare, "key long, a long, b long")
-
-
-def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Key, class, group, size and sketch of the rows of each key; rows are in the order of the key."""
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (key, class, n_shingles and others) with ``block``, once for each pair of blocks with theirs.
+
+    A segment's classes are dealt by hash into blocks. ``low`` and ``high`` name the pair, and any
+    two blocks, or a block and itself, are one.
+    """
+    count = F.count("*")
+    blocks = F.greatest(count / BLOCK_CLASSES, F.least(count, F.sum("n_shingles") / BLOCK_SHINGLES))
+    large = members.groupBy("key").agg(F.ceil(blocks).alias("blocks")).where("blocks > 1")
+    members = members.join(_small(written(large, "large-segments")), "key", "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    members = members.withColumn("block", F.pmod(F.xxhash64("class"), blocks))
+    members = members.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return members.withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")}).drop("blocks", "met")
+
+
+def _compared(members: DataFrame, data: str, compare: Callable, schema: str) -> DataFrame:
+    """What ``compare`` makes of each pair of blocks; ``data`` is the column with sketches or sets."""
+    pair = ["key", "low", "high"]
+    placed = in_blocks(members).select(*pair, "block", "class", "group", "n_shingles", data)
+    return placed.repartition(*pair).sortWithinPartitions(*pair, "block", "class").mapInArrow(compare, schema)
+
+
+def _by_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pair of blocks (key, low, high), block, class, group, size and data of the rows of each pair, which stand together."""
     held: list[tuple[np.ndarray, ...]] = []
-    key = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys, *columns = (c.to_numpy() for c in batch.columns[:4])
-        columns.insert(0, keys)
-        columns.append(batch.column(4).to_numpy(zero_copy_only=False))
-        starts = [0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]
+        pairs = np.stack([c.to_numpy() for c in batch.columns[:3]], axis=1)
+        columns = [pairs, *(c.to_numpy() for c in batch.columns[3:7]), batch.column(7).to_numpy(zero_copy_only=False)]
+        starts = [0, *np.flatnonzero((pairs[1:] != pairs[:-1]).any(axis=1)) + 1, len(pairs)]
         for first, last in zip(starts, starts[1:], strict=False):
-            if held and keys[first] != key:
+            if held and (pairs[first] != held[0][0][0]).any():
                 yield tuple(map(np.concatenate, zip(*held, strict=True)))
                 held = []
-            key = keys[first]
             held.append(tuple(c[first:last] for c in columns))
     if held:
         yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
+def _likely_between(
+    pair: np.ndarray, block: np.ndarray, group: np.ndarray, n: np.ndarray, sketches: list[np.ndarray], percent: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows i < j of different groups, one from each block, that the sketches can't rule out, and in how many bits these differ.
+
+    i ascends. Changes to ``group`` between the parts count.
+    """
+    words = min(map(len, sketches))
+    sketch = np.concatenate([folded(s[None], words) for s in sketches])
+    low, high = (np.flatnonzero(block == b) for b in pair[0, 1:])
+    rows, step = max(1, COMPARED_PAIRS // max(1, len(high))), max(1, COMPARED_WORDS // words)
+    for at in range(0, len(low), rows):
+        part = low[at : at + rows, None]
+        near = np.abs(n[part] - n[high]) * (100 + percent) <= (n[part] + n[high]) * (100 - percent)
+        i, j = np.nonzero(near & (group[part] != group[high]) & (part < high))
+        i, j = low[at + i], high[j]
+        differing = np.empty(len(i), np.int64)
+        for k in range(0, len(i), step):
+            differing[k : k + step] = np.bitwise_count(sketch[i[k : k + step]] ^ sketch[j[k : k + step]]).sum(axis=1)
+        likely = differing * (100 + percent) <= (n[i] + n[j]) * (100 - percent)
+        yield i[likely], j[likely], differing[likely]
+
+
+def _likeliest_partners(members: DataFrame, percent: int) -> DataFrame:
+    """``key``, ``class`` and ``partner``, the likeliest of another group, for each class that has a likely one there."""
+    none = np.iinfo(np.int64).max
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair, block, own, group, n, sketches in _by_blocks(batches):
+            best = np.full(len(own), none)  # differing bits, then the partner's row
+            for i, j, differing in _likely_between(pair, block, group, n, sketches, percent):
+                np.minimum.at(best, i, differing * len(own) + j)
+                np.minimum.at(best, j, differing * len(own) + i)
+            found = np.flatnonzero(best != none)
+            differing, partner = np.divmod(best[found], len(own))
+            columns = [pair[found, 0], own[found], differing, own[partner]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "class", "differing", "partner"])
+
+    found = _compared(members, "sketch", compare, "key long, class long, differing long, partner long")
+    best = found.groupBy("key", "class").agg(F.min(F.struct("differing", "partner")).alias("best"))
+    return best.select("key", "class", "best.partner")
+
+
+def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes (a, b) whose sets are similar enough, as many as join all groups that such pairs join."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair, block, own, group, n, sets in _by_blocks(batches):
+            sketches = [parity_sketch(s.view(np.uint64)) for s in sets]
+            numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            marked = np.zeros(len(numbers), bool)
+            elements = np.split(numbers, np.cumsum(n)[:-1])
+            links: list[tuple[int, int]] = []
+            for i, j, _ in _likely_between(pair, block, group, n, sketches, percent):
+                rows, starts = np.unique(i, return_index=True)
+                for row, others in zip(rows, np.split(j, starts[1:]), strict=False):
+                    others = others[group[others] != group[row]]
+                    marked[elements[row]] = True
+                    shared = np.array([np.count_nonzero(marked[elements[k]]) for k in others], np.int64)
+                    marked[elements[row]] = False
+                    similar = others[shared * 100 >= (n[row] + n[others] - shared) * percent]
+                    joined, first = np.unique(group[similar], return_index=True)
+                    links += [(own[row], own[k]) for k in similar[first]]
+                    if len(joined):
+                        group[np.isin(group, joined)] = group[row]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
+
+    return written(_compared(members, "elements", compare, "a long, b long"), "links")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -252,11 +323,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     shared = written(_shared_segments(keyed), "shared-segments")
     links = _links(shared.select("a", "b").distinct(), classes, docs, size, percent)
     groups = components(links)
-    for closest in (True, False):  # one link joins two groups, and then their other pairs needn't be tried
-        pairs = written(_pairs_between_groups(shared, groups, classes, percent, closest), "pairs")
-        links = links.unionByName(_links(pairs.select("a", "b").distinct(), classes, docs, size, percent))
-        groups = components(links)
-        shared = shared.join(pairs.select("key").distinct(), "key", "left_semi")  # the others have no likely pairs
+    members = _apart(shared, groups).join(classes.select("class", "n_shingles", "sketch"), "class")
+    partners = written(_likeliest_partners(members, percent), "likeliest-partners")
+    pairs = partners.select(F.least("class", "partner").alias("a"), F.greatest("class", "partner").alias("b")).distinct()
+    links = links.unionByName(_links(pairs, classes, docs, size, percent))
+    groups = components(links)
+
+    likely = shared.join(partners.select("key", F.col("class").alias("b")), ["key", "b"], "left_semi")
+    members = written(_apart(likely, groups), "classes-apart")
+    elements = _sets(members.select("class"), classes, docs, size)
+    members = members.join(elements.withColumn("n_shingles", F.size("elements").cast("long")), "class")
+    groups = components(links.unionByName(_links_between_groups(members, percent)))
     groups = groups.withColumnRenamed("node", "class")
 
     first = sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from devpulse.llm import near_duplicates
 from devpulse.llm.components import components
 from devpulse.llm.near_duplicates import most_different, near_duplicate_groups, segment_keys, without_near_duplicates
 from devpulse.llm.neighbours import nearest_neighbours
@@ -72,6 +73,41 @@ def test_many_texts_that_are_just_not_similar_stay_apart(spark):
     assert {r.doc_id: r.component_id for r in found} == groups_by_all_pairs(docs, 5, 80) == {d: d % 100 for d, _ in docs}
 
 
+def test_classes_of_a_common_segment_meet_in_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 20)
+    members = spark.createDataFrame([(k, c, 9) for k, n in ((1, 200), (2, 5)) for c in range(n)], "key long, class long, n_shingles long")
+    tasks: dict[tuple, list] = {}
+    for r in near_duplicates.in_blocks(members).collect():
+        tasks.setdefault((r.key, r.low, r.high), []).append((r["class"], r.block))
+    assert max(map(len, tasks.values())) <= 80
+    met = [
+        (key, *sorted((a, b)))
+        for (key, low, high), rows in tasks.items()
+        for (a, of_a), (b, of_b) in combinations(rows, 2)
+        if {of_a, of_b} == {low, high}
+    ]
+    assert sorted(met) == sorted((k, *pair) for k, n in ((1, 200), (2, 5)) for pair in combinations(range(n), 2))
+
+
+def test_groups_do_not_depend_on_blocks_and_few_rows_are_written(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 16)
+    stored = {}
+
+    def written(df, name, write=near_duplicates.written):
+        out = write(df, name)
+        stored[name] = max(stored.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "written", written)
+    shared = " ".join(f"s{i}" for i in range(300))
+    docs = [(d, shared + "".join(f" {d}w{i}" for i in range(38))) for d in range(120)]  # 79.6 % alike
+    docs += [(200 + d, docs[d][1] + " more") for d in range(0, 120, 8)]
+    docs += [(1000 + d, text) for d, text in invented_documents(7)]
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_by_all_pairs(docs, 5, 80)
+    assert stored["likely-pairs"] < 3 * len(docs)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     docs = spark.createDataFrame(
         [(2, "a b c d e f", "x", 1), (1, "A b c d e f", "y", 2), (3, None, "z", 3), (4, None, None, 4)],
