@@ -25,16 +25,25 @@ def _uniform(seed: int, *cols: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 53)) / F.lit(float(1 << 53))
 
 
-def source_rates(docs: DataFrame, power: float = SIZE_POWER, growth: float = 1.0) -> DataFrame:
+def source_rates(
+    docs: DataFrame, power: float = SIZE_POWER, growth: float = 1.0, weights: DataFrame | None = None
+) -> DataFrame:
     """``source`` (null: the rows without one), its mean ``rate``, and ``reached``: the
     chances of at most 0, 1, 2 ... copies, until they can't be told from 1.
 
-    Sizes are in characters of text. The output has ``growth`` times the input's size.
+    Sizes are in characters of text. The output has ``growth`` times the input's size. Shares are
+    in proportion to the sizes to that ``power``, or to ``weights`` (source, weight) if given;
+    sources without a positive weight there then have no rate.
     """
     sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("size"))
-    sizes = written(sizes.where("size > 0"), "source-sizes")
-    total = sizes.agg(F.sum("size").alias("total"), F.sum(F.pow("size", F.lit(power))).alias("weights"))
-    rate = F.col("total") * growth * F.pow("size", F.lit(power)) / F.col("weights") / F.col("size")
+    sizes = written(sizes.where("size > 0").withColumn("weight", F.pow("size", F.lit(power))), "source-sizes")
+    total = sizes.agg(F.sum("size").alias("total"))
+    if weights is not None:
+        wanted = weights.groupBy(F.col("source").alias("of")).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+        sizes = sizes.drop("weight").join(wanted.where("weight > 0"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+        sizes = written(sizes, "source-weights")
+    total = total.join(F.broadcast(sizes.agg(F.sum("weight").alias("weights"))))
+    rate = F.col("total") * growth * F.col("weight") / F.col("weights") / F.col("size")
     most = (F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int")
     chances = F.aggregate(
         F.sequence(F.lit(1), most),
@@ -51,13 +60,15 @@ def source_rates(docs: DataFrame, power: float = SIZE_POWER, growth: float = 1.0
     return rates.select("source", "rate", chances["reached"].alias("reached"))
 
 
-def mixed(docs: DataFrame, seed: int = 0, power: float = SIZE_POWER, growth: float = 1.0) -> DataFrame:
+def mixed(
+    docs: DataFrame, seed: int = 0, power: float = SIZE_POWER, growth: float = 1.0, weights: DataFrame | None = None
+) -> DataFrame:
     """``docs`` with each row repeated by its count, in a random order overall.
 
     Documents of sources without any text, among them null and empty texts, have
-    nothing to weigh and are left out. Rows with one ``doc_id`` get one count each, the same.
+    nothing to weigh and are left out, as are sources that ``weights``, if given, doesn't hold. Rows with one ``doc_id`` get one count each, the same.
     """
-    rates = written(source_rates(docs, power, growth), "source-rates").select("source", "reached")
+    rates = written(source_rates(docs, power, growth, weights), "source-rates").select("source", "reached")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     rows = docs.select(F.struct("*").alias("doc"))  # keeps its columns' names apart from those made here
