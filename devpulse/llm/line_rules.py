@@ -25,14 +25,22 @@ SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\v\f\r"
 #: Marks that end a sentence, and quotes and brackets that may follow them.
 SENTENCE_END = re.compile(r"[.!?…:;。！？؟।][\"'”’»)\]]*$")
+#: A sentence's end within a line: after a word of three letters, which leaves out most abbreviations.
+SENTENCE_INSIDE = re.compile(r"[^\W\d_]{3}[.!?…][\"'”’»)\]]*\s|[。！？؟।]")
+#: Only lines of up to so many words can be titles or buttons, which lack an end mark.
+TITLE_WORDS = 30
 #: Marks that part the entries of menus, breadcrumbs and tables.
 SEPARATORS = re.compile(r"[|»›>•·→]")
-#: Phrases of notices and buttons around a page's own text, for lines of up to 30 words.
+#: Phrases of notices and buttons around a page's own text. In lines of up to 30 words, they
+#: mark a notice if they make up more than half of the words.
 BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|uses? cookies|enable javascript"
-    r"|sign up for|log ?in to|click here|subscribe to|share (?:this|on)|read more|alle rechte vorbehalten"
-    r"|datenschutz|tous droits réservés|politique de confidentialité|todos los derechos reservados"
-    r"|política de privacidad",
+    r"\b(?:(?:copyright\b.{0,80})?all rights reserved|terms of (?:use|service)|privacy policy|cookie policy"
+    r"|(?:we|(?:this|our) (?:web ?)?site) uses? cookies(?: to\b.*)?|uses? cookies|(?:please )?enable javascript"
+    r"|(?:sign up for|subscribe to) (?:our|the)\b.{0,40}\bnewsletter|sign up for|subscribe to"
+    r"|log ?in to (?:your account|continue|comment|reply)|log ?in to|click here"
+    r"|share (?:this|on)(?: (?:article|page|post|story|facebook|twitter|linkedin|whatsapp))?|read more"
+    r"|alle rechte vorbehalten|datenschutz(?:erklärung|hinweise?)?|tous droits réservés"
+    r"|politique de confidentialité|todos los derechos reservados|política de privacidad)\b",
     re.IGNORECASE,
 )
 BOILERPLATE_WORDS = 30
@@ -44,16 +52,16 @@ JUDGED = (
 
 
 def line_passes(line: str) -> bool:
-    """Whether a line reads as running text: it ends like a sentence, isn't mostly
-    separators as menus are, and isn't a known notice. Lines without a word pass."""
+    """Whether a line reads as running text: it is long or has a sentence's end, isn't mostly
+    separators as menus are, and isn't mostly a known notice. Lines without a word pass."""
     words = len(line.encode().split())
     if not words:
         return True
-    if not SENTENCE_END.search(line.rstrip(WHITE)):
+    if words <= TITLE_WORDS and not SENTENCE_END.search(line.rstrip(WHITE)) and not SENTENCE_INSIDE.search(line):
         return False
     if 5 * len(SEPARATORS.findall(line)) >= words:
         return False
-    return words > BOILERPLATE_WORDS or not BOILERPLATE.search(line)
+    return words > BOILERPLATE_WORDS or 2 * sum(len(m[0].split()) for m in BOILERPLATE.finditer(line)) <= words
 
 
 def repeated_words(words: list[bytes]) -> int:

@@ -130,6 +130,14 @@ def test_lines_that_fail_go_and_documents_that_lose_most_go_too(spark):
     assert [r.kept for r in line_rules.judged_documents(docs).orderBy("doc_id").collect()] == [True, False, False, False, False]
 
 
+def test_prose_without_a_last_mark_or_with_words_of_notices_stays():
+    prose = ["The disease spread more quickly.", "They log in to the bank every day.", "Der Datenschutz wurde gestern verbessert."]
+    prose += ["word " * 60 + "end", "It rained all day. Then it", "The share on Monday fell."]
+    notices = ["Read more.", "Share this article.", "Copyright 2020 by A. Writer. All rights reserved.", "We use cookies to improve this site."]
+    notices += ["Privacy policy and terms of service.", "Log in to comment.", "Subscribe to our weekly newsletter."]
+    assert [x for x in prose if not line_rules.line_passes(x)] == [x for x in notices if line_rules.line_passes(x)] == []
+
+
 def test_mix_reaches_target_shares_and_repeats_itself(spark):
     rows = [(i, "x" * 10, None if i % 10 == 1 else "big" if i % 10 else "small", 0) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, rate int")
