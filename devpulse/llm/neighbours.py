@@ -13,6 +13,7 @@ are kept once, with those ids. Buckets are searched in blocks, however large the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import nsmallest
 from math import ceil, erf, sqrt
 
 import numpy as np
@@ -31,6 +32,10 @@ CELLS = 4
 SIMILARITY = 0.4
 #: The chances of the buckets that a query visits in one table add up to this.
 COVERED = 0.75
+#: Scores are rounded to so many digits, so that equal cosines tie whatever the vectors' lengths.
+DIGITS = 12
+#: More than products in bulk can differ from the scores.
+ROUNDING = 1e-9
 BLOCK_VECTORS = 100_000
 BLOCK_QUERIES = 20_000
 
@@ -109,17 +114,18 @@ def _nearest(index: DataFrame, queries: DataFrame, blocks: tuple[int, int], near
         if found.num_rows and asked.num_rows:
             vectors, own = (_matrix(t["embedding"].combine_chunks()) for t in (found, asked))
             ids, names = found["id"].to_pylist(), asked["id"].to_pylist()
-            most = min(len(ids), nearest + 5)  # a few more, since products in bulk are rounded otherwise
+            least = max(0, len(ids) - nearest - 1)  # one more, since the query's own vector may be among them
             unit, unit_own = _unit(vectors), _unit(own)
             for at in range(0, len(names), 256):
                 rough = unit_own[at : at + 256] @ unit.T
-                best = np.argpartition(-rough, most - 1, axis=1)[:, :most]
-                for query, name, near in zip(own[at : at + 256], names[at : at + 256], best, strict=True):
+                reached = np.partition(rough, least, axis=1)[:, least] - ROUNDING
+                for query, name, row, bound in zip(own[at : at + 256], names[at : at + 256], rough, reached, strict=True):
+                    near = np.flatnonzero(row >= bound)  # with all ties, however many
                     near_vectors = vectors[near]
                     lengths = np.sqrt((near_vectors * near_vectors).sum(axis=1)) * np.sqrt((query * query).sum())
-                    scores = (near_vectors * query).sum(axis=1) / lengths
-                    ranked = sorted((-s, i) for s, k in zip(scores, near, strict=True) for i in ids[k] if i != name)
-                    out += [(name, i, -s) for s, i in ranked[:nearest]]
+                    scores = np.round((near_vectors * query).sum(axis=1) / lengths, DIGITS)
+                    ranked = nsmallest(nearest, ((-s, i) for s, k in zip(scores, near, strict=True) for i in ids[k] if i != name))
+                    out += [(name, i, -s) for s, i in ranked]
         columns = zip(*out, strict=True) if out else [[]] * 3
         types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.table([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))

@@ -7,8 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from devpulse.llm import near_duplicates
+from devpulse.llm import near_duplicates, neighbours
 from devpulse.llm.components import components
 from devpulse.llm.near_duplicates import most_different, near_duplicate_groups, segment_keys, without_near_duplicates
 from devpulse.llm.neighbours import nearest_neighbours
@@ -169,6 +170,17 @@ def test_neighbours_reach_the_recall_and_rank_exactly(spark):
     assert sum(len(set(found[q]) & set(want[q])) for q in want) >= 0.9 * 5 * len(want)
 
 
+def test_many_ties_of_unequal_vectors_go_to_the_smaller_ids(spark):
+    rng = np.random.default_rng(3)
+    vectors = {i: v * rng.integers(1, 4) for i, v in enumerate(rng.choice([-1.0, 1.0], (600, 12)))}
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in vectors.items()], "id long, embedding array<float>, slot long")
+    found: dict[int, list[int]] = {}
+    index = df.withColumn("id", F.array("id"))  # one slot holds all, so that only the ranking counts
+    for row in neighbours._nearest(index, df.where("id % 20 = 0"), (2, 1), 5).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append(row.vec_id)
+    assert found == {q: brute_force(vectors, q, 5) for q in range(0, 600, 20)}
+
+
 def test_few_vectors_are_all_returned(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [-1.0, 0.1]), (3, [1.0, 0.0, 0.0])], "vec_id long, embedding array<float>")
     found = [(r.query_id, r["rank"], r.vec_id) for r in nearest_neighbours(df, df).collect()]
