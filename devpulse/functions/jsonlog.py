@@ -30,6 +30,17 @@ UNDATABLE_TS = "undatable_ts"
 # Members whose JSON type is checked; the others are read as text.
 TYPED_MEMBERS = ("mid", "ts", "pgid", "npgid", "itemid")
 
+# The parser takes single quotes, NaN and Infinity for JSON unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A JSON text's tokens: strings, structural characters, and runs of anything else.
+TOKENS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[\]{}:,]|[^\[\]{}:,"]++'
+
+# Kinds of JSON values, by the first character of their text; numbers start with a digit or a minus.
+KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+# The same kinds as ``schema_of_variant`` names them, where its name isn't a number's.
+VARIANT_KINDS = {"STRING": "string", "OBJECT": "object", "ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null"}
+
 # Members of a log the jobs read.
 LOG_MEMBERS = (
     "type",
@@ -81,7 +92,7 @@ def members(text: Column, names: Sequence[str] = LOG_MEMBERS, typed: Sequence[st
     """
     schema = ", ".join(f"`{n}` {'variant' if n in typed else 'string'}" for n in names)
     array = F.concat(F.lit("["), text, F.lit(",{}]"))
-    parsed = _pinned(F.from_json(array, f"array<struct<{schema}>>".replace("` ", "`: "), {"allowSingleQuotes": "false"}))
+    parsed = _pinned(F.from_json(array, f"array<struct<{schema}>>".replace("` ", "`: "), STRICT))
     return F.when(text.rlike(r"^\s*\{") & (F.size(parsed) == 2), parsed[0])
 
 
@@ -146,25 +157,68 @@ def reject_reason(log: Column) -> Column:
     )
 
 
+def _value_places(tokens: Column) -> Column:
+    """Where the values of an object's own members stand: how many ``tokens`` come before each (``starts``), and
+    the place, from 1, of the token after it (``ends``)."""
+
+    def step(at: Column, token: Column) -> Column:
+        outer = at["depth"] == 1
+        added = lambda name, here: F.when(outer & here, F.concat(at[name], F.array(at["place"]))).otherwise(at[name])
+        depth = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct(
+            (at["depth"] + depth).alias("depth"),
+            (at["place"] + 1).alias("place"),
+            added("starts", token == ":").alias("starts"),
+            added("ends", token.isin(",", "}")).alias("ends"),
+        )
+
+    none = F.array().cast("array<int>")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(1).alias("place"), none.alias("starts"), none.alias("ends"))
+    return F.aggregate(tokens, start, step)
+
+
+def _on_tokens(text: Column, use) -> Column:
+    """``use(tokens, places)`` of a JSON object's text, which is cut and searched once."""
+    tokens = F.regexp_extract_all(text, F.lit(TOKENS), F.lit(0))
+    both = F.transform(F.array(tokens), lambda t: F.struct(t.alias("tokens"), _value_places(t).alias("places")))
+    return F.transform(both, lambda found: use(found["tokens"], found["places"]))[0]
+
+
 def with_member(text: Column, keys: Column, key: str, value_json: Column) -> Column:
     """JSON text of a valid log with member ``key`` set to the JSON ``value_json``.
 
-    When the log has no ``key``, the member is spliced in after the opening
-    brace; when the text names ``key`` once, only that value is replaced. Either way the
+    ``keys`` are the log's top-level keys in order, none repeated. When the log has no ``key``, the member
+    is spliced in after the opening brace; otherwise its value is replaced where it stands. Either way the
     rest stays as it is, but for line breaks between members, which become spaces.
-    Otherwise the log is read as a map of variants and written back; the result
-    is NULL for the few texts that this can't do, such as nested repeated keys.
     """
     rest = F.regexp_replace(text, r"^\s*\{", "")
     sep = F.when(F.size(keys) > 0, F.lit(",")).otherwise(F.lit(""))
     spliced = F.concat(F.lit(f'{{"{key}":'), value_json, sep, rest)
-    as_map = F.from_json(text, "map<string,variant>")
-    kept = F.map_filter(as_map, lambda k, _: k != F.lit(key))
-    replaced = F.to_json(F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(value_json))))
-    named = rf'"{key}"\s*:\s*'
-    value = r'(?:"(?:[^"\\]|\\.)*"|[^,}\s\[{]+)'
-    once = F.regexp_count(text, F.lit(named)) == 1
-    in_place = F.regexp_replace(text, F.lit(f"({named}){value}"), F.concat(F.lit("$1"), value_json))
-    one_value = F.regexp_count(text, F.lit(named + value)) == 1
-    edited = F.when(once & one_value, in_place).otherwise(replaced)
-    return F.translate(F.when(F.array_contains(keys, key), edited).otherwise(spliced), "\r\n", "  ")
+    member = F.array_position(keys, key).cast("int") - 1
+
+    def edited(tokens: Column, places: Column) -> Column:
+        start, end = F.get(places["starts"], member), F.get(places["ends"], member)
+        joined = lambda first, count: F.array_join(F.slice(tokens, first, count), "")
+        space = F.regexp_extract(F.get(tokens, start), r"^\s*", 0)
+        return F.concat(joined(F.lit(1), start), space, value_json, joined(end, F.size(tokens) - end + 1))
+
+    return F.translate(F.when(F.array_contains(keys, key), _on_tokens(text, edited)).otherwise(spliced), "\r\n", "  ")
+
+
+def member_kinds(text: Column, keys: Column) -> Column:
+    """Each top-level key of a valid log with its value's kind: ``array<struct<key, kind>>``.
+
+    ``keys`` are the log's top-level keys in order, none repeated.
+    """
+    name = lambda v: F.regexp_extract(kind(v), "^[A-Z]+", 0)
+    named = lambda kinds, of: F.coalesce(F.element_at(F.create_map(*(F.lit(x) for pair in kinds.items() for x in pair)), of), F.lit("number"))
+    parsed = F.map_entries(F.from_json(text, "map<string,variant>", STRICT))
+    quick = F.transform(parsed, lambda e: F.struct(e["key"].alias("key"), named(VARIANT_KINDS, name(e["value"])).alias("kind")))
+
+    def searched(tokens: Column, places: Column) -> Column:
+        first = lambda start: F.left(F.ltrim(F.array_join(F.slice(tokens, start + 1, 2), "")), F.lit(1))
+        kinds = F.transform(places["starts"], lambda start: named(KINDS, first(start)))
+        return F.zip_with(keys, kinds, lambda key, kind: F.struct(key.alias("key"), kind.alias("kind")))
+
+    # Variants refuse nested objects that repeat a key.
+    return F.coalesce(quick, _on_tokens(text, searched))

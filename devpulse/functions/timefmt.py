@@ -6,7 +6,8 @@ arithmetic only, and other zones go through ``convert_timezone`` on a
 ``TIMESTAMP_NTZ``, which no session setting shifts.
 
 Any 64-bit ``ts`` is safe: instants outside the years 1 to 9999, such as
-nanoseconds sent as milliseconds, have a NULL date.
+nanoseconds sent as milliseconds, have a NULL date. On other clocks than UTC's, so do those
+within a day of either end.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
-# Milliseconds of 0001-01-02 and 9999-12-31, so that no time zone leaves those years.
-FIRST_MS = -719_161 * MS_PER_DAY
-LAST_MS = 2_932_896 * MS_PER_DAY
+# The first and the last millisecond of the years 1 to 9999, in UTC.
+FIRST_MS = -719_162 * MS_PER_DAY
+LAST_MS = 2_932_897 * MS_PER_DAY - 1
 
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -53,7 +54,8 @@ def utc_hour(ms: Column) -> Column:
 
 def wall_clock(ms: Column, tz: str) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` of an epoch-ms instant in IANA zone ``tz``."""
-    utc_wall = F.timestamp_add("MILLISECOND", datable(ms), F.expr(_NTZ_EPOCH))
+    inner = F.when(ms.between(FIRST_MS + MS_PER_DAY, LAST_MS - MS_PER_DAY), ms)
+    utc_wall = F.timestamp_add("MILLISECOND", inner, F.expr(_NTZ_EPOCH))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 

@@ -2,7 +2,7 @@
 
 An upload is a form body with its receive time. Its log is the URL-decoded
 ``logString`` parameter; a log is accepted when it is a JSON object with no
-repeated key that can be stamped. Accepted logs are stamped with ``ts`` = receive time in epoch
+repeated top-level key. Accepted logs are stamped with ``ts`` = receive time in epoch
 milliseconds and routed to the startup topic when ``type`` is exactly
 ``"startup"``, otherwise to the event topic. Every step is a narrow projection,
 so collecting never shuffles; only "count each upload once" needs a shuffle on
@@ -53,9 +53,7 @@ def classify(uploads: DataFrame) -> DataFrame:
     """
     df = extract_payload(uploads).withColumn("keys", jsonlog.object_keys(F.col("payload")))
     ts = timefmt.epoch_ms(F.col("received_at"))
-    stamped = jsonlog.with_member(F.col("payload"), F.col("keys"), "ts", ts.cast("string"))
-    usable = jsonlog.no_repeats(F.col("keys")) & (~F.array_contains("keys", "ts") | stamped.isNotNull())
-    df = df.withColumn("log", F.when(usable, jsonlog.members(F.col("payload"))))
+    df = df.withColumn("log", F.when(jsonlog.no_repeats(F.col("keys")), jsonlog.members(F.col("payload"))))
     log_type = jsonlog.member_text(F.col("log"), "type")
     # Only a JSON string reads as the text "startup"; numbers, objects and
     # booleans never do, so comparing the text is exact.

@@ -1,10 +1,14 @@
 """Running daily-active figures from the startup stream, with Spark-managed state.
 
-``dedup_daily`` emits each device once per UTC day. Its state is keyed by
-(log_date, mid) and evicted once the event-time watermark, which trails the
-largest ``ts`` seen by ``delay``, passes a key's time: the state stays bounded
-however long the stream runs. Records behind the watermark are dropped, so the
-delay must exceed the longest day plus the usual delivery lag (26 hours).
+``dedup_daily`` emits each device once per UTC day, in two steps. The first deals a
+device's records over several tasks and lets each pass one on, so that a device that sends
+much of the stream doesn't fill one task; the second keeps one of those few.
+
+State is evicted once the event-time watermark, which trails the largest event time seen by
+``delay``, passes a key's time: it stays bounded however long the stream runs. Records behind the
+watermark are dropped, so the delay must exceed the longest day plus the usual delivery lag
+(26 hours). A record's event time is its ``ts``, but never later than its arrival at the broker:
+one wrong clock that is years ahead would otherwise push the watermark past all later records.
 
 The live counts chain a streaming aggregation onto the deduplicated stream
 and emit updated counts every trigger. ``approx_dau`` keeps one theta sketch
@@ -22,22 +26,27 @@ from devpulse.operators import decode, topics
 from devpulse.operators.dedup import DEVICE_DAY
 
 DEDUP_DELAY = "26 hours"
+#: Tasks that a device's records of one day are dealt over.
+SALTS = 16
 
 
 def valid_startup_stream(records: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Decoded valid startups of a record stream, with ``event_time`` from ``ts``."""
+    """Decoded valid startups of a record stream, with ``event_time``: ``ts`` or the arrival, whichever is earlier."""
     startups = decode.valid_startups(records, tz).where(F.col("log_date").isNotNull())
-    return startups.withColumn("event_time", F.timestamp_millis(timefmt.datable(F.col("ts"))))
+    return startups.withColumn("event_time", F.least(F.timestamp_millis(timefmt.datable(F.col("ts"))), F.col("kafka_ts")))
 
 
 def dedup_daily(startups: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each (log_date, mid) once, from the first of its records to arrive.
+    """Each (log_date, mid) once, from one of its first records to arrive.
 
     ``dropDuplicatesWithinWatermark`` evicts a key once the watermark passes its
     event time; plain ``dropDuplicates`` would keep every key forever because
-    the event time is not part of the key.
+    the event time is not part of the key. A date that lies in the future of all its records
+    can be emitted again when more of them follow after its key was evicted.
     """
-    return startups.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(DEVICE_DAY)
+    salted = startups.withColumn("_salt", F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(SALTS)))
+    some = salted.withWatermark("event_time", delay).dropDuplicatesWithinWatermark([*DEVICE_DAY, "_salt"])
+    return some.dropDuplicatesWithinWatermark(DEVICE_DAY).drop("_salt")
 
 
 def live_day_counts(startups: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:

@@ -171,3 +171,35 @@ def test_reports_read_only_the_dates_that_matter(spark, tmp_path):
     actives(spark, 3, 5).write.parquet(str(tmp_path / "active_devices.parquet"))
     plan = reports.realtime_total_json(spark, str(tmp_path), "2024-01-02")._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan and "LessThanOrEqual(log_date,2024-01-02)" in plan
+
+
+@pytest.mark.parametrize("number", ["NaN", "-Infinity", "Infinity", "01"])
+def test_only_json_numbers_count(spark, number):
+    assert decode.check(records(spark, [f'{{"mid":"m","ts":1,"x":{number}}}'])).first().reason == "bad_json"
+    assert collect.classify(uploads(spark, [f'{{"mid":"m","x":{number}}}'])).first().outcome == "bad_json"
+
+
+LONG = "1234567890" * 5
+
+
+@pytest.mark.parametrize(
+    ("log", "stamped"),
+    [
+        (f'{{"x":{{"ts":1}},"n":{LONG},"ts":2}}', f'{{"x":{{"ts":1}},"n":{LONG},"ts":7}}'),
+        (f'{{"x":{{"ts":1,"ts":3}},"n":{LONG},"ts":[{{"ts":","}},2],"s":"\\"ts\\":1"}}', f'{{"x":{{"ts":1,"ts":3}},"n":{LONG},"ts":7,"s":"\\"ts\\":1"}}'),
+        ('{"a":"ts","\\u0074s":null}', '{"a":"ts","\\u0074s":7}'),
+        ('{"ts":{"a":[1,{}]},"e":{},"z":[]}', '{"ts":7,"e":{},"z":[]}'),
+        ('{"ts":"' + "\\\\é" * 20_000 + '","k":1}', '{"ts":7,"k":1}'),
+    ],
+)
+def test_stamping_finds_the_outer_value_among_any_others(spark, log, stamped):
+    row = collect.collect(uploads(spark, [log])).select(F.regexp_replace("value", str(GOOD_TS), "7")).collect()
+    assert [r[0] for r in row] == [stamped]
+
+
+def test_first_and_last_day_have_dates(spark):
+    first, last = timefmt.FIRST_MS, timefmt.LAST_MS
+    df = spark.createDataFrame([(first - 1,), (first,), (last,), (last + 1,)], "ts long")
+    rows = df.select(timefmt.local_date(F.col("ts")), timefmt.utc_hour(F.col("ts")), timefmt.local_date(F.col("ts"), "Asia/Tokyo")).collect()
+    assert [r[0] for r in rows] == [None, "0001-01-01", "9999-12-31", None]
+    assert [r[1] for r in rows[1:3]] == ["00", "23"] and all(r[2] is None for r in rows)
