@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions import form, jsonlog, timefmt
-from devpulse.schemas import EVENT_TOPIC, STARTUP_TOPIC
+from devpulse.schemas import EVENT_TOPIC, STARTUP_TEXT_FIELDS, STARTUP_TOPIC
 
 # Outcomes of an upload. The last three are reject reasons, tested in this order.
 STARTUP = "startup"
@@ -79,6 +79,23 @@ def classify(uploads: DataFrame) -> DataFrame:
     )
 
 
+def from_archive(archived: DataFrame) -> DataFrame:
+    """Archived logs (``upload_id, log_date, line``) with the columns of ``classify`` and ``stamp`` that later steps use."""
+    df = archived.withColumn("log", jsonlog.members(F.col("line")))
+    log_type = jsonlog.member_text(F.col("log"), "type")
+    is_startup = F.coalesce(log_type == "startup", F.lit(False))
+    return df.select(
+        "upload_id",
+        "log_date",
+        F.col("line").alias("value"),
+        "log",
+        F.when(is_startup, STARTUP).otherwise(EVENT).alias("outcome"),
+        F.when(is_startup, STARTUP_TOPIC).otherwise(EVENT_TOPIC).alias("topic"),
+        log_type.alias("log_type"),
+        jsonlog.integer(jsonlog.field(F.col("log"), "ts")).alias("ts"),
+    )
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("topic").isNotNull())
 
@@ -108,6 +125,25 @@ def collect(uploads: DataFrame) -> DataFrame:
     )
 
 
+def startup_rows(classified: DataFrame) -> DataFrame:
+    """Accepted startups with a non-empty string ``mid`` as serving-table rows,
+    dated by receive time; ``kafka_partition``/``kafka_offset`` stand in as the
+    upload id for tie-breaks."""
+    log = F.col("log")
+    mid = jsonlog.string_or_null(jsonlog.field(log, "mid"))
+    rows = classified.where(F.col("outcome") == STARTUP).select(
+        mid.alias("mid"),
+        *[jsonlog.member_text(log, c).alias(c) for c in STARTUP_TEXT_FIELDS],
+        "log_type",
+        "ts",
+        "log_date",
+        timefmt.utc_hour(F.col("ts")).alias("log_hour"),
+        F.lit(0).alias("kafka_partition"),
+        F.col("upload_id").alias("kafka_offset"),
+    )
+    return rows.where(F.col("mid").isNotNull() & (F.col("mid") != ""))
+
+
 def audit(classified: DataFrame) -> DataFrame:
     """Uploads per UTC day and outcome, each ``upload_id`` counted once.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.functions import jsonlog
@@ -33,8 +33,9 @@ def stamp_receive_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accepted = ops.accepted(classify_uploads(spark, tables_dir))
-    return accepted.select("upload_id", "log_type", "topic")
+    """``upload_id, log_type, topic`` of accepted uploads; copies are dropped after the long bodies are."""
+    accepted = ops.accepted(ops.classify(read_log_uploads(spark, tables_dir).select("upload_id", "received_at", "body")))
+    return accepted.select("upload_id", "log_type", "topic").distinct()
 
 
 def collect_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,25 +45,32 @@ def collect_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.audit(classified).select("log_date", "outcome", "uploads")
 
 
-def run_collect(uploads: DataFrame, archive_path: str, topics_path: str, quarantine_path: str) -> None:
+def run_collect(
+    uploads: DataFrame, archive_path: str, topics_path: str, quarantine_path: str, load: str | None = None
+) -> None:
     """Stamp, archive and route captured uploads; quarantine bad ones.
 
     The classified uploads are checkpointed once, then feed the three sinks
-    without being recomputed. Every sink is idempotent for a rerun of the same
-    input: archive dates are replaced, topic files skip stored upload ids and
-    the quarantine replaces the dates it holds.
+    without being recomputed. ``load`` names the input, by default after the upload ids that it holds.
+    A rerun of a load replaces or completes what it wrote, whatever it had reached; other loads of the
+    same days stay, and uploads that they have brought already are left out.
     """
+    spark = uploads.sparkSession
     classified = ops.classify(ops.one_per_upload(uploads))
     staged = ops.stamp(classified).select(
-        "upload_id", "outcome", "topic", "log_date", "value", "body"
+        "upload_id", F.col("outcome").alias("reason"), "topic", "log_date", "value", "body"
     ).checkpoint(eager=True)
+    if load is None:
+        count, total = staged.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("upload_id"), F.lit(1 << 40)))).first()
+        load = f"{count}-{total or 0:x}"
+    dates = [date for (date,) in staged.select("log_date").distinct().collect()]
+    others = stores.collected_elsewhere(spark, topics_path, quarantine_path, dates, load)
+    staged = staged.join(others, ["log_date", "upload_id"], "left_anti").checkpoint(eager=True)
     logs = staged.where(F.col("topic").isNotNull())
-    stores.archive_logs(logs, archive_path)
-    stores.append_topic_files(logs, topics_path)
-    bad = staged.where(F.col("topic").isNull()).select(
-        "upload_id", F.col("outcome").alias("reason"), "body", "log_date"
-    )
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(
+    stores.archive_logs(logs, archive_path, load)
+    stores.append_topic_files(logs, topics_path, load)
+    bad = staged.where(F.col("topic").isNull()).select("upload_id", "reason", "body", "log_date", F.lit(load).alias("load"))
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "load").parquet(
         quarantine_path
     )
 
@@ -78,27 +86,21 @@ def collect_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish stamped logs to topic files and read back ``upload_id, topic, value``."""
     path = work_dir(spark, "topics")
-    logs = ops.collect(ops.one_per_upload(read_log_uploads(spark, tables_dir)))
-    stores.append_topic_files(logs, path)
+    stores.append_topic_files(stamped_logs(spark, tables_dir).checkpoint(eager=True), path)
     return stores.read_topic_files(spark, path).select("upload_id", "topic", "value")
 
 
-def archive_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive stamped logs by UTC day and read the archive back as ``upload_id, log_date, line``.
+def stamped_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``upload_id, topic, log_date, value`` of every accepted upload."""
+    logs = ops.collect(ops.one_per_upload(read_log_uploads(spark, tables_dir)))
+    return logs.select("upload_id", "topic", "log_date", "value")
 
-    The archive holds only log lines, so upload ids are matched back on
-    (log_date, line); identical lines are paired off by their rank.
-    """
+
+def archive_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive stamped logs by UTC day and read the archive back as ``upload_id, log_date, line``."""
     path = work_dir(spark, "archive")
-    logs = ops.collect(ops.one_per_upload(read_log_uploads(spark, tables_dir)))
-    stores.archive_logs(logs, path)
-    lines = stores.read_archive(spark, path)
-    key = ["log_date", "line"]
-    ranked_lines = lines.withColumn("_n", F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(1))))
-    ranked_logs = logs.select("upload_id", "log_date", F.col("value").alias("line")).withColumn(
-        "_n", F.row_number().over(Window.partitionBy(*key).orderBy("upload_id"))
-    )
-    return ranked_lines.join(ranked_logs, [*key, "_n"]).select("upload_id", "log_date", "line")
+    stores.archive_logs(stamped_logs(spark, tables_dir), path)
+    return stores.read_archive(spark, path)
 
 
 def dau_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +146,7 @@ j AS (
               THEN payload::JSON END AS log
   FROM d
 )
-SELECT upload_id, body, payload, log,
+SELECT upload_id, body, payload, log, epoch_us(received_at) // 1000 AS ts,
        CASE WHEN raw IS NULL THEN 'no_log_param'
             WHEN payload IS NULL THEN 'bad_encoding'
             WHEN log IS NULL THEN 'bad_json'

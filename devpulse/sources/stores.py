@@ -8,20 +8,20 @@ partition, and a write touches only the dates present in its input:
   are rewritten, with dynamic partition overwrite;
 - seen sets (``set_key=<key>/`` Parquet of ``mid``): append only members not yet
   stored;
-- raw archive (``log_date=<d>/`` text, one JSON log per line): touched dates are
-  replaced, so a rerun does not double them;
+- raw archive (``log_date=<d>/load=<l>/`` text, a line for each log: its upload id, a tab, and the
+  log as JSON): a rerun of a load replaces what it wrote, and other loads of the same day stay;
 - topic files (``topic=<t>/log_date=<d>/`` Parquet): an offline stand-in for the
-  log topics, holding ``upload_id``, a NULL ``key`` and ``value`` per record;
+  log topics, holding ``upload_id``, a NULL ``key``, ``value`` and the ``load`` that added it per record;
   appends skip upload ids already stored.
 
 Overwrites are not transactional: allow one writer per store. A date damaged by
-a crash during its commit can be rebuilt from the raw archive.
+a crash during its commit can be rebuilt from the raw archive (``devpulse.plans.replay``).
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,10 +42,12 @@ TOPIC_STORE = T.StructType(
         T.StructField("upload_id", T.LongType()),
         T.StructField("key", T.BinaryType()),
         T.StructField("value", T.StringType()),
+        T.StructField("load", T.StringType()),
         T.StructField("topic", T.StringType()),
         T.StructField("log_date", T.StringType()),
     ]
 )
+COLLECTED = T.StructType([T.StructField(c, T.LongType() if c == "upload_id" else T.StringType()) for c in ("upload_id", "load", "log_date")])
 ARCHIVE = T.StructType([T.StructField("value", T.StringType()), T.StructField("log_date", T.StringType())])
 
 
@@ -59,6 +61,11 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parq
         return spark.createDataFrame([], schema)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text, as ``value``, that were written to ``path``; none before the first write."""
+    return _read(spark, path, T.StructType([T.StructField("value", T.StringType())]), fmt="text")
+
+
 def _write(
     df: DataFrame, path: str, partition_by: list[str], mode: str, fmt: str = "parquet", replaced: str = "dynamic"
 ) -> None:
@@ -221,30 +228,56 @@ def mark_seen(
     _write(rows, path, ["set_key"], "append")
 
 
+def replace_partitions(rows: DataFrame, path: str, partition: str, values: list[str]) -> None:
+    """Make ``rows``, a stored table, all that the partitions named by ``values`` hold; those without rows become empty."""
+    _write(rows, path, [partition], "overwrite")
+    empty = rows.drop(partition).limit(0)
+    for value in set(values) - {v for (v,) in _partition_values(rows, [partition])}:
+        empty.write.mode("overwrite").parquet(f"{path}/{partition}={value.replace(':', '%3A')}")
+
+
 # Raw archive --------------------------------------------------------------
 
 
-def archive_logs(logs: DataFrame, path: str) -> None:
-    """Write ``value`` as JSON lines split by ``log_date``, replacing those dates."""
-    _write(logs.select("value", "log_date"), path, ["log_date"], "overwrite", fmt="text")
+def archive_line(upload_id: Column, value: Column) -> Column:
+    return F.concat(upload_id.cast("string"), F.lit("\t"), value)
+
+
+def archive_logs(logs: DataFrame, path: str, load: str = "all") -> None:
+    """Write ``upload_id`` and ``value`` as lines split by ``log_date``, in place of those that the same ``load`` wrote."""
+    lines = logs.select(archive_line(F.col("upload_id"), F.col("value")).alias("value"), "log_date", F.lit(load).alias("load"))
+    _write(lines, path, ["log_date", "load"], "overwrite", fmt="text")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived lines as ``log_date, line``."""
-    return _read(spark, path, ARCHIVE, fmt="text").select("log_date", F.col("value").alias("line"))
+def read_archive(spark: SparkSession, path: str, dates: list[str] | None = None) -> DataFrame:
+    """Archived logs as ``upload_id, log_date, line``, of ``dates`` only if given."""
+    if dates is None:
+        lines = _read(spark, path, ARCHIVE, fmt="text")
+    else:
+        lines = read_partitions(spark, path, ARCHIVE, ["log_date"], [(d,) for d in dates], fmt="text")
+    parts = F.split("value", "\t", 2)
+    return lines.select(parts[0].cast("long").alias("upload_id"), "log_date", parts[1].alias("line"))
+
+
+def archived_dates(spark: SparkSession, path: str) -> list[str]:
+    """The dates that the archive holds, from its folders' names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folders = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(at)
+    names = [str(folder.getPath().getName()) for folder in folders]
+    return sorted(name.removeprefix("log_date=") for name in names if name.startswith("log_date="))
 
 
 # Topic files --------------------------------------------------------------
 
 
-def append_topic_files(records: DataFrame, path: str) -> None:
-    """Append ``upload_id, topic, log_date, value`` records without a key.
+def append_topic_files(records: DataFrame, path: str, load: str | None = None) -> None:
+    """Append ``upload_id, topic, log_date, value`` records without a key; ``load`` names what added them.
 
     Records whose ``upload_id`` is already stored in the same topic and date
-    are skipped, so rewriting the same input adds nothing.
+    are skipped, so rewriting the same input adds nothing. ``records`` are read twice and should be a stored table.
     """
     spark = records.sparkSession
-    rows = records.select("upload_id", F.lit(None).cast("binary").alias("key"), "value", "topic", "log_date")
+    rows = records.withColumns({"key": F.lit(None).cast("binary"), "load": F.lit(load).cast("string")})
     touched = _partition_values(rows, ["topic", "log_date"])
     stored = read_partitions(spark, path, TOPIC_STORE, ["topic", "log_date"], touched)
     fresh = rows.join(stored.select("topic", "log_date", "upload_id"), ["topic", "log_date", "upload_id"], "left_anti")
@@ -252,5 +285,13 @@ def append_topic_files(records: DataFrame, path: str) -> None:
 
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
-    """Stored topic records: ``upload_id, key, value, topic, log_date``."""
+    """Stored topic records: ``upload_id, key, value, load, topic, log_date``."""
     return _read(spark, path, TOPIC_STORE)
+
+
+def collected_elsewhere(spark: SparkSession, topics: str, quarantine: str, dates: list[str], load: str) -> DataFrame:
+    """``log_date`` and ``upload_id`` of what other loads than ``load`` have published or set aside on ``dates``."""
+    places = [(topic, date) for topic in (schemas.STARTUP_TOPIC, schemas.EVENT_TOPIC) for date in dates]
+    published = read_partitions(spark, topics, COLLECTED, ["topic", "log_date"], places).select(*COLLECTED.names)
+    rejected = read_partitions(spark, quarantine, COLLECTED, ["log_date"], [(d,) for d in dates]).select(*COLLECTED.names)
+    return published.unionByName(rejected).where(~F.col("load").eqNullSafe(F.lit(load))).select("log_date", "upload_id")

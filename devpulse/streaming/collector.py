@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from devpulse.functions import jsonlog, timefmt
+from devpulse.functions import timefmt
 from devpulse.operators import collect as ops
 from devpulse.operators import dedup
-from devpulse.schemas import ACTIVE_COLUMNS, ACTIVE_DEVICES, EVENT_TOPIC, STARTUP_TEXT_FIELDS, STARTUP_TOPIC
+from devpulse.schemas import ACTIVE_COLUMNS, ACTIVE_DEVICES, EVENT_TOPIC, STARTUP_TOPIC
 from devpulse.session import checkpoint_root
 from devpulse.sources import stores
 from devpulse.streaming.common import read_batch, staged, start, write_batch
@@ -64,7 +64,8 @@ def stage_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
 def write_collected(classified: DataFrame, batch_id: int, root: str) -> None:
     """Write one batch of stamped, classified uploads to archive, topics and quarantine."""
     logs = ops.accepted(classified)
-    write_batch(logs.select("value", "log_date"), batch_id, f"{root}/archive", ["log_date"], fmt="text")
+    lines = logs.select(stores.archive_line(F.col("upload_id"), F.col("value")).alias("value"), "log_date")
+    write_batch(lines, batch_id, f"{root}/archive", ["log_date"], fmt="text")
     write_batch(
         logs.select("upload_id", F.lit(None).cast("binary").alias("key"), "value", "topic", "log_date"),
         batch_id,
@@ -99,25 +100,6 @@ def run_collect(
     return start(uploads, f"{root}/checkpoint", trigger, foreach_batch=each)
 
 
-def startup_rows(classified: DataFrame) -> DataFrame:
-    """Accepted startups with a non-empty string ``mid`` as serving-table rows,
-    dated by receive time; ``kafka_partition``/``kafka_offset`` stand in as the
-    upload id for tie-breaks."""
-    log = F.col("log")
-    mid = jsonlog.string_or_null(jsonlog.field(log, "mid"))
-    rows = classified.where(F.col("outcome") == ops.STARTUP).select(
-        mid.alias("mid"),
-        *[jsonlog.member_text(log, c).alias(c) for c in STARTUP_TEXT_FIELDS],
-        "log_type",
-        "ts",
-        "log_date",
-        timefmt.utc_hour(F.col("ts")).alias("log_hour"),
-        F.lit(0).alias("kafka_partition"),
-        F.col("upload_id").alias("kafka_offset"),
-    )
-    return rows.where(F.col("mid").isNotNull() & (F.col("mid") != ""))
-
-
 def run_uploads_to_active(uploads: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Start collector and daily-active job as one stream; stores under ``root``
     (``DauPaths(root)`` for the serving table and seen sets)."""
@@ -128,7 +110,7 @@ def run_uploads_to_active(uploads: DataFrame, root: str, trigger: dict | None =
         spark = batch.sparkSession
         classified = stage_batch(batch, batch_id, root)
         write_collected(classified, batch_id, root)
-        startups = startup_rows(classified)
+        startups = ops.startup_rows(classified)
         dates = [r[0] for r in startups.select("log_date").distinct().collect()]
         seen = stores.seen_store_pairs(spark, paths.seen, dates, before_batch=batch_id)
         fresh = dedup.drop_seen(dedup.first_startups(startups), seen).select(*ACTIVE_COLUMNS)
