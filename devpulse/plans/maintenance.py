@@ -86,16 +86,17 @@ def rebuild_seen_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_serving_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repair the stored serving table and seen sets after crashes and wrong clocks, and return the table."""
+    """Repair the stored serving table and seen sets after crashes and wrong clocks, and return the table.
+
+    The repaired stores are a new version; a crash on the way leaves the old one in use.
+    """
     root = work_dir(spark, "repair")
     actives, seen = f"{root}/actives", f"{root}/seen"
     load_actives_store(spark, tables_dir, actives)
     load_seen_store(spark, tables_dir, seen)
     stored = stores.read_actives(spark, actives)
-    stores.replace_stores(
-        repair.repaired(stored, stores.read_seen_store(spark, seen), first_startup_rows(spark, tables_dir)), actives, seen
-    )
-    return stores.read_actives(spark, actives)
+    repaired = repair.repaired(stored, stores.read_seen_store(spark, seen), first_startup_rows(spark, tables_dir))
+    return stores.read_actives(spark, f"{stores.publish_version(repaired, root)}/{stores.ACTIVES}")
 
 
 def run_backfill(startup_rows: DataFrame, actives_path: str, seen_path: str) -> DataFrame:

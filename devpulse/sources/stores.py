@@ -51,6 +51,10 @@ COLLECTED = T.StructType([T.StructField(c, T.LongType() if c == "upload_id" else
 ARCHIVE = T.StructType([T.StructField("value", T.StringType()), T.StructField("log_date", T.StringType())])
 
 
+#: A version's tables, and the marker that is written last.
+ACTIVES, SEEN, READY = "active_devices.parquet", "seen", "ready"
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a store with its schema; an empty frame when nothing was written yet."""
     try:
@@ -66,17 +70,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, T.StructType([T.StructField("value", T.StringType())]), fmt="text")
 
 
-def _write(
-    df: DataFrame, path: str, partition_by: list[str], mode: str, fmt: str = "parquet", replaced: str = "dynamic"
-) -> None:
-    """Write into partition folders; ``overwrite`` replaces only those that ``df`` holds, or
-    the whole store with ``replaced="static"``.
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders and files at ``path``; none if it isn't there."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(status.getPath().getName()) for status in system.listStatus(at)] if system.exists(at) else []
+
+
+def folder_numbers(spark: SparkSession, path: str, name: str, finished: bool = False) -> list[int]:
+    """The numbers n of the folders ``name=n`` at ``path``; with ``finished``, only of those whose write was completed."""
+    found = [folder for folder in folder_names(spark, path) if folder.startswith(f"{name}=")]
+    if finished:
+        found = [folder for folder in found if "_SUCCESS" in folder_names(spark, f"{path}/{folder}")]
+    return sorted(int(folder.partition("=")[2]) for folder in found)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str], mode: str, fmt: str = "parquet") -> None:
+    """Write into partition folders; ``overwrite`` replaces only those that ``df`` holds.
 
     Rows are first gathered by partition, in tasks of even size, so that a day gets few
     files and a large day is still written by many tasks.
     """
     gathered = df.hint("rebalance", *partition_by)
-    writer = gathered.write.mode(mode).option("partitionOverwriteMode", replaced).partitionBy(*partition_by)
+    writer = gathered.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.format(fmt).save(path)
 
 
@@ -114,15 +130,27 @@ def save_actives(df: DataFrame, path: str) -> None:
     _write(df.select(*schemas.ACTIVE_COLUMNS), path, ["log_date"], "overwrite")
 
 
-def replace_stores(actives: DataFrame, actives_path: str, seen_path: str) -> None:
-    """Make ``actives`` the whole serving table, and its device-days the whole seen sets.
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest finished version at ``root``, None before the first."""
+    finished = [n for n in folder_numbers(spark, root, "version") if folder_names(spark, f"{root}/version={n}/{READY}")]
+    return f"{root}/version={finished[-1]}" if finished else None
+
 
-    The rows are checkpointed first, so they may come from the stores that they replace.
+def publish_version(actives: DataFrame, root: str) -> str:
+    """Write ``actives`` as a whole serving table, and its device-days as the seen sets, to a new version at ``root``.
+
+    Readers go on with the version before until both are complete, and with it for good if the
+    write fails, so ``actives`` may come from there. Returns the new version's folder; tables lie in it
+    as ``active_devices.parquet`` and ``seen``.
     """
-    rows = actives.select(*schemas.ACTIVE_COLUMNS).checkpoint(eager=True)
-    _write(rows, actives_path, ["log_date"], "overwrite", replaced="static")
+    spark = actives.sparkSession
+    folder = f"{root}/version={max(folder_numbers(spark, root, 'version'), default=-1) + 1}"
+    _write(actives.select(*schemas.ACTIVE_COLUMNS), f"{folder}/{ACTIVES}", ["log_date"], "overwrite")
+    rows = read_actives(spark, f"{folder}/{ACTIVES}")
     sets = rows.select("mid", F.lit(None).cast("long").alias("added_by"), day_key(F.col("log_date")).alias("set_key"))
-    _write(sets.distinct(), seen_path, ["set_key"], "overwrite", replaced="static")
+    _write(sets.distinct(), f"{folder}/{SEEN}", ["set_key"], "overwrite")
+    spark.createDataFrame([(folder,)], "value string").coalesce(1).write.text(f"{folder}/{READY}")
+    return folder
 
 
 def upsert_actives(
@@ -261,9 +289,7 @@ def read_archive(spark: SparkSession, path: str, dates: list[str] | None = None)
 
 def archived_dates(spark: SparkSession, path: str) -> list[str]:
     """The dates that the archive holds, from its folders' names."""
-    at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folders = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(at)
-    names = [str(folder.getPath().getName()) for folder in folders]
+    names = folder_names(spark, path)
     return sorted(name.removeprefix("log_date=") for name in names if name.startswith("log_date="))
 
 

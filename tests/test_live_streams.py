@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from devpulse import schemas
+from devpulse.sources import stores
 from devpulse.sources.topics import read_topic_folder
-from devpulse.streaming import live
+from devpulse.streaming import firsts, live, merged
 from devpulse.streaming.common import latest_per_key, read_batches, run_to_end, start, write_batch
 
 NOON = 1_704_196_800_000  # 2024-01-02 12:00 UTC
@@ -46,3 +48,66 @@ def test_a_clock_years_ahead_drops_no_later_device(spark, tmp_path):
     updates = read_batches(spark, str(tmp_path / "updates"), spark.createDataFrame([], "log_date string, dau long").schema)
     got = {r.log_date: r.dau for r in latest_per_key(updates, ["log_date"]).collect()}
     assert got == {"2024-01-02": 4, "2024-01-03": 2, "2027-01-01": 1}
+
+
+def test_first_startups_move_back_and_survive_merges_and_restarts(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "job")
+    known = spark.createDataFrame([("old", NOON - 50 * 24 * HOUR, "x"), ("a", NOON, "z"), ("far", 2**62, "x")], "mid string, ts long, ch string")
+    steps = [
+        [startup("a", NOON, ch="m"), startup("a", NOON), startup("b", NOON, ch=5), startup("", NOON), startup("c", 2**62)],
+        [startup("b", NOON, ch=5), startup("old", NOON, ch="y"), {"mid": "d", "ts": "5"}],
+        [startup("b", NOON - 24 * HOUR), startup("a", NOON + HOUR, ch="a")],
+        [startup("e", NOON, ch="q")],
+        [startup("e", NOON - 30 * 24 * HOUR, ch="r")],
+    ]
+    for i, logs in enumerate(steps):
+        arrive(spark, source, [(NOON, log) for log in logs], offset=10 * i)
+        run_to_end(firsts.run_first_startups(read_topic_folder(spark, source), root, known, NOW, every=2))
+    got = {r.mid: (r.first_ts, r.first_date, r.ch) for r in firsts.read_first_startups(spark, root).collect()}
+    assert got == {
+        "old": (NOON - 50 * 24 * HOUR, "2023-11-13", "x"),
+        "a": (NOON, "2024-01-02", "m"),
+        "b": (NOON - 24 * HOUR, "2024-01-01", None),
+        "e": (NOON - 30 * 24 * HOUR, "2023-12-03", "r"),
+    }
+    counts = {r.log_date: r.new_devices for r in firsts.new_devices_by_date(spark, root).collect()}
+    assert counts == {date: 1 for _, date, _ in got.values()}
+
+
+def total(rows):
+    return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+
+def test_merged_tables_list_few_files_and_show_a_replay_what_was_before_it(spark, tmp_path, monkeypatch):
+    schema = spark.createDataFrame([], "k string, n long").schema
+    table = merged.MergedTable(str(tmp_path / "t"), schema, total, every=5)
+    table.seed(spark.createDataFrame([("a", 1000)], schema))
+    for batch in range(23):
+        table.add(spark.createDataFrame([("a", 1 << batch % 8)], schema).coalesce(1), batch)
+    sums = lambda upto: 1000 + sum(1 << b % 8 for b in range(upto))
+    value = lambda before=None: table.read(spark, before).first().n
+    assert value() == sums(23) and len(table.read(spark).inputFiles()) <= 5
+    # Batch 19 ended a run and is merged; a replay of it still finds the table as it was.
+    assert [value(batch) for batch in (0, 19, 20, 22)] == [sums(0), sums(19), sums(20), sums(22)]
+    table.add(spark.createDataFrame([("a", 1 << 19 % 8)], schema).coalesce(1), 19)
+    assert value() == sums(23)
+    # A merge that was stopped has no marker, so its folder counts for nothing.
+    (tmp_path / "t/base/run=3/_SUCCESS").unlink()
+    assert value() == sums(23)
+
+
+def test_a_failed_repair_leaves_the_old_version_in_use(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("a", "2024-01-02"), ("b", "2024-01-03")], "mid string, log_date string")
+    rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schemas.ACTIVE_DEVICES if f.name not in rows.columns})
+    root = str(tmp_path / "stores")
+    assert stores.current_version(spark, root) is None
+    first = stores.publish_version(rows, root)
+    old = stores.read_actives(spark, f"{first}/{stores.ACTIVES}")
+    with monkeypatch.context() as patch:
+        patch.setattr(stores, "read_actives", lambda *_: 1 / 0)  # fails between the table and the seen sets
+        with pytest.raises(ZeroDivisionError):
+            stores.publish_version(old.where("mid = 'a'"), root)
+    assert stores.current_version(spark, root) == first and old.count() == 2
+    second = stores.publish_version(old.where("mid = 'a'"), root)
+    assert stores.current_version(spark, root) == second != first
+    assert stores.seen_store_pairs(spark, f"{second}/{stores.SEEN}").collect() == [("2024-01-02", "a")]
