@@ -148,21 +148,22 @@ def table_report(actives: DataFrame) -> DataFrame:
     )
 
 
+def _both_metrics(actives: DataFrame, date: str) -> DataFrame:
+    """``dau`` and ``new_devices`` of one date, from one scan of the dates up to it; one row."""
+    days = actives.where(F.col("log_date") <= date).groupBy("mid").agg(
+        F.min("log_date").alias("first"), F.max("log_date").alias("last")
+    )
+    known = days.where(F.col("mid").isNotNull())
+    return known.agg(F.count_if(F.col("last") == date).alias("dau"), F.count_if(F.col("first") == date).alias("new_devices"))
+
+
 def realtime_total(actives: DataFrame, date: str) -> DataFrame:
     """``position, id, name, value``: the metric list for one date, stacked."""
-    dau = dau_total(actives, date).select(
-        F.lit(1).alias("position"),
-        F.lit(DAU_METRIC[0]).alias("id"),
-        F.lit(DAU_METRIC[1]).alias("name"),
-        F.col("dau").alias("value"),
+    metric = lambda place, names, value: F.struct(
+        F.lit(place).alias("position"), F.lit(names[0]).alias("id"), F.lit(names[1]).alias("name"), F.col(value).alias("value")
     )
-    new = new_devices(actives, date).select(
-        F.lit(2).alias("position"),
-        F.lit(NEW_MID_METRIC[0]).alias("id"),
-        F.lit(NEW_MID_METRIC[1]).alias("name"),
-        F.col("new_devices").alias("value"),
-    )
-    return dau.unionByName(new)
+    listed = F.array(metric(1, DAU_METRIC, "dau"), metric(2, NEW_MID_METRIC, "new_devices"))
+    return _both_metrics(actives, date).select(F.inline(listed))
 
 
 def metric_list_json(dau: Column, new: Column) -> Column:
@@ -176,10 +177,7 @@ def metric_list_json(dau: Column, new: Column) -> Column:
 
 def realtime_total_json(actives: DataFrame, date: str) -> DataFrame:
     """``log_date, json``: one date's metric list serialised."""
-    both = realtime_total(actives, date).agg(
-        F.max(F.when(F.col("position") == 1, F.col("value"))).alias("dau"),
-        F.max(F.when(F.col("position") == 2, F.col("value"))).alias("new_devices"),
-    )
+    both = _both_metrics(actives, date)
     return both.select(F.lit(date).alias("log_date"), metric_list_json(F.col("dau"), F.col("new_devices")).alias("json"))
 
 

@@ -8,8 +8,12 @@ report service receives them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from devpulse.operators import metrics, reports
+from devpulse.functions.dates import is_calendar_date
+from devpulse.operators import bitmaps, metrics, reports
+from devpulse.session import checkpoint_root, work_dir
+from devpulse.sources import activity
 from devpulse.sources.tables import read_active_devices, read_report_requests
 
 DEFAULT_DATE = "2023-12-19"
@@ -101,6 +105,15 @@ def next_day_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.next_day_retention(read_active_devices(spark, tables_dir))
 
 
+def rolling_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``log_date, dau, wau, mau``: devices active on each date, and in the 7 and 30 days that end with it."""
+    checkpoint_root(spark)
+    days = read_active_devices(spark, tables_dir).where(is_calendar_date(F.col("log_date")))
+    path = work_dir(spark, "activity")
+    activity.index_days(days, path)
+    return bitmaps.active_in_spans(activity.read_day_bitmaps(spark, path), {"dau": 1, "wau": 7, "mau": 30})
+
+
 def validate_report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.validate_dates(read_report_requests(spark, tables_dir))
 
@@ -277,3 +290,13 @@ WITH days AS (
 SELECT log_date, sum(dau)::BIGINT AS dau, sum(new_devices)::BIGINT AS new_devices, map(list(log_hour), list(dau)) AS hours
 FROM hours GROUP BY log_date
 """
+
+ROLLING_ACTIVE_DEVICES_SQL = """
+WITH days AS (
+  SELECT DISTINCT CAST(log_date AS DATE) AS d, mid FROM active_devices
+  WHERE regexp_full_match(log_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(log_date AS DATE) IS NOT NULL
+)
+SELECT strftime(t.d, '%Y-%m-%d') AS log_date, count(DISTINCT s.mid) FILTER (WHERE s.d = t.d) AS dau,
+       count(DISTINCT s.mid) FILTER (WHERE s.d > t.d - 7) AS wau, count(DISTINCT s.mid) AS mau
+FROM (SELECT DISTINCT d FROM days) t JOIN days s ON s.d BETWEEN t.d - 29 AND t.d GROUP BY t.d
+"""
