@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.functions import timefmt
+from devpulse.functions import jsonlog, timefmt
 from devpulse.operators.decode import RECORD_ID
+from devpulse.schemas import KNOWN_FIELDS
 
 # Nominal entries of the theta sketches: counts below this are exact, and above
 # it the relative standard error is about 1/sqrt(2**14) = 0.8%.
@@ -85,3 +86,23 @@ def events_by_type(events: DataFrame) -> DataFrame:
     return dated.groupBy("log_date", "evid").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("mid").alias("devices")
     )
+
+
+def field_profile(records: DataFrame) -> DataFrame:
+    """``topic, log_date, key, kind, known, records``: how many logs of each UTC arrival date carry a key with a
+    value of that kind, and whether it is one of the project's own keys.
+
+    Only JSON objects without repeated top-level keys count. Most logs of a day look alike, so they
+    are counted by all their keys and kinds together before these are taken apart.
+    """
+    keys = records.select("topic", "kafka_ts", "value", jsonlog.object_keys(F.col("value")).alias("keys"))
+    valid = jsonlog.no_repeats(F.col("keys")) & jsonlog.members(F.col("value"), ["type"], typed=()).isNotNull()
+    fields = F.when(valid, F.array_sort(jsonlog.member_kinds(F.col("value"), F.col("keys"))))
+    rows = keys.select("topic", timefmt.utc_date(timefmt.epoch_ms(F.col("kafka_ts"))).alias("log_date"), fields.alias("fields"))
+    alike = rows.groupBy("topic", "log_date", "fields").agg(F.count(F.lit(1)).alias("records"))
+    each = alike.select("topic", "log_date", F.inline("fields"), "records")
+    counts = each.groupBy("topic", "log_date", "key", "kind").agg(F.sum("records").alias("records"))
+    known = F.lit(False)
+    for topic, names in KNOWN_FIELDS.items():
+        known = known | ((F.col("topic") == topic) & F.col("key").isin(names))
+    return counts.select("topic", "log_date", "key", "kind", known.alias("known"), "records")

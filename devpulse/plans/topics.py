@@ -100,6 +100,11 @@ def events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.events_by_type(decode.event_rows(read_topic_records(spark, tables_dir, EVENT_TOPIC)))
 
 
+def profile_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which keys the open logs carry each day, and with what kinds of values."""
+    return topics.field_profile(read_topic_records(spark, tables_dir))
+
+
 def approx_dau_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.approx_dau_by_date(startups(spark, tables_dir))
 
@@ -263,3 +268,19 @@ SELECT strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS log_date, evid,
        count(*) AS events, count(DISTINCT mid) AS devices
 FROM ({DECODE_EVENT_LOGS_SQL}) GROUP BY ALL
 """
+
+PROFILE_LOG_FIELDS_SQL = f"""
+WITH logs AS (
+  SELECT topic, strftime(make_timestamp((epoch_us(kafka_ts) // 1000) * 1000), '%Y-%m-%d') AS log_date, j
+  FROM ({_PARSED_SQL.format(where="")}) WHERE j IS NOT NULL AND len(json_keys(j)) = len(list_distinct(json_keys(j)))
+), fields AS (
+  SELECT topic, log_date, e.key, CASE WHEN e.type = 'VARCHAR' THEN 'string' WHEN e.type IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL')
+                                      THEN lower(e.type) ELSE 'number' END AS kind
+  FROM logs, json_each(logs.j) e
+)
+SELECT topic, log_date, key, kind,
+       key IN ('type', 'mid', 'uid', 'os', 'appid', 'area', 'ts') OR (topic = 'app_startup' AND key IN ('ch', 'vs'))
+         OR (topic = 'app_event' AND key IN ('evid', 'pgid', 'npgid', 'itemid')) AS known,
+       count(*) AS records
+FROM fields GROUP BY ALL
+"""

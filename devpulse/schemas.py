@@ -72,5 +72,11 @@ STARTUP_TEXT_FIELDS = ["uid", "appid", "area", "os", "ch", "vs"]
 EVENT_TEXT_FIELDS = ["uid", "appid", "area", "os", "evid"]
 EVENT_INT_FIELDS = ["pgid", "npgid", "itemid"]
 
+# Every key that the logs of each topic are defined to carry.
+KNOWN_FIELDS = {
+    STARTUP_TOPIC: ["type", "mid", "ts", *STARTUP_TEXT_FIELDS],
+    EVENT_TOPIC: ["type", "mid", "ts", *EVENT_TEXT_FIELDS, *EVENT_INT_FIELDS],
+}
+
 # Prefix of a seen-set key: "dau:" followed by the date.
 DAY_KEY_PREFIX = "dau:"

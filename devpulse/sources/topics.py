@@ -8,11 +8,15 @@ a stream over it takes files oldest first, ``max_files`` per micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse import schemas
 
+#: Name of the record header that carries a log's upload id.
+UPLOAD_ID_HEADER = "upload_id"
+PUBLISHED = "upload_id long, topic string, value string"
+
 
 def _kafka_columns() -> list:
     return [
@@ -24,17 +28,25 @@ def _kafka_columns() -> list:
     ]
 
 
+def upload_id(headers: Column) -> Column:
+    """The upload id that ``write_kafka_topics`` sent as a record header; NULL without one."""
+    values = F.transform(F.filter(headers, lambda h: h["key"] == UPLOAD_ID_HEADER), lambda h: h["value"].cast("string"))
+    return F.get(values, F.lit(0)).try_cast("long")
+
+
 def read_kafka_topic(
     spark: SparkSession,
     topic: str,
     bootstrap_servers: str,
     starting_offsets: str = "latest",
     streaming: bool = True,
+    upload_ids: bool = False,
     **options: str,
 ) -> DataFrame:
     """Subscribe to ``topic``; a new consumer starts at the latest offset.
 
-    Output columns are those of ``topic_records``. Progress is kept in the
+    Output columns are those of ``topic_records``, and ``upload_id`` if ``upload_ids`` are asked for, which
+    ``devpulse.streaming.delivery`` needs. ``topic`` may name several, parted by commas. Progress is kept in the
     stream's checkpoint, so a restart resumes where the last committed batch
     ended instead of auto-committing consumer offsets.
     """
@@ -44,10 +56,12 @@ def read_kafka_topic(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("includeHeaders", str(upload_ids).lower())
     )
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load().select(*_kafka_columns())
+    ids = [upload_id(F.col("headers")).alias("upload_id")] if upload_ids else []
+    return reader.load().select(*_kafka_columns(), *ids)
 
 
 def read_topic_folder(
@@ -87,7 +101,17 @@ def write_kafka_topics(logs: DataFrame, bootstrap_servers: str) -> None:
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.array(
-            F.struct(F.lit("upload_id").alias("key"), F.col("upload_id").cast("string").cast("binary").alias("value"))
+            F.struct(F.lit(UPLOAD_ID_HEADER).alias("key"), F.col("upload_id").cast("string").cast("binary").alias("value"))
         ).alias("headers"),
     )
     out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+
+
+def write_published_files(logs: DataFrame, path: str) -> None:
+    """Append ``upload_id, topic, value`` as files, in Kafka's place: what is published twice is there twice."""
+    logs.select("upload_id", "topic", "value").write.mode("append").parquet(path)
+
+
+def read_published_files(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of what ``write_published_files`` appends."""
+    return spark.readStream.schema(PUBLISHED).parquet(path)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.sources import stores
-from devpulse.sources.topics import read_topic_folder
-from devpulse.streaming import firsts, live, merged
+from devpulse.sources.topics import PUBLISHED, read_published_files, read_topic_folder, upload_id, write_published_files
+from devpulse.streaming import delivery, firsts, live, merged
 from devpulse.streaming.common import latest_per_key, read_batches, run_to_end, start, write_batch
 
 NOON = 1_704_196_800_000  # 2024-01-02 12:00 UTC
@@ -111,3 +111,24 @@ def test_a_failed_repair_leaves_the_old_version_in_use(spark, tmp_path, monkeypa
     second = stores.publish_version(old.where("mid = 'a'"), root)
     assert stores.current_version(spark, root) == second != first
     assert stores.seen_store_pairs(spark, f"{second}/{stores.SEEN}").collect() == [("2024-01-02", "a")]
+
+
+def test_uploads_published_again_are_delivered_once(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "job")
+    log = lambda ts: json.dumps(startup("a", ts))
+    batches = [
+        [(1, log(NOON)), (2, log(NOON)), (2, log(NOON)), (None, log(NOON))],
+        [(3, log(NOON + 24 * HOUR)), (4, "{bad"), (1, log(NOON))],
+        [(1, log(NOON)), (2, log(NOON)), (3, log(NOON + 24 * HOUR)), (4, "{bad"), (None, log(NOON))],
+    ]
+    for rows in batches:
+        write_published_files(spark.createDataFrame([(i, "app_startup", v) for i, v in rows], PUBLISHED), source)
+        run_to_end(delivery.run_delivery(read_published_files(spark, source), root, NOW))
+    got = delivery.read_delivered(spark, root).collect()
+    assert sorted(r.upload_id or 0 for r in got) == [0, 0, 1, 2, 3, 4]
+
+
+def test_upload_ids_are_read_from_record_headers(spark):
+    headers = [[("x", b"1"), ("upload_id", b"42")], [("upload_id", b"no")], [], None]
+    df = spark.createDataFrame([(h,) for h in headers], "headers array<struct<key: string, value: binary>>")
+    assert [r[0] for r in df.select(upload_id(F.col("headers"))).collect()] == [42, None, None, None]
