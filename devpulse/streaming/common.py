@@ -20,8 +20,12 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows under ``batch_id=<n>``, replacing a replay's."""
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    """Write one micro-batch's rows under ``batch_id=<n>``, replacing a replay's.
+
+    Rows are gathered by partition first, so that each gets few files.
+    """
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    out = out.withColumn("batch_id", F.lit(batch_id).cast("long"))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

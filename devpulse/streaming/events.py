@@ -1,9 +1,12 @@
 """Tables kept from the event stream: the events themselves, and the items most used in each hour.
 
-Both jobs keep what they have seen by date, and compare a batch with the dates that it
+Both jobs keep what they have seen by date or hour, and compare a batch with those that it
 touches only. So repeats are found however late they come, without state that grows in
-memory. Each write is keyed by batch or date, so a batch replayed after a failure
+memory. Each write is keyed by batch, date or hour, so a batch replayed after a failure
 replaces its own output.
+
+The ranking is kept by difference: a batch adds the devices that are new to an item in an hour, and an
+hour's counts are the sums of these, so devices are never counted again.
 """
 
 from __future__ import annotations
@@ -28,22 +31,24 @@ def _schema(names: list[str]) -> T.StructType:
 
 
 STORED_EVENTS = _schema([*EVENT_COLUMNS, "digest"])
-USES = _schema(["log_date", "log_hour", "itemid", "mid"])
+HOUR = ["log_date", "log_hour"]
+USES = _schema([*HOUR, "itemid", "mid"])
+ADDED = _schema([*HOUR, "itemid"]).add("devices", "long")
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType, dates: list[str]) -> DataFrame:
-    """Rows stored for ``dates``, with the ``batch_id`` that added them."""
+def _stored(spark: SparkSession, path: str, schema: T.StructType, parts: list[str], values: list[tuple]) -> DataFrame:
+    """Rows stored in the partitions that ``values`` name, with the ``batch_id`` that added them."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    return read_partitions(spark, path, full, ["log_date"], [(d,) for d in dates])
+    return read_partitions(spark, path, full, parts, values)
 
 
-def _add_new(rows: DataFrame, key: list[str], path: str, schema: T.StructType, batch_id: int) -> list[str]:
-    """Store those of ``rows`` whose ``key`` no earlier batch has stored; returns the dates in ``rows``."""
-    dates = [d for (d,) in rows.select("log_date").distinct().collect()]
-    earlier = _stored(rows.sparkSession, path, schema, dates).where(F.col("batch_id") < batch_id)
+def _add_new(rows: DataFrame, key: list[str], path: str, schema: T.StructType, parts: list[str], batch_id: int) -> list[tuple]:
+    """Store those of ``rows`` whose ``key`` no earlier batch has stored, by ``parts``; returns the partitions of ``rows``."""
+    values = [tuple(row) for row in rows.select(*parts).distinct().collect()]
+    earlier = _stored(rows.sparkSession, path, schema, parts, values).where(F.col("batch_id") < batch_id)
     fresh = rows.dropDuplicates(key).join(earlier.select(*key), key, "left_anti")
-    write_batch(fresh.select(*schema.names), batch_id, path, ["log_date"])
-    return dates
+    write_batch(fresh.select(*schema.names), batch_id, path, parts)
+    return values
 
 
 def run_event_table(records: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
@@ -56,7 +61,7 @@ def run_event_table(records: DataFrame, root: str, trigger: dict | None = None)
         checked = staged(decode.checked_events(batch.where(F.col("topic") == EVENT_TOPIC)), f"{root}/staging")
         write_batch(checked.where("reason is not null").select(*REJECTS.names), batch_id, f"{root}/rejects")
         rows = checked.where("reason is null").withColumn("digest", F.unhex(F.sha2("value", 256)))
-        _add_new(rows, ["log_date", "digest"], f"{root}/events", STORED_EVENTS, batch_id)
+        _add_new(rows, ["log_date", "digest"], f"{root}/events", STORED_EVENTS, ["log_date"], batch_id)
 
     return start(records, f"{root}/checkpoint", trigger, foreach_batch=each)
 
@@ -69,16 +74,20 @@ def run_hot_items(records: DataFrame, root: str, k: int = 10, trigger: dict | No
     """Keep the ``k`` items with most devices in each hour under ``root``/ranking, up to date after each trigger."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        checked = decode.checked_events(batch.where(F.col("topic") == EVENT_TOPIC))
-        uses = checked.where("reason is null and itemid is not null").select(*USES.names).distinct()
-        dates = _add_new(staged(uses, f"{root}/staging"), USES.names, f"{root}/uses", USES, batch_id)
-        ranking = usage.hot_items(_stored(batch.sparkSession, f"{root}/uses", USES, dates), k)
-        ranking.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(f"{root}/ranking")
+        spark, checked = batch.sparkSession, decode.checked_events(batch.where(F.col("topic") == EVENT_TOPIC))
+        uses = staged(checked.where("reason is null and itemid is not null").select(*USES.names).distinct(), f"{root}/staging")
+        hours = _add_new(uses, USES.names, f"{root}/uses", USES, HOUR, batch_id)
+        new = _stored(spark, f"{root}/uses", USES, HOUR, hours).where(F.col("batch_id") == batch_id)
+        added = new.groupBy(*HOUR, "itemid").agg(F.count(F.lit(1)).alias("devices"))
+        write_batch(added.select(*ADDED.names), batch_id, f"{root}/added", HOUR)
+        counts = _stored(spark, f"{root}/added", ADDED, HOUR, hours).groupBy(*HOUR, "itemid").agg(F.sum("devices").alias("devices"))
+        ranking = usage.ranked_items(counts, k).hint("rebalance", *HOUR).write.mode("overwrite")
+        ranking.option("partitionOverwriteMode", "dynamic").partitionBy(*HOUR).parquet(f"{root}/ranking")
 
     return start(records, f"{root}/checkpoint", trigger, foreach_batch=each)
 
 
 def read_hot_items(spark: SparkSession, root: str) -> DataFrame:
     """``log_date, log_hour, position, itemid, devices``, as ranked after the last trigger."""
-    schema = "log_hour string, position int, itemid int, devices long, log_date string"
+    schema = "position int, itemid int, devices long, log_date string, log_hour string"
     return spark.read.schema(schema).parquet(f"{root}/ranking").select("log_date", "log_hour", "position", "itemid", "devices")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from devpulse import schemas
 from devpulse.sources import stores
 from devpulse.sources.topics import PUBLISHED, read_published_files, read_topic_folder, upload_id, write_published_files
-from devpulse.streaming import delivery, firsts, live, merged
+from devpulse.streaming import delivery, events, firsts, live, merged
 from devpulse.streaming.common import latest_per_key, read_batches, run_to_end, start, write_batch
 
 NOON = 1_704_196_800_000  # 2024-01-02 12:00 UTC
@@ -132,3 +132,25 @@ def test_upload_ids_are_read_from_record_headers(spark):
     headers = [[("x", b"1"), ("upload_id", b"42")], [("upload_id", b"no")], [], None]
     df = spark.createDataFrame([(h,) for h in headers], "headers array<struct<key: string, value: binary>>")
     assert [r[0] for r in df.select(upload_id(F.col("headers"))).collect()] == [42, None, None, None]
+
+
+def test_hot_items_add_up_over_batches_and_a_replay(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "job")
+    event = lambda mid, item, ts=NOON: {"type": "event", "mid": mid, "itemid": item, "ts": ts}
+    steps = [
+        [event("a", 1), event("a", 1, NOON + 1), event("b", 1), event("a", 2)],
+        [event("a", 1), event("c", 2), event("d", 2), event("a", 3, NOON + HOUR)],
+        [event("b", 2), event("x", None)],
+    ]
+    run = lambda: events.run_hot_items(read_topic_folder(spark, source), root, k=2, trigger=NOW)
+    for i, logs in enumerate(steps):
+        arrive(spark, source, [(NOON, log) for log in logs], offset=10 * i, topic=schemas.EVENT_TOPIC)
+        run_to_end(run())
+    want = [("12", 1, 2, 4), ("12", 2, 1, 2), ("13", 1, 3, 1)]
+    ranking = lambda: sorted(tuple(r[1:]) for r in events.read_hot_items(spark, root).collect())
+    assert ranking() == want
+    # Without its record of completion, the last batch runs again.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "job/checkpoint/commits" / name).unlink()
+    run_to_end(run())
+    assert ranking() == want
