@@ -11,15 +11,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from devpulse.llm.tables import small_batches, table
+from devpulse.llm.tables import BROADCAST_GROUPS, small_batches, table, written
 from devpulse.llm.tokens import encode, vocabulary_path
 from devpulse.llm.wavelet import WaveletMatrix
 from devpulse.session import work_dir
 
-SHARD = "first_doc long, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, matrix binary"
+#: ``part`` and ``shard`` give the shards' order.
+SHARD = "part int, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, matrix binary"
 SHARD_TOKENS = 1 << 20
 
 
@@ -51,14 +53,14 @@ def _shard(shard: int, ids: list[int], parts: list[bytes]) -> pa.RecordBatch:
     tokens = np.frombuffer(b"".join(parts), "<u4")
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([ids[0]], pa.int64()),
+            pa.array([TaskContext.get().partitionId()], pa.int32()),
             pa.array([shard], pa.int32()),
             pa.array([len(tokens)], pa.int64()),
             pa.array([ids], pa.list_(pa.int64())),
             pa.array([[len(p) // 4 for p in parts]], pa.list_(pa.int64())),
             pa.array([WaveletMatrix.build(tokens).to_bytes()], pa.binary()),
         ],
-        ["first_doc", "shard", "n_tokens", "doc_ids", "doc_tokens", "matrix"],
+        ["part", "shard", "n_tokens", "doc_ids", "doc_tokens", "matrix"],
     )
 
 
@@ -66,33 +68,36 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document of the files at ``folder``: ``doc_id``, ``start`` (tokens of all
     documents before it) and ``ids`` (little-endian unsigned 32-bit integers)."""
     files = spark.read.schema(SHARD).parquet(folder)
-    before = Window.orderBy("first_doc", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select(
-        "first_doc", "shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start")
-    )
-    docs = files.select("first_doc", "shard", "doc_ids", "doc_tokens", "matrix").mapInArrow(
-        _documents, "first_doc long, shard int, doc_id long, offset long, ids binary"
-    )
-    return docs.join(starts, ["first_doc", "shard"]).select(
-        "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "ids"
-    )
+    starts = written(_starts(files.select("part", "shard", "n_tokens")), "shard-starts")
+    if starts.count() <= BROADCAST_GROUPS:
+        starts = F.broadcast(starts)
+    # Joined while a shard is one row, so that the ids made from it needn't move.
+    shards = files.drop("n_tokens").join(starts, ["part", "shard"])
+    return shards.select("start", "doc_ids", "doc_tokens", "matrix").mapInArrow(_documents, "doc_id long, start long, ids binary")
+
+
+def _starts(shards: DataFrame) -> DataFrame:
+    """``part``, ``shard`` and ``start``: the tokens in all shards before it. Only the parts' sums meet in one task."""
+    before = lambda window, total: F.coalesce(F.sum(total).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    parts = parts.select("part", before(Window.orderBy("part"), "total").alias("part_start"))
+    within = before(Window.partitionBy("part").orderBy("shard"), "n_tokens").alias("within")
+    return shards.select("part", "shard", within).join(parts, "part").select("part", "shard", (F.col("part_start") + F.col("within")).alias("start"))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            first, shard, doc_ids, doc_tokens, matrix = (c[row].as_py() for c in batch.columns)
-            data = WaveletMatrix.from_bytes(matrix).ids().astype("<u4").tobytes()
+            start, doc_ids, doc_tokens = (c[row].as_py() for c in batch.columns[:3])
+            data = WaveletMatrix.from_bytes(batch.column(3)[row].as_buffer()).ids().tobytes()
             ends = np.cumsum([0, *doc_tokens])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(len(doc_ids), first)),
-                    pa.array(np.full(len(doc_ids), shard, np.int32)),
                     pa.array(doc_ids, pa.int64()),
-                    pa.array(ends[:-1]),
+                    pa.array(start + ends[:-1]),
                     pa.array([data[4 * a : 4 * b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
                 ],
-                ["first_doc", "shard", "doc_id", "offset", "ids"],
+                ["doc_id", "start", "ids"],
             )
 
 

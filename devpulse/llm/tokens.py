@@ -9,7 +9,6 @@ a look-up does.
 from __future__ import annotations
 
 import os
-import struct
 import unicodedata
 from functools import lru_cache
 
@@ -28,10 +27,6 @@ BYTE_CHARS = {b: chr(b) for b in _VISIBLE} | {
 }
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -44,15 +39,19 @@ class ChunkIds(dict):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        #: Each id as it is stored, made once.
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def __missing__(self, chunk: str) -> bytes:
         if chunk[-1] in ".," and chunk[:-1].lower().isalpha():
-            ids = self[chunk[:-1]] + self._word(chunk[-1])
+            ids = self[chunk[:-1]] + self[chunk[-1]]
+        elif chunk.isascii():
+            ids = (self._word(chunk) if chunk.islower() else self[chunk.lower()]) if chunk.isalpha() else self._any(chunk)
         else:
             low = unicodedata.normalize("NFC", chunk).lower()
             # Beyond Latin letters, lower-casing can depend on the Unicode version or context.
             plain = low.isalpha() and max(low) < "ɐ" and max(chunk) < "ɐ"
-            ids = self._word(low) if plain else self._any(chunk)
+            ids = self._word("".join(map(BYTE_CHARS.__getitem__, low.encode()))) if plain else self._any(chunk)
         if len(chunk) <= LONGEST_CACHED:
             if len(self) >= CACHED_CHUNKS:
                 self.clear()
@@ -60,13 +59,14 @@ class ChunkIds(dict):
             self[chunk] = ids
         return ids
 
-    def _word(self, word: str) -> bytes:
-        """One word or mark that the vocabulary's splitting rule leaves whole."""
-        visible = word if word.isascii() else "".join(map(BYTE_CHARS.__getitem__, word.encode()))
-        return _packed([t.id for t in self.model.tokenize(visible)])
+    def _word(self, visible: str) -> bytes:
+        """One word that the vocabulary's splitting rule leaves whole, with its bytes as characters."""
+        packed = self.packed
+        return b"".join([packed[t.id] for t in self.model.tokenize(visible)])
 
     def _any(self, chunk: str) -> bytes:
-        return _packed(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        packed = self.packed
+        return b"".join([packed[i] for i in self.tokenizer.encode(chunk, add_special_tokens=False).ids])
 
 
 @lru_cache(maxsize=1)

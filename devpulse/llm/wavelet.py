@@ -33,9 +33,9 @@ class WaveletMatrix:
         for level in reversed(range(max(1, top.bit_length()))):
             ones = (seq & (1 << level)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
-            low = seq[~ones]
+            low = np.flatnonzero(~ones)
             zeros.append(len(low))
-            seq = np.concatenate([low, seq[ones]])
+            seq = seq[np.concatenate([low, np.flatnonzero(ones)])]
         return cls(len(ids), planes, zeros)
 
     def to_bytes(self) -> bytes:
@@ -51,14 +51,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence: the splits undone from the lowest plane up."""
-        seq = np.zeros(self.n, np.uint32)
+        seq = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones = np.unpackbits(plane, count=self.n, bitorder="little").view(bool)
             before = np.empty_like(seq)
-            before[~ones] = seq[:zeros]
-            before[ones] = seq[zeros:] | np.uint32(1 << level)
+            before[np.flatnonzero(~ones)] = seq[:zeros]
+            before[np.flatnonzero(ones)] = seq[zeros:] | seq.dtype.type(1 << level)
             seq = before
-        return seq
+        return seq.astype(np.uint32)
 
     def _ones_before(self, k: int, i: int) -> int:
         block, (byte, bit) = i // (8 * BLOCK), divmod(i, 8)
