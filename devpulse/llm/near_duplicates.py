@@ -9,7 +9,8 @@ the sets' size, so classes meet in bands of similar size.
 Only groups are asked for, not all pairs. Therefore each class that shares a segment
 is first compared with the smallest such class. Where that leaves one segment's
 classes in different groups, those of different groups are compared with each other by
-short sketches, and each is tried with its likeliest partner. Classes that have a likely
+short sketches, and each is tried with its likeliest partner. Segments that the same classes share give the
+same comparisons, so only one of them is used. Classes that have a likely
 partner and still lie in different groups are then compared by their sets, and only the
 links found are kept. No link that could join two groups is missed. A segment's classes
 are compared in pairs of blocks, each of bounded size, however many share it.
@@ -195,6 +196,18 @@ def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def unlike_segments(members: DataFrame) -> DataFrame:
+    """``members`` (key, class and others) of one segment for each list of classes that segments share.
+
+    Documents with a passage in common share many segments. Lists are told apart by their length and 128 bits of hashes.
+    """
+    alike = members.groupBy("key").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("one"), F.bit_xor(F.xxhash64(F.lit("two"), "class")).alias("two")
+    )
+    kept = written(alike.groupBy("n", "one", "two").agg(F.min("key").alias("key")).select("key"), "unlike-segments")
+    return members.join(_small(kept), "key", "left_semi")
+
+
 def in_blocks(members: DataFrame) -> DataFrame:
     """``members`` (key, class, n_shingles and others) with ``block``, once for each pair of blocks with theirs.
 
@@ -323,7 +336,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     shared = written(_shared_segments(keyed), "shared-segments")
     links = _links(shared.select("a", "b").distinct(), classes, docs, size, percent)
     groups = components(links)
-    members = _apart(shared, groups).join(classes.select("class", "n_shingles", "sketch"), "class")
+    members = unlike_segments(_apart(shared, groups)).join(classes.select("class", "n_shingles", "sketch"), "class")
     partners = written(_likeliest_partners(members, percent), "likeliest-partners")
     pairs = partners.select(F.least("class", "partner").alias("a"), F.greatest("class", "partner").alias("b")).distinct()
     links = links.unionByName(_links(pairs, classes, docs, size, percent))
