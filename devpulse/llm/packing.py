@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from devpulse.llm.shingles import mix
 from devpulse.llm.tables import small_batches, table, written
 from devpulse.llm.tokens import encode, vocabulary_path
 
@@ -52,9 +53,9 @@ def cut_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Dat
 def pack(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (its place there) to each row of ``pieces``.
 
-    ``length`` must lie between 1 and ``window``. Rows are dealt by ``doc_id`` and ``start``;
-    ties in length go by those too, so a repeated task packs alike. ``pieces`` is read
-    twice and should be a stored table.
+    ``length`` must lie between 1 and ``window``. Rows are dealt by ``doc_id`` and ``start``, and a shard's
+    order depends on its rows alone, so a repeated task packs alike. Copies of a piece are kept apart where
+    others of about its length are left. ``pieces`` is read twice and should be a stored table.
     """
     shards = max(1, -(-pieces.count() // shard_pieces))
     schema = T.StructType([*pieces.schema.fields, *T._parse_datatype_string("sequence_id long, offset long").fields])
@@ -64,7 +65,7 @@ def pack(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = SHARD_PIEC
         if not sum(b.num_rows for b in batches):
             return
         rows = pa.Table.from_batches(batches).combine_chunks()
-        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        rows = rows.take(pa.array(spread(*(rows[c].to_numpy() for c in ("length", "doc_id", "start", "ids_crc32")), window)))
         sequence, offset = place(rows["length"].to_numpy(), window)
         sequence += TaskContext.get().partitionId() << 32
         yield from rows.append_column("sequence_id", pa.array(sequence)).append_column(
@@ -74,8 +75,20 @@ def pack(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = SHARD_PIEC
     return pieces.repartition(shards, "doc_id", "start").mapInArrow(packed, schema)
 
 
+def spread(lengths: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, checksums: np.ndarray, window: int) -> np.ndarray:
+    """An order from the longest step of lengths to the shortest; in each, first one copy of every piece, then the next copies."""
+    same = np.lexsort((starts, doc_ids, checksums, lengths))
+    columns = np.stack([c[same] for c in (lengths, doc_ids, starts, checksums)])
+    first = np.concatenate([[True], (columns[:, 1:] != columns[:, :-1]).any(axis=0)])
+    at = np.arange(len(same))
+    copy = np.empty_like(at)
+    copy[same] = at - np.maximum.accumulate(np.where(first, at, 0))
+    steps = -(-lengths // -(-window // STEPS))
+    return np.lexsort((starts, doc_ids, mix(doc_ids.view(np.uint64) + checksums.view(np.uint64)), copy, -steps))
+
+
 def place(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of each piece; ``lengths`` in descending order."""
+    """Sequence number and offset of each piece; ``lengths`` in descending order, at least by steps."""
     step = -(-window // STEPS)
     bins = -(-lengths // step)
     plan = combinations(-(-window // step))
@@ -96,7 +109,8 @@ def place(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
                 free[b] -= plan[b, column]
             room.append(window - at)
     gaps = sorted((r, s) for s, r in enumerate(room) if r)
-    for piece in np.flatnonzero(sequence < 0):
+    left_over = np.flatnonzero(sequence < 0)
+    for piece in left_over[np.argsort(-lengths[left_over], kind="stable")]:
         size = int(lengths[piece])
         k = bisect_left(gaps, (size, -1))
         left, s = gaps.pop(k) if k < len(gaps) else (window, len(room))
