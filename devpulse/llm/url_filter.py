@@ -56,12 +56,13 @@ def judged_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) ->
 
     ``labelled`` holds ``url`` and ``blocked`` (0 or 1). ``rules`` maps rules to ``allow`` or ``block``;
     where none fits, the classifier decides. Null URLs have an empty host and path and
-    are judged like others. Without labelled URLs, all that no rule blocks are allowed.
+    are judged like others. Without labelled URLs of both kinds there is nothing to learn, and all that no rule
+    blocks are allowed.
     """
     sample = with_host_and_path(labelled.where("blocked is not null")).orderBy(F.xxhash64("url"), "url").limit(MAX_LABELLED)
     sample = _with_features(sample.select("host", "path", F.col("blocked").cast("double").alias("label"))).cache()
     urls = with_host_and_path(pages.select("page_id", "url")).select("page_id", "host", "path")
-    if sample.isEmpty():
+    if sample.select("label").distinct().count() < 2:
         scored = urls.withColumn("block_probability", F.lit(0.0))
     else:
         model = LogisticRegression(maxIter=50, regParam=0.001, standardization=False).fit(sample)

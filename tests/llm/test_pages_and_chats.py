@@ -110,3 +110,11 @@ def test_conversations_come_back_with_their_loss_text(spark):
     assert first.loss_sha256 == hashlib.sha256((hostile + "é\n").encode()).hexdigest()
     assert first.turns_sha256 == hashlib.sha256(f"user\n{hostile}\nassistant\n{hostile}\nassistant\né\n\n".encode()).hexdigest()
     assert chats.conversation_digests(chats.format_conversations(df.limit(0))).collect() == []
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_kind_of_label_blocks_nothing_by_itself(spark, label):
+    pages = spark.createDataFrame([(i, f"http://host{i}.org/{i}") for i in range(20)], "page_id long, url string")
+    labelled = pages.select("url", F.lit(label).alias("blocked"))
+    got = judged_urls(pages, labelled, {"host3.org/": "block"}).collect()
+    assert [r.page_id for r in got if r.verdict == "block"] == [3]
