@@ -64,7 +64,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
             F.lit("WARC/1.1"),
             F.when(original, "WARC-Type: response").otherwise("WARC-Type: revisit"),
             F.format_string("WARC-Record-ID: <urn:page:%d>", "page_id"),
-            F.date_format(F.current_timestamp(), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
+            F.date_format(F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
             F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")),
             F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.sha2(F.encode(html, "UTF-8"), 256)),
             F.when(~original, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),

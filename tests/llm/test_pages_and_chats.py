@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import random
 
@@ -35,6 +36,18 @@ def test_no_pages_make_empty_archives(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "a")).collect() == []
 
 
+def test_dates_are_in_utc_whatever_the_session_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        warc.write_archives(spark.createDataFrame([(1, None, "x")], "page_id long, url string, html string"), str(tmp_path / "a"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    line = next(r.value for r in spark.read.text(str(tmp_path / "a")).collect() if r.value.startswith("WARC-Date"))
+    written = dt.datetime.fromisoformat(line.strip().removeprefix("WARC-Date: "))
+    assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(minutes=5)
+
+
 def test_host_path_and_rules(spark):
     urls = ["http://A.Net/x?q=/#y", "https://x.example.net/en/1", "ftp://example.com/de/", "http://a.org/fr/b", "http://xnet/", "http://a.net", None, "a.net/x", "x://É.ORG?/fr/", "http://a://b/c"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
