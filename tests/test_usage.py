@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import permutations
 
+import pytest
 from pyspark.sql import functions as F
 
 from devpulse.operators import topics, usage
@@ -21,6 +23,23 @@ def test_devices_with_many_items_are_split_without_loss(spark, monkeypatch):
     assert [r.related_itemid for r in sorted(found) if r.itemid == 1][:3] == [2, 0, 3]
 
 
+@pytest.mark.parametrize("busy_devices", [0, 1, 3, 63])
+def test_related_items_equal_a_count_of_all_pairs(spark, monkeypatch, busy_devices):
+    monkeypatch.setattr(usage, "BUSY_ITEMS", 8)
+    monkeypatch.setattr(usage, "BUSY_DEVICES", busy_devices)
+    rng = random.Random(busy_devices)
+    used = {f"busy{i}": rng.sample(range(40), 25) for i in range(5)} | {"whole": range(40)}
+    used |= {f"d{i}": rng.sample(range(25), rng.randint(1, 5)) for i in range(40)}
+    rows = [(mid, item) for mid, items in used.items() for item in items]
+    found = usage.related_items(spark.createDataFrame(rows, "mid string, itemid int"), k=4).collect()
+    devices = Counter(pair for items in used.values() for pair in permutations(items, 2))
+    want = {}
+    for item in range(40):
+        best = sorted((-n, other) for (one, other), n in devices.items() if one == item)[:4]
+        want |= {(item, position): (other, -n) for position, (n, other) in enumerate(best, 1)}
+    assert {(r.itemid, r.position): (r.related_itemid, r.devices) for r in found} == want
+
+
 def test_field_kinds_of_unusual_logs(spark):
     """Made-up logs with nested repeated keys, odd key names and values that look like other kinds."""
     logs = ['{"a":{"b":1,"b":2}, " ":null,"":"1","t\\u0073": -5,"x":[ {} ],"y": true}'] * 2
