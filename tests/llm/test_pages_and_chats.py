@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import io
 import random
+import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +19,45 @@ from devpulse.llm.url_filter import judged_urls, with_host_and_path
 HTML = "<p>É 🙂</p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" + "x" * 100
 
 
+def archive_members(folder: Path) -> list[bytes]:
+    """What each gzip member of the archives holds, unpacked from its own offset, without the empty ones."""
+    found = []
+    for path in folder.rglob("part-*"):
+        rest = path.read_bytes()
+        while rest:
+            unpacker = zlib.decompressobj(wbits=31)
+            found.append(unpacker.decompress(rest))
+            rest = unpacker.unused_data
+    return [member for member in found if member]
+
+
+def test_each_record_can_be_read_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1000)
+    pages = [(i, f"http://a.example/{i}", HTML * (i % 7)) for i in range(40)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "a"))
+    members = archive_members(tmp_path / "a")
+    records = [list(warc.parse_records(io.BytesIO(member))) for member in members]
+    assert [len(r) for r in records] == [1] * 40
+    assert {r[0][0]["WARC-Record-ID"] for r in records} == {f"<urn:page:{i}>" for i in range(40)}
+    sizes = [path.stat().st_size for path in (tmp_path / "a").rglob("part-*")]
+    assert len(sizes) > 1 and max(sizes) < 1000 + 2 * max(len(m) for m in members)
+
+
+def test_random_pages_with_repeated_ids_equal_a_plain_version(spark, tmp_path):
+    rng = random.Random(5)
+    htmls = [None, "", "é" * 49, "é" * 50, "a" * 99, "a" * 100, "b" * 500, HTML]
+    pages = [(rng.randint(0, 60), None, rng.choice(htmls)) for _ in range(120)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
+    found = warc.resolved(warc.payload_digests(warc.read_archives(spark, str(tmp_path / "a")))).collect()
+    want = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        first = min(i for i, _, h in pages if (h or "").encode() == payload)
+        revisit = len(payload) >= 100 and first < page_id
+        want.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if revisit else "response", first if revisit else -1))
+    assert sorted((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, -1 if r.refers_to is None else r.refers_to) for r in found) == sorted(want)
+
+
 def test_archives_return_every_page(spark, tmp_path):
     htmls = {5: HTML, 3: HTML, 9: HTML, 1: None, 2: "", 4: "short", 6: "short", 7: "y" * 100, 8: "y" * 100, 10: "z" * 300_000}
     pages = spark.createDataFrame([(i, "http://a\r\nb" if i % 2 else None, h, "k") for i, h in htmls.items()], "page_id long, url string, html string, digest string")
@@ -26,7 +68,7 @@ def test_archives_return_every_page(spark, tmp_path):
     assert {r.page_id: r.refers_to for r in records.collect() if r.record_type == "revisit"} == originals
     payloads = {r.page_id: bytes(r.payload) for r in records.collect() if r.record_type == "response"}
     assert payloads == {i: (h or "").encode() for i, h in htmls.items() if i not in originals}
-    digests = warc.resolved(records.select("page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")))
+    digests = warc.resolved(warc.payload_digests(records))
     assert {r.page_id: r.payload_digest for r in digests.collect()} == {i: hashlib.sha256((h or "").encode()).hexdigest() for i, h in htmls.items()}
 
 
@@ -43,8 +85,9 @@ def test_dates_are_in_utc_whatever_the_session_zone(spark, tmp_path):
         warc.write_archives(spark.createDataFrame([(1, None, "x")], "page_id long, url string, html string"), str(tmp_path / "a"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    line = next(r.value for r in spark.read.text(str(tmp_path / "a")).collect() if r.value.startswith("WARC-Date"))
-    written = dt.datetime.fromisoformat(line.strip().removeprefix("WARC-Date: "))
+    (record,) = archive_members(tmp_path / "a")
+    line = next(line for line in record.decode().splitlines() if line.startswith("WARC-Date"))
+    written = dt.datetime.fromisoformat(line.removeprefix("WARC-Date: "))
     assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(minutes=5)
 
 
