@@ -102,13 +102,17 @@ def _partition_values(df: DataFrame, cols: list[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*cols).distinct().collect()]
 
 
+def partition_folder(path: str, cols: list[str], value: tuple) -> str:
+    name = lambda v: "__HIVE_DEFAULT_PARTITION__" if v is None else str(v).replace(":", "%3A")
+    return "/".join([path, *(f"{c}={name(v)}" for c, v in zip(cols, value, strict=True))])
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: T.StructType, cols: list[str], values: list[tuple], fmt: str = "parquet"
 ) -> DataFrame:
     """Stored rows of the partitions in ``values`` only. Their folders are loaded by
     path, so no other partition is even listed; folders not written yet are skipped."""
-    name = lambda value: "__HIVE_DEFAULT_PARTITION__" if value is None else str(value).replace(":", "%3A")
-    folders = ["/".join([path, *(f"{c}={name(v)}" for c, v in zip(cols, value, strict=True))]) for value in values]
+    folders = [partition_folder(path, cols, value) for value in values]
     jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     paths = [jvm.org.apache.hadoop.fs.Path(folder) for folder in folders]
     stored = [folder for folder, at in zip(folders, paths, strict=True) if at.getFileSystem(conf).exists(at)]

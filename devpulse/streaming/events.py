@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.operators import decode, usage
 from devpulse.schemas import EVENT_INT_FIELDS, EVENT_TOPIC
-from devpulse.sources.stores import read_partitions
-from devpulse.streaming.common import read_batches, staged, start, write_batch
+from devpulse.streaming.common import staged, start, write_batch
 from devpulse.streaming.dau import REJECTS
+from devpulse.streaming.merged import PartitionedTable
 
 EVENT_COLUMNS = ["log_type", "mid", "uid", "os", "appid", "area", "evid", *EVENT_INT_FIELDS, "log_date", "log_hour", "ts"]
 TYPES = {"ts": T.LongType(), "digest": T.BinaryType()} | dict.fromkeys(EVENT_INT_FIELDS, T.IntegerType())
@@ -36,51 +36,55 @@ USES = _schema([*HOUR, "itemid", "mid"])
 ADDED = _schema([*HOUR, "itemid"]).add("devices", "long")
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType, parts: list[str], values: list[tuple]) -> DataFrame:
-    """Rows stored in the partitions that ``values`` name, with the ``batch_id`` that added them."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    return read_partitions(spark, path, full, parts, values)
+def events_table(root: str, every: int = 100) -> PartitionedTable:
+    return PartitionedTable(f"{root}/events", STORED_EVENTS, ["log_date"], every)
 
 
-def _add_new(rows: DataFrame, key: list[str], path: str, schema: T.StructType, parts: list[str], batch_id: int) -> list[tuple]:
-    """Store those of ``rows`` whose ``key`` no earlier batch has stored, by ``parts``; returns the partitions of ``rows``."""
-    values = [tuple(row) for row in rows.select(*parts).distinct().collect()]
-    earlier = _stored(rows.sparkSession, path, schema, parts, values).where(F.col("batch_id") < batch_id)
-    fresh = rows.dropDuplicates(key).join(earlier.select(*key), key, "left_anti")
-    write_batch(fresh.select(*schema.names), batch_id, path, parts)
+def _add_new(rows: DataFrame, key: list[str], table: PartitionedTable, batch_id: int) -> list[tuple]:
+    """Add those of ``rows`` whose ``key`` no earlier batch has added; returns the partitions of ``rows``."""
+    values = [tuple(row) for row in rows.select(*table.parts).distinct().collect()]
+    earlier = table.read(rows.sparkSession, values, before=batch_id)
+    table.add(rows.dropDuplicates(key).join(earlier.select(*key), key, "left_anti"), values, batch_id)
     return values
 
 
-def run_event_table(records: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+def run_event_table(records: DataFrame, root: str, trigger: dict | None = None, every: int = 100) -> StreamingQuery:
     """Keep each valid event once, by date, under ``root``/events; others go to ``root``/rejects with a reason.
 
-    Events are the same if their texts are.
+    Events are the same if their texts are. A date's files are merged after ``every`` batches with events of it.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         checked = staged(decode.checked_events(batch.where(F.col("topic") == EVENT_TOPIC)), f"{root}/staging")
         write_batch(checked.where("reason is not null").select(*REJECTS.names), batch_id, f"{root}/rejects")
         rows = checked.where("reason is null").withColumn("digest", F.unhex(F.sha2("value", 256)))
-        _add_new(rows, ["log_date", "digest"], f"{root}/events", STORED_EVENTS, ["log_date"], batch_id)
+        _add_new(rows, ["log_date", "digest"], events_table(root, every), batch_id)
 
     return start(records, f"{root}/checkpoint", trigger, foreach_batch=each)
 
 
 def read_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root}/events", STORED_EVENTS).select(*EVENT_COLUMNS)
+    table = events_table(root)
+    return table.read(spark, table.all_values(spark)).select(*EVENT_COLUMNS)
 
 
-def run_hot_items(records: DataFrame, root: str, k: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the ``k`` items with most devices in each hour under ``root``/ranking, up to date after each trigger."""
+def run_hot_items(
+    records: DataFrame, root: str, k: int = 10, trigger: dict | None = None, every: int = 100
+) -> StreamingQuery:
+    """Keep the ``k`` items with most devices in each hour under ``root``/ranking, up to date after each trigger.
+
+    An hour's files are merged after ``every`` batches with events of it.
+    """
+    used = PartitionedTable(f"{root}/uses", USES, HOUR, every)
+    devices = PartitionedTable(f"{root}/added", ADDED, HOUR, every)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark, checked = batch.sparkSession, decode.checked_events(batch.where(F.col("topic") == EVENT_TOPIC))
         uses = staged(checked.where("reason is null and itemid is not null").select(*USES.names).distinct(), f"{root}/staging")
-        hours = _add_new(uses, USES.names, f"{root}/uses", USES, HOUR, batch_id)
-        new = _stored(spark, f"{root}/uses", USES, HOUR, hours).where(F.col("batch_id") == batch_id)
-        added = new.groupBy(*HOUR, "itemid").agg(F.count(F.lit(1)).alias("devices"))
-        write_batch(added.select(*ADDED.names), batch_id, f"{root}/added", HOUR)
-        counts = _stored(spark, f"{root}/added", ADDED, HOUR, hours).groupBy(*HOUR, "itemid").agg(F.sum("devices").alias("devices"))
+        hours = _add_new(uses, USES.names, used, batch_id)
+        added = used.read_batch(spark, hours, batch_id).groupBy(*HOUR, "itemid").agg(F.count(F.lit(1)).alias("devices"))
+        devices.add(added, hours, batch_id)
+        counts = devices.read(spark, hours).groupBy(*HOUR, "itemid").agg(F.sum("devices").alias("devices"))
         ranking = usage.ranked_items(counts, k).hint("rebalance", *HOUR).write.mode("overwrite")
         ranking.option("partitionOverwriteMode", "dynamic").partitionBy(*HOUR).parquet(f"{root}/ranking")
 

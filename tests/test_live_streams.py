@@ -96,6 +96,37 @@ def test_merged_tables_list_few_files_and_show_a_replay_what_was_before_it(spark
     assert value() == sums(23)
 
 
+def test_partitions_are_merged_apart_and_show_a_replay_what_was_before_it(spark, tmp_path):
+    schema = spark.createDataFrame([], "n long, day string").schema
+    table = merged.PartitionedTable(str(tmp_path / "t"), schema, ["day"], every=4)
+
+    def add(batch: int) -> None:
+        days = ["a", "b"] if batch % 3 == 0 else ["a"]
+        table.add(spark.createDataFrame([(batch, day) for day in days], schema).coalesce(1), [(day,) for day in days], batch)
+
+    for batch in range(14):
+        add(batch)
+    rows = lambda before=None: sorted((r.day, r.n) for r in table.read(spark, table.all_values(spark), before).collect())
+    want = lambda upto: [("a", n) for n in range(upto)] + [("b", n) for n in range(0, upto, 3)]
+    assert rows() == want(14) and len(table.read(spark, [("a",)]).inputFiles()) <= 4
+    assert {p.parent.name for p in (tmp_path / "t-merged").glob("*/upto=*")} == {"day=a", "day=b"}
+    # Batch 11 completed a merge of one day. A replay finds that day as it was before, and changes nothing.
+    table = merged.PartitionedTable(table.path, schema, ["day"], every=4)
+    assert (tmp_path / "t-merged/day=a/upto=11").exists() and rows(11) == want(11)
+    add(13)
+    assert rows() == want(14)
+
+
+def test_events_are_kept_once_however_often_their_date_is_merged(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "job")
+    event = lambda item, ts=NOON: {"type": "event", "mid": "a", "itemid": item, "ts": ts}
+    for i, items in enumerate([[1, 2], [2, 3], [1, 4], [3, 5]]):
+        arrive(spark, source, [(NOON, event(item)) for item in items] + [(NOON, event(9, NOON + 24 * HOUR))], 10 * i, schemas.EVENT_TOPIC)
+        run_to_end(events.run_event_table(read_topic_folder(spark, source), root, NOW, every=2))
+    got = sorted((r.log_date, r.itemid) for r in events.read_events(spark, root).collect())
+    assert got == [("2024-01-02", item) for item in range(1, 6)] + [("2024-01-03", 9)]
+
+
 def test_a_failed_repair_leaves_the_old_version_in_use(spark, tmp_path, monkeypatch):
     rows = spark.createDataFrame([("a", "2024-01-02"), ("b", "2024-01-03")], "mid string, log_date string")
     rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schemas.ACTIVE_DEVICES if f.name not in rows.columns})
@@ -134,7 +165,8 @@ def test_upload_ids_are_read_from_record_headers(spark):
     assert [r[0] for r in df.select(upload_id(F.col("headers"))).collect()] == [42, None, None, None]
 
 
-def test_hot_items_add_up_over_batches_and_a_replay(spark, tmp_path):
+@pytest.mark.parametrize("every", [1, 2, 100])
+def test_hot_items_add_up_over_batches_and_a_replay(spark, tmp_path, every):
     source, root = str(tmp_path / "in"), str(tmp_path / "job")
     event = lambda mid, item, ts=NOON: {"type": "event", "mid": mid, "itemid": item, "ts": ts}
     steps = [
@@ -142,7 +174,7 @@ def test_hot_items_add_up_over_batches_and_a_replay(spark, tmp_path):
         [event("a", 1), event("c", 2), event("d", 2), event("a", 3, NOON + HOUR)],
         [event("b", 2), event("x", None)],
     ]
-    run = lambda: events.run_hot_items(read_topic_folder(spark, source), root, k=2, trigger=NOW)
+    run = lambda: events.run_hot_items(read_topic_folder(spark, source), root, k=2, trigger=NOW, every=every)
     for i, logs in enumerate(steps):
         arrive(spark, source, [(NOON, log) for log in logs], offset=10 * i, topic=schemas.EVENT_TOPIC)
         run_to_end(run())
