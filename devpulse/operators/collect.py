@@ -39,8 +39,9 @@ def one_per_upload(uploads: DataFrame) -> DataFrame:
 def extract_payload(uploads: DataFrame) -> DataFrame:
     """Add ``payload``: the decoded ``logString`` value, NULL if absent or badly encoded,
     and ``has_param``."""
-    raw = form.log_param(F.col("body"))
-    return uploads.withColumn("has_param", raw.isNotNull()).withColumn("payload", form.url_decode(raw))
+    df = uploads.withColumn("_raw", jsonlog.pinned(form.log_param(F.col("body"))))
+    raw = F.col("_raw")
+    return df.withColumn("has_param", raw.isNotNull()).withColumn("payload", form.url_decode(raw)).drop("_raw")
 
 
 def classify(uploads: DataFrame) -> DataFrame:

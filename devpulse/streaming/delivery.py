@@ -23,6 +23,13 @@ KEY = ["log_date", "upload_id"]
 UNDATED = "undated"
 
 
+def dated(records: DataFrame) -> DataFrame:
+    """``records`` with ``log_date``, the UTC date of their ``ts``; each log is parsed once, in a step of its own."""
+    parsed = records.select("upload_id", "topic", "value", jsonlog.members(F.col("value"), ["ts"]).alias("log"))
+    timed = parsed.withColumn("ts", jsonlog.integer(jsonlog.field(F.col("log"), "ts")))
+    return timed.select("upload_id", "topic", "value", F.coalesce(timefmt.utc_date(F.col("ts")), F.lit(UNDATED)).alias("log_date"))
+
+
 def run_delivery(records: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep each upload of the stream ``records`` (upload_id, topic, value) once, under ``root``/delivered.
 
@@ -30,9 +37,7 @@ def run_delivery(records: DataFrame, root: str, trigger: dict | None = None) ->
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ts = jsonlog.integer(jsonlog.field(jsonlog.members(F.col("value"), ["ts"]), "ts"))
-        dated = batch.select("upload_id", "topic", "value", F.coalesce(timefmt.utc_date(ts), F.lit(UNDATED)).alias("log_date"))
-        rows = staged(dated, f"{root}/staging")
+        rows = staged(dated(batch), f"{root}/staging")
         dates = [(date,) for (date,) in rows.select("log_date").distinct().collect()]
         stored = T.StructType([*DELIVERED.fields, T.StructField("batch_id", T.LongType())])
         earlier = read_partitions(batch.sparkSession, f"{root}/delivered", stored, ["log_date"], dates)

@@ -159,6 +159,14 @@ def test_uploads_published_again_are_delivered_once(spark, tmp_path):
     assert sorted(r.upload_id or 0 for r in got) == [0, 0, 1, 2, 3, 4]
 
 
+def test_a_delivered_log_is_parsed_once_to_date_it(spark):
+    logs = [json.dumps(startup("a", NOON)), '{"ts": "1"}', "{bad", None]
+    records = spark.createDataFrame([(i, "app_startup", v) for i, v in enumerate(logs)], PUBLISHED)
+    dated = delivery.dated(records)
+    assert [r.log_date for r in dated.orderBy("upload_id").collect()] == ["2024-01-02"] + 3 * [delivery.UNDATED]
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_upload_ids_are_read_from_record_headers(spark):
     headers = [[("x", b"1"), ("upload_id", b"42")], [("upload_id", b"no")], [], None]
     df = spark.createDataFrame([(h,) for h in headers], "headers array<struct<key: string, value: binary>>")
