@@ -71,3 +71,9 @@ def local_hour(ms: Column, tz: str = "UTC") -> Column:
     if tz.upper() in ("UTC", "Z", "ETC/UTC", "GMT"):
         return utc_hour(ms)
     return F.lpad(F.hour(wall_clock(ms, tz)).cast("string"), 2, "0")
+
+
+def has_local_date(ms: Column, tz: str = "UTC") -> Column:
+    """Whether ``local_date`` gives a date, found without making it; NULL for a NULL instant."""
+    edge = 0 if tz.upper() in ("UTC", "Z", "ETC/UTC", "GMT") else MS_PER_DAY
+    return ms.between(FIRST_MS + edge, LAST_MS - edge)

@@ -32,7 +32,8 @@ SALTS = 16
 
 def valid_startup_stream(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """Decoded valid startups of a record stream, with ``event_time``: ``ts`` or the arrival, whichever is earlier."""
-    startups = decode.valid_startups(records, tz).where(F.col("log_date").isNotNull())
+    # A filter on log_date would make each date twice: once to test it, once to keep it.
+    startups = decode.valid_startups(records, tz).where(timefmt.has_local_date(F.col("ts"), tz))
     return startups.withColumn("event_time", F.least(F.timestamp_millis(timefmt.datable(F.col("ts"))), F.col("kafka_ts")))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse import schemas
+from devpulse.functions import timefmt
 from devpulse.sources import stores
 from devpulse.sources.topics import PUBLISHED, read_published_files, read_topic_folder, upload_id, write_published_files
 from devpulse.streaming import delivery, events, firsts, live, merged
@@ -50,6 +51,19 @@ def test_a_clock_years_ahead_drops_no_later_device(spark, tmp_path):
     assert got == {"2024-01-02": 4, "2024-01-03": 2, "2027-01-01": 1}
 
 
+@pytest.mark.parametrize("tz, edge", [("UTC", 0), ("Asia/Tokyo", 24 * HOUR)])
+def test_startups_that_have_no_date_are_left_out_and_the_others_are_dated_once(spark, tz, edge):
+    first, last = timefmt.FIRST_MS + edge, timefmt.LAST_MS - edge
+    logs = [startup("a", ts) for ts in (first - 1, first, NOON, NOON, last, last + 1, 2**62)]
+    logs += [startup("", NOON), {"mid": "b"}, {"mid": None, "ts": None}]
+    rows = [(schemas.STARTUP_TOPIC, 0, i, None, json.dumps(log)) for i, log in enumerate(logs)] + [(schemas.STARTUP_TOPIC, 0, 99, None, None)]
+    startups = live.valid_startup_stream(spark.createDataFrame(rows, schemas.TOPIC_RECORDS), tz)
+    assert sorted(r.ts for r in startups.where("log_date is not null").select("ts").collect()) == [first, NOON, NOON, last]
+    assert startups.count() == 4
+    plan = startups.select("log_date", "mid")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("date_from_unix_date(" if tz == "UTC" else "convert_timezone(") == 1
+
+
 def test_first_startups_move_back_and_survive_merges_and_restarts(spark, tmp_path):
     source, root = str(tmp_path / "in"), str(tmp_path / "job")
     known = spark.createDataFrame([("old", NOON - 50 * 24 * HOUR, "x"), ("a", NOON, "z"), ("far", 2**62, "x")], "mid string, ts long, ch string")
