stream_hot_items: each event is decoded once and shuffled once less

Symptom: Decoding the events took most of the ranking job's CPU, and each batch was made distinct twice.
Evidence: The filters on reason and itemid were pushed below the decoding, so the plan read ts from the log again for each time the date's formula names it. The batch was made distinct before it was stored, and again when it was compared with earlier batches.
Fix: A batch's decoded members are stored first and filtered when they are read back, and repeats are dropped only in the comparison.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 812 s, shuffle 1.00 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.98 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 5485 -> 2710 s, shuffle 5.45 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 23.74 -> 23.71 GB, longest task 78 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1298 -> 855 s, shuffle 1.00 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.98 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -80,7 +80,9 @@ def run_hot_items(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark, checked = batch.sparkSession, decode.checked_events(batch.where(F.col("topic") == EVENT_TOPIC))
-        uses = staged(checked.where("reason is null and itemid is not null").select(*USES.names).distinct(), f"{root}/staging")
+        # Filtered only once stored: a filter on decoded members would decode them again for each time it names them.
+        stored = staged(checked.select("reason", *USES.names), f"{root}/staging")
+        uses = stored.where("reason is null and itemid is not null").select(*USES.names)
         hours = _add_new(uses, USES.names, used, batch_id)
         added = used.read_batch(spark, hours, batch_id).groupBy(*HOUR, "itemid").agg(F.count(F.lit(1)).alias("devices"))
         devices.add(added, hours, batch_id)

@@ -12,7 +12,7 @@ from devpulse.functions import timefmt
 from devpulse.sources import stores
 from devpulse.sources.topics import PUBLISHED, read_published_files, read_topic_folder, upload_id, write_published_files
 from devpulse.streaming import delivery, events, firsts, live, merged
-from devpulse.streaming.common import latest_per_key, read_batches, run_to_end, start, write_batch
+from devpulse.streaming.common import latest_per_key, read_batches, run_to_end, staged, start, write_batch
 
 NOON = 1_704_196_800_000  # 2024-01-02 12:00 UTC
 HOUR = 3_600_000
@@ -208,3 +208,22 @@ def test_hot_items_add_up_over_batches_and_a_replay(spark, tmp_path, every):
         (tmp_path / "job/checkpoint/commits" / name).unlink()
     run_to_end(run())
     assert ranking() == want
+
+
+def test_hot_items_decode_each_event_once_and_skip_unfit_ones(spark, tmp_path, monkeypatch):
+    source, root, plans = str(tmp_path / "in"), str(tmp_path / "job"), []
+
+    def watched(df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return staged(df, path)
+
+    monkeypatch.setattr(events, "staged", watched)
+    good = {"mid": "a", "itemid": 1, "ts": NOON}
+    unfit = [{"mid": None}, {"mid": ""}, {"itemid": None}, {"itemid": "1"}, {"itemid": 2**40}, {"ts": None}, {"ts": 2**62}]
+    logs = [good, good, good | {"mid": "b"}, None, [], *(good | {"mid": "c"} | change for change in unfit)]
+    for offset in (0, 100):
+        arrive(spark, source, [(NOON, log) for log in logs], offset, schemas.EVENT_TOPIC)
+        run_to_end(events.run_hot_items(read_topic_folder(spark, source), root, trigger=NOW))
+    # Of the members, only ts and itemid are read as numbers.
+    assert [plan.count("try_variant_get(") for plan in plans] == [2, 2]
+    assert [tuple(row) for row in events.read_hot_items(spark, root).collect()] == [("2024-01-02", "12", 1, 1, 2)]
