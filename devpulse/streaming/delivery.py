@@ -8,7 +8,7 @@ come, with neither state in memory nor a search through all ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,8 +37,10 @@ def run_delivery(records: DataFrame, root: str, trigger: dict | None = None) ->
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = staged(dated(batch), f"{root}/staging")
-        dates = [(date,) for (date,) in rows.select("log_date").distinct().collect()]
+        # The dates are noted while the batch is stored, which saves reading it for them.
+        seen = Observation()
+        rows = staged(dated(batch).observe(seen, F.collect_set("log_date").alias("dates")), f"{root}/staging")
+        dates = [(date,) for date in seen.get["dates"]]
         stored = T.StructType([*DELIVERED.fields, T.StructField("batch_id", T.LongType())])
         earlier = read_partitions(batch.sparkSession, f"{root}/delivered", stored, ["log_date"], dates)
         earlier = earlier.where(F.col("batch_id") < batch_id).select(*KEY)

@@ -173,6 +173,22 @@ def test_uploads_published_again_are_delivered_once(spark, tmp_path):
     assert sorted(r.upload_id or 0 for r in got) == [0, 0, 1, 2, 3, 4]
 
 
+def test_a_delivered_batch_is_not_read_again_for_its_dates(spark, tmp_path, monkeypatch):
+    source, root = str(tmp_path / "in"), str(tmp_path / "job")
+    rows = [(1, json.dumps(startup("a", NOON))), (2, json.dumps(startup("a", NOON - 24 * HOUR))), (3, None), (None, None)]
+
+    def collected(df):
+        raise AssertionError("the batch is read for its dates")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.range(1)), "collect", collected)
+        for part in (rows, rows + rows, []):
+            write_published_files(spark.createDataFrame([(i, "app_startup", v) for i, v in part], PUBLISHED), source)
+            run_to_end(delivery.run_delivery(read_published_files(spark, source), root, NOW))
+    got = [r.upload_id or 0 for r in delivery.read_delivered(spark, root).collect()]
+    assert sorted(got) == [0, 0, 0, 1, 2, 3]
+
+
 def test_a_delivered_log_is_parsed_once_to_date_it(spark):
     logs = [json.dumps(startup("a", NOON)), '{"ts": "1"}', "{bad", None]
     records = spark.createDataFrame([(i, "app_startup", v) for i, v in enumerate(logs)], PUBLISHED)
